@@ -39,3 +39,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(conf).exists(p))
+
+
+def input_fingerprint(spark: SparkSession, df: DataFrame) -> str:
+    """A short digest of the files behind ``df`` (names, sizes, modification times).
+
+    Saved models are keyed by it, so a changed input never reuses a stale model.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for f in sorted(df.inputFiles()):
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        st = p.getFileSystem(conf).getFileStatus(p)
+        parts.append(f"{f}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]

@@ -41,10 +41,18 @@ def _bucket_expr(keys: Sequence[Column], bounds: list[list[Column]], lo: int, hi
     )
 
 
-def bucket_count(df: DataFrame, rows: int, rows_per_bucket: int, buckets: int | None) -> int:
+# Session setting for the target rows per ranked bucket (default 4096). Each
+# bucket is sorted by one task, so it bounds the memory of any ranking step.
+ROWS_PER_BUCKET_CONF = "spark.basketlift.rank.rowsPerBucket"
+
+
+def bucket_count(df: DataFrame, rows: int, rows_per_bucket: int | None, buckets: int | None) -> int:
     if buckets is not None:
         return max(1, buckets)
-    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    conf = df.sparkSession.conf
+    if rows_per_bucket is None:
+        rows_per_bucket = int(conf.get(ROWS_PER_BUCKET_CONF, "4096"))
+    cap = int(conf.get("spark.sql.shuffle.partitions"))
     return max(1, min(max(cap, 1) * 4, math.ceil(rows / max(rows_per_bucket, 1))))
 
 
@@ -53,7 +61,7 @@ def ordered_buckets(
     order: Sequence[tuple[str, bool]],
     groups: Sequence[str] = (),
     buckets: int | None = None,
-    rows_per_bucket: int = 4096,
+    rows_per_bucket: int | None = None,
     oversample: int = 64,
 ) -> tuple[DataFrame, int]:
     """Add ``__bucket`` so that (groups, order) ascending-by-bucket is the sort order.
@@ -97,7 +105,7 @@ def prefix_scan(
     position: str = "position",
     totals: bool = False,
     buckets: int | None = None,
-    rows_per_bucket: int = 4096,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Add a 1-based ``position`` within each group and running sums of ``measures``.
 

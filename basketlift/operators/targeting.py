@@ -141,8 +141,9 @@ def revenue_lift(
     """Expected incremental revenue per budget, for the top group and a random group.
 
     For a group with mt treated members: max((rate_t - rate_c) * mean value * mt, 0),
-    null when mt = 0, where rate_c is the conversion of min(group size, all
-    controls) controls drawn in seeded random order from the whole control arm.
+    null when mt = 0, where rate_c is the conversion of min(mt, all controls)
+    controls drawn in seeded random order from the whole control arm, so the
+    treated members are compared with an equally sized control sample.
     """
     spark = scored.sparkSession
     schema = (
@@ -164,13 +165,15 @@ def revenue_lift(
     )
     out = _at_size(model, F.broadcast(sizes), "m_", cols)
     out = _at_size(rand, out, "r_", cols)
-    out = out.withColumn("_at", F.least(F.col("group_size"), n_controls))
-    out = _at_size(controls, out, "c_", ["conv"])
-    rate_c = F.try_divide(F.col("c_conv").cast("double"), F.col("_at").cast("double"))
+    for prefix in ("m_", "r_"):
+        drawn = F.least(F.coalesce(F.col(f"{prefix}treated"), F.lit(0)), n_controls)
+        out = out.withColumn("_at", drawn).withColumn(f"{prefix}drawn", drawn)
+        out = _at_size(controls, out, f"c{prefix}", ["conv"])
 
     def lift(prefix):
         mt = F.col(f"{prefix}treated").cast("double")
         rate_t = _conversion(f"{prefix}treated", f"{prefix}treated_converted")
+        rate_c = F.try_divide(F.col(f"c{prefix}conv").cast("double"), F.col(f"{prefix}drawn").cast("double"))
         mean_value = F.try_divide(F.col(f"{prefix}treated_value"), mt)
         raw = (rate_t - rate_c) * mean_value * mt
         return F.when(F.coalesce(mt, F.lit(0.0)) == 0, F.lit(None).cast("double")).otherwise(

@@ -76,3 +76,23 @@ def test_matches_reference_sql(spark, folder, name, job, sql, keys):
     got = job(spark, path).toPandas()
     want = duck_for(path).execute(sql).df()
     assert_same_rows(got, want, sort_by=keys)
+
+
+RANKED = {
+    "qini_curve", "auuc", "evaluate_uplift", "uplift_by_segment", "score_median", "select_top_fraction",
+    "top_targets", "budget_sweep_all_learners", "encode_ids", "popularity_fallback", "campaign_target_list",
+}
+
+
+@pytest.mark.parametrize("name,job,sql,keys", [c for c in CASES if c[0] in RANKED], ids=sorted(RANKED, key=[c[0] for c in CASES].index))
+def test_ranked_jobs_do_not_depend_on_bucketing(spark, name, job, sql, keys):
+    from basketlift.operators.ranking import ROWS_PER_BUCKET_CONF
+
+    path = os.path.join(data_root(), "sf0.01")
+    spark.conf.set(ROWS_PER_BUCKET_CONF, "97")
+    try:
+        got = job(spark, path).toPandas()
+    finally:
+        spark.conf.unset(ROWS_PER_BUCKET_CONF)
+    want = duck_for(path).execute(sql).df()
+    assert_same_rows(got, want, sort_by=keys)

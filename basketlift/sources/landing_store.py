@@ -4,13 +4,14 @@ Layout under one folder::
 
     lines/run=<id>/        typed valid rows of the files first seen in run <id>
     quarantine/run=<id>/   their invalid rows with the first failed check
-    files/run=<id>/        the files the run processed (written last)
+    files/run=<id>/        the landings (file, landed_at) the run processed (written last)
 
 A run counts only once its ``files`` part is committed, so a run stopped half
-way leaves nothing visible and its files are simply processed again by the next
-run. Files already recorded are skipped, so rerunning over the same or a grown
+way leaves nothing visible and its rows are simply processed again by the next
+run. Rows already held are skipped, so rerunning over the same or a grown
 landing never adds a row twice. The invoice table is resolved at read time:
-the newest file per invoice number wins.
+each file counts at its first landing, and the newest file per invoice number
+wins.
 """
 
 from __future__ import annotations
@@ -50,16 +51,35 @@ def processed_files(spark: SparkSession, store: str) -> DataFrame:
 
 
 def ingest_run(landed: DataFrame, store: str, run_id: str | None = None) -> str:
-    """Ingest the files of ``landed`` that no committed run has processed yet.
-
-    Only each file's earliest landing is used. Writing a run again under the
-    same id replaces its parts, so a retried micro-batch is idempotent.
+    """Ingest the rows of ``landed`` that the store does not hold yet.
+
+    Rows of a later landing of a file already stored are repeats and skipped;
+    within the input only each file's earliest landing is used. A landing may
+    be spread over several runs (as micro-batches deliver it), so rows are
+    de-duplicated by (file_name, landed_at, line_no) against committed runs
+    whenever a landing of the input is already registered. Writing a run again
+    under the same id replaces its parts, so a retried micro-batch is
+    idempotent.
     """
     spark = landed.sparkSession
     run_id = run_id or uuid.uuid4().hex[:12]
-    seen = processed_files(spark, store).select("file_name")
-    fresh = first_landings(landed).join(seen, on="file_name", how="left_anti")
-    typed = typed_fields(fresh).cache()
+    registry = processed_files(spark, store)
+    earliest = registry.groupBy("file_name").agg(F.min("landed_at").alias("_seen_first"))
+    rows = (
+        landed.join(earliest, on="file_name", how="left")
+        .where(F.col("_seen_first").isNull() | (F.col("landed_at") <= F.col("_seen_first")))
+        .drop("_seen_first")
+    )
+    rows = first_landings(rows)
+    landings = rows.select("file_name", "landed_at").distinct()
+    overlap = landings.join(registry.select("file_name", "landed_at"), on=["file_name", "landed_at"], how="left_semi")
+    if not overlap.isEmpty():
+        keys = ["file_name", "landed_at", "line_no"]
+        held = _committed(spark, store, "lines", _LINES_SCHEMA).select(*keys).unionByName(
+            _committed(spark, store, "quarantine", _QUARANTINE_SCHEMA).select(*keys)
+        )
+        rows = rows.join(held, on=keys, how="left_anti")
+    typed = typed_fields(rows).cache()
     try:
         typed_lines(typed).write.mode("overwrite").parquet(f"{store}/lines/run={run_id}")
         (
@@ -69,7 +89,7 @@ def ingest_run(landed: DataFrame, store: str, run_id: str | None = None) -> str:
             .parquet(f"{store}/quarantine/run={run_id}")
         )
         (
-            typed.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+            typed.select("file_name", "landed_at").distinct()
             .write.mode("overwrite")
             .parquet(f"{store}/files/run={run_id}")
         )
@@ -83,14 +103,21 @@ def _committed(spark: SparkSession, store: str, part: str, schema: str) -> DataF
     return _read(spark, f"{store}/{part}", schema).join(runs, on="run", how="left_semi")
 
 
+def _first_landing_rows(spark: SparkSession, store: str, part: str, schema: str) -> DataFrame:
+    firsts = processed_files(spark, store).groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+    rows = _committed(spark, store, part, schema)
+    return rows.join(firsts, on=["file_name", "landed_at"], how="left_semi")
+
+
 def stored_lines(spark: SparkSession, store: str) -> DataFrame:
-    """The invoice table of the store: valid rows of committed runs, newest file per invoice."""
-    lines = _committed(spark, store, "lines", _LINES_SCHEMA)
+    """The invoice table of the store: valid rows of each file's first landing,
+    newest file per invoice number."""
+    lines = _first_landing_rows(spark, store, "lines", _LINES_SCHEMA)
     return latest_versions(lines).select(*INVOICE_FIELDS, "file_name", "line_no")
 
 
 def stored_quarantine(spark: SparkSession, store: str) -> DataFrame:
-    """Invalid rows of committed runs with their reasons."""
-    return _committed(spark, store, "quarantine", _QUARANTINE_SCHEMA).select(
+    """Invalid rows of each file's first landing with their reasons."""
+    return _first_landing_rows(spark, store, "quarantine", _QUARANTINE_SCHEMA).select(
         "file_name", "line_no", "landed_at", "reason"
     )

@@ -92,3 +92,14 @@ def test_cached_copy_is_reused_and_rebuilt(spark, scratch):
     df.limit(1).write.parquet(f"{half}/part")
     rebuilt = ingest_cached(spark, df, f"{half}/part-not-committed")
     assert sorted(rebuilt.collect()) == built
+
+
+def test_landing_split_across_runs(spark, scratch):
+    store = f"{scratch}/store-split"
+    df = landed_df(spark)
+    ingest_run(df.where(F.col("line_no") <= 4), store, run_id="part1")
+    ingest_run(df.where(F.col("line_no") > 2), store, run_id="part2")
+    ingest_run(df, store, run_id="part3")
+    want = sorted(tuple(r) for r in landed.ingest_landed_invoices(df).collect())
+    assert sorted(tuple(r) for r in stored_lines(spark, store).collect()) == want
+    assert stored_quarantine(spark, store).count() == 8

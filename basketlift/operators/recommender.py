@@ -130,17 +130,23 @@ def fit_recommender(
     reg: float = 0.1,
     alpha: float = 1.0,
     blocks: int | None = None,
+    ratings_per_block: int = 50000,
 ) -> FactorRecommender:
     """Fit implicit-feedback ALS on (customerid, stockcode, weight).
 
-    The dictionaries are written into the plan before fitting so the integer ids
-    are deterministic; ids must fit in 32 bits.
+    The dictionaries are cached before fitting so the integer ids are
+    deterministic; ids must fit in 32 bits. Without ``blocks``, ALS uses about
+    ``ratings_per_block`` ratings per block, at most one block per shuffle
+    partition.
     """
     dictionary = encode_ids(weights).cache()
     users = customer_index(dictionary)
     items = product_index(dictionary)
     ratings = weights.join(users, on="customerid").join(items, on="stockcode").select("user", "item", "weight")
-    n_blocks = blocks or max(1, int(weights.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if blocks is None:
+        cap = max(1, int(weights.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        blocks = max(1, min(cap, -(-ratings.count() // ratings_per_block)))
+    n_blocks = blocks
     als = ALS(
         rank=rank,
         maxIter=iterations,
@@ -188,9 +194,12 @@ def request_exclusions(requests: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(n):
-    """Smallest power of two >= n, so requests share a few fetch sizes."""
-    return F.pow(F.lit(2), F.ceil(F.log2(F.greatest(n, F.lit(1)).cast("double")))).cast("int")
+def _bucket(n, smallest: int = 64, growth: int = 4):
+    """Fetch size shared by many requests: ``smallest`` times the smallest power
+    of ``growth`` that covers n. Each request over-fetches at most ``growth``
+    times, and a batch needs only a handful of top-N passes."""
+    steps = F.ceil(F.log(float(growth), F.greatest(n / F.lit(float(smallest)), F.lit(1.0))))
+    return (F.lit(smallest) * F.pow(F.lit(float(growth)), steps)).cast("int")
 
 
 def recommend(

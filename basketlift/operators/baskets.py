@@ -81,11 +81,11 @@ def primary_category(clean: DataFrame, prefix_length: int = 2) -> DataFrame:
 def cross_category_label(clean: DataFrame, customers: DataFrame, prefix_length: int = 2) -> DataFrame:
     """``converted`` = 1 when a customer's lines span two or more categories, else 0.
 
-    One aggregate: two or more categories exactly when the smallest and largest
-    category differ. Customers without lines get 0.
+    Distinct (customer, category) pairs are deduplicated map-side, then counted
+    per customer. Customers without lines get 0.
     """
-    cat = category_of("stockcode", prefix_length)
-    spans = clean.groupBy("customerid").agg((F.min(cat) != F.max(cat)).alias("multi"))
+    cats = clean.select("customerid", category_of("stockcode", prefix_length).alias("category")).distinct()
+    spans = cats.groupBy("customerid").agg((F.count(F.lit(1)) >= 2).alias("multi"))
     return customers.select("customerid").join(spans, on="customerid", how="left").select(
         "customerid", F.coalesce(F.col("multi").cast("int"), F.lit(0)).alias("converted")
     )

@@ -105,7 +105,7 @@ def campaign_outcomes(resolved: DataFrame, clean: DataFrame, window_days: int =
         F.count_distinct(F.when(pre, F.col("invoiceno"))).alias("pre_invoices"),
         F.sum(F.when(pre, F.col("revenue"))).alias("pre_revenue"),
         F.sum(F.when(post, F.col("revenue"))).alias("post_revenue"),
-        (F.min(F.when(post, cat)) != F.max(F.when(post, cat))).alias("multi"),
+        (F.count_distinct(F.when(post, cat)) >= 2).alias("multi"),
     )
     return people.join(per, on=["customerid", "campaign"], how="left").select(
         "customerid",

@@ -11,10 +11,11 @@ Definitions over clean lines of one customer:
   (by default the latest purchase in the whole table)
 * reorder_ratio: products bought on two or more distinct invoices / total_products
 
-The work is two partial-aggregated shuffles (by customer and product, by
-customer and invoice) and a join of their per-customer results, which are both
-hash-partitioned by customer, so the join needs no further exchange. A hot
-customer is reduced map-side before any shuffle.
+The work is two partial-aggregated shuffles (by customer and product, with the
+distinct invoices of each pair deduplicated map-side; by customer and invoice)
+and a join of their per-customer results, which are both hash-partitioned by
+customer, so the join needs no further exchange. All aggregates are hash
+aggregates, and a hot customer is reduced map-side before any shuffle.
 """
 
 from __future__ import annotations
@@ -43,8 +44,7 @@ def feature_state(clean: DataFrame) -> DataFrame:
     by_product = clean.groupBy("customerid", "stockcode").agg(
         F.sum("quantity").alias("units"),
         F.sum("revenue").alias("revenue"),
-        F.min("invoiceno").alias("first_invoice"),
-        F.max("invoiceno").alias("last_invoice"),
+        F.count_distinct("invoiceno").alias("invoices"),
         F.min("invoicedate").alias("first_purchase"),
         F.max("invoicedate").alias("last_purchase"),
     )
@@ -54,7 +54,7 @@ def feature_state(clean: DataFrame) -> DataFrame:
         F.sum("revenue").alias("total_revenue"),
         F.min("first_purchase").alias("first_purchase"),
         F.max("last_purchase").alias("last_purchase"),
-        F.count_if(F.col("first_invoice") != F.col("last_invoice")).alias("reorder_products"),
+        F.count_if(F.col("invoices") >= 2).alias("reorder_products"),
     )
     invoices = (
         clean.where(F.col("invoiceno").isNotNull())

@@ -45,6 +45,11 @@ def _bucket_expr(keys: Sequence[Column], bounds: list[list[Column]], lo: int, hi
 # bucket is sorted by one task, so it bounds the memory of any ranking step.
 ROWS_PER_BUCKET_CONF = "spark.basketlift.rank.rowsPerBucket"
 
+# Bounds on what reaches the Spark driver: at most MAX_SAMPLE sampled sort keys
+# and MAX_BUCKETS - 1 boundaries, whatever the size of the input.
+MAX_BUCKETS = 2048
+MAX_SAMPLE = 131072
+
 
 def bucket_count(df: DataFrame, rows: int, rows_per_bucket: int | None, buckets: int | None) -> int:
     if buckets is not None:
@@ -53,7 +58,7 @@ def bucket_count(df: DataFrame, rows: int, rows_per_bucket: int | None, buckets:
     if rows_per_bucket is None:
         rows_per_bucket = int(conf.get(ROWS_PER_BUCKET_CONF, "4096"))
     cap = int(conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(max(cap, 1) * 4, math.ceil(rows / max(rows_per_bucket, 1))))
+    return max(1, min(max(cap, 1) * 4, MAX_BUCKETS, math.ceil(rows / max(rows_per_bucket, 1))))
 
 
 def ordered_buckets(
@@ -77,7 +82,7 @@ def ordered_buckets(
     p = bucket_count(df, n, rows_per_bucket, buckets)
     if p <= 1 or n <= 1:
         return df.withColumn(_BUCKET, F.lit(0)), n
-    fraction = min(1.0, oversample * p / n)
+    fraction = min(1.0, min(oversample * p, MAX_SAMPLE) / n)
     threshold = int(fraction * 1_000_000)
     names = keyed.columns
     sample = keyed.where(F.pmod(F.xxhash64(*names), F.lit(1_000_000)) < threshold).collect()

@@ -120,9 +120,12 @@ def latest_versions(lines: DataFrame) -> DataFrame:
     """Keep, per invoice number, only the rows of the file that landed last.
 
     ``lines`` carries InvoiceNo, file_name and landed_at (the file's first
-    landing). Ties in landing time go to the greater file name.
+    landing). Ties in landing time go to the greater file name. Lines are first
+    reduced to distinct (invoice, file) versions with a hash aggregate, so the
+    choice of the newest version only sees a handful of rows per invoice.
     """
-    winner = lines.groupBy("InvoiceNo").agg(
+    versions = lines.select("InvoiceNo", "file_name", "landed_at").distinct()
+    winner = versions.groupBy("InvoiceNo").agg(
         F.max(F.struct("landed_at", "file_name")).getField("file_name").alias("_kept_file")
     )
     return (

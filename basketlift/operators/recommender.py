@@ -236,7 +236,7 @@ def recommend(
     unknown = req.join(users, on="customerid", how="left_anti")
 
     # Model side: one batched top-N call per distinct power-of-two fetch size.
-    known = known.withColumn("fetch_size", F.least(_bucket(F.col("fetch")), n_items)).cache()
+    known = known.withColumn("fetch_size", F.least(_bucket(F.col("fetch")), n_items))
     sizes = sorted(r[0] for r in known.select("fetch_size").distinct().collect() if r[0])
     parts = []
     for size in sizes:

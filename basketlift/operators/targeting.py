@@ -64,7 +64,8 @@ def random_ranked(scored_one: DataFrame, seed: int, purpose: str = "random", mea
     return prefix_scan(keyed, [("_order_key", True), ("customerid", True)], measures, totals=True).drop("_order_key")
 
 
-def _fraction_filter(ranked: DataFrame, fraction, min_size: int = 1) -> DataFrame:
+def within_fraction(ranked: DataFrame, fraction, min_size: int = 1) -> DataFrame:
+    """Rows of a ranked scan (with ``group_rows``) inside max(min_size, floor(n * fraction))."""
     frac = F.lit(Decimal(str(fraction))).cast(_BUDGET_TYPE)
     size = F.greatest(
         F.lit(min_size).cast("long"),
@@ -76,7 +77,7 @@ def _fraction_filter(ranked: DataFrame, fraction, min_size: int = 1) -> DataFram
 def select_top_fraction(scored: DataFrame, score: str = "uplift_x_learner", fraction=0.30) -> DataFrame:
     """The max(1, floor(n f)) highest-scoring scored customers, ties by id."""
     ranked = top_ranked(_scored(scored, score))
-    return _fraction_filter(ranked, fraction).select(
+    return within_fraction(ranked, fraction).select(
         F.col("position").alias("rank"), "customerid", "score", "treatment", "converted"
     )
 
@@ -84,7 +85,7 @@ def select_top_fraction(scored: DataFrame, score: str = "uplift_x_learner", frac
 def select_random_fraction(scored: DataFrame, score: str = "uplift_x_learner", fraction=0.30, seed: int = 42):
     """A seeded uniform group of the same size; groups nest across fractions."""
     ranked = random_ranked(_scored(scored, score), seed)
-    return _fraction_filter(ranked, fraction).select("customerid")
+    return within_fraction(ranked, fraction).select("customerid")
 
 
 def _at_size(ranked: DataFrame, sizes: DataFrame, prefix: str, cols) -> DataFrame:
@@ -208,7 +209,7 @@ def top_targets(scored: DataFrame, score: str = "uplift_x_learner", budget=0.30,
     """The first min(limit, group size) customers of the top group with their key features."""
     features = ("total_invoices", "product_diversity", "reorder_ratio", "avg_order_value")
     one = _scored(scored, score, extra=features)
-    ranked = _fraction_filter(top_ranked(one), budget).where(F.col("position") <= F.lit(limit))
+    ranked = within_fraction(top_ranked(one), budget).where(F.col("position") <= F.lit(limit))
     return ranked.select(
         F.col("position").alias("rank"),
         "customerid",

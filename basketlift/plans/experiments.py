@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketlift.functions.columns import rule_score_expr
 from basketlift.operators import campaigns, experiment, features
 from basketlift.operators.ranking import prefix_scan
-from basketlift.operators.targeting import _fraction_filter
+from basketlift.operators.targeting import within_fraction
 from basketlift.plans.retail import clean_lines
 from basketlift.session import read_table, work_path
 
@@ -52,12 +52,13 @@ def experiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return experiment.experiment_summary(read_table(spark, tables_dir, "experiment_customers"))
 
 
-def _resolved(spark, tables_dir):
+def resolved_assignments(spark, tables_dir):
+    """One resolved assignment per customer and campaign from the log table."""
     return campaigns.resolve_campaign_assignments(read_table(spark, tables_dir, "campaign_assignments"))
 
 
 def resolve_campaign_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _resolved(spark, tables_dir)
+    return resolved_assignments(spark, tables_dir)
 
 
 def assignment_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,12 +70,12 @@ def campaign_experiment_dataset(
     spark: SparkSession, tables_dir: str, campaign: str = "summer_crosssell", window_days: int = 90
 ) -> DataFrame:
     return campaigns.campaign_experiment_dataset(
-        _resolved(spark, tables_dir), clean_lines(spark, tables_dir), campaign, window_days
+        resolved_assignments(spark, tables_dir), clean_lines(spark, tables_dir), campaign, window_days
     )
 
 
 def campaign_lift(spark: SparkSession, tables_dir: str, window_days: int = 90) -> DataFrame:
-    outcomes = campaigns.campaign_outcomes(_resolved(spark, tables_dir), clean_lines(spark, tables_dir), window_days)
+    outcomes = campaigns.campaign_outcomes(resolved_assignments(spark, tables_dir), clean_lines(spark, tables_dir), window_days)
     return campaigns.campaign_lift(outcomes)
 
 
@@ -86,7 +87,7 @@ def campaign_targets(
     free = features_df.join(taken, on="customerid", how="left_anti")
     scored = free.select("customerid", rule_score_expr().alias("score"))
     ranked = prefix_scan(scored, [("score", False), ("customerid", True)], totals=True)
-    return _fraction_filter(ranked, budget).select(F.col("position").alias("rank"), "customerid", "score")
+    return within_fraction(ranked, budget).select(F.col("position").alias("rank"), "customerid", "score")
 
 
 def campaign_target_list(
@@ -94,7 +95,7 @@ def campaign_target_list(
 ) -> DataFrame:
     """Contact list for a campaign, written as CSV for the campaign tool."""
     feats = features.customer_features(clean_lines(spark, tables_dir))
-    targets = campaign_targets(feats, _resolved(spark, tables_dir), campaign, budget)
+    targets = campaign_targets(feats, resolved_assignments(spark, tables_dir), campaign, budget)
     path = output or work_path(spark, f"targets-{campaign}")
     targets.write.mode("overwrite").option("header", True).csv(path)
     return spark.read.schema("rank long, customerid long, score double").option("header", True).csv(path)

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the landed-file jobs."""
 
-from basketlift.plans.retail_sql import _features_sql
+from basketlift.plans.retail_sql import features_sql
 
 _TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
 
@@ -92,4 +92,4 @@ WHERE CustomerID IS NOT NULL AND NOT isnan(CustomerID)
   AND coalesce(regexp_full_match(StockCode, '[0-9]{{5}}[A-Z]*'), false)
 """
 
-INCREMENTAL_CUSTOMER_FEATURES_SQL = _features_sql(_MERGED_CLEAN_SQL, "max(invoicedate) OVER ()")
+INCREMENTAL_CUSTOMER_FEATURES_SQL = features_sql(_MERGED_CLEAN_SQL, "max(invoicedate) OVER ()")

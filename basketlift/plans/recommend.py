@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketlift.operators import baskets, features, recommender
 from basketlift.operators.recommender import FactorRecommender
 from basketlift.plans.experiments import campaign_targets
-from basketlift.plans.experiments import _resolved
+from basketlift.plans.experiments import resolved_assignments
 from basketlift.plans.retail import clean_lines
 from basketlift.session import read_table, work_path
 
@@ -107,7 +107,7 @@ def recommend_for_top_targets(
     """Recommendations for a campaign's contact list, leaving out what each customer bought."""
     clean = clean_lines(spark, tables_dir)
     matrix = baskets.user_product_matrix(clean)
-    targets = campaign_targets(features.customer_features(clean), _resolved(spark, tables_dir), campaign, budget)
+    targets = campaign_targets(features.customer_features(clean), resolved_assignments(spark, tables_dir), campaign, budget)
     model = fitted_model(spark, tables_dir)
     requests = targets.select(F.col("customerid").alias("request_id"), "customerid", F.lit(k).alias("top_k"))
     bought = matrix.join(targets.select("customerid"), on="customerid", how="left_semi").select(

@@ -64,7 +64,7 @@ GROUP BY 1, 2 HAVING count(*) >= 20
 """
 
 
-def _features_sql(lines: str, snapshot: str) -> str:
+def features_sql(lines: str, snapshot: str) -> str:
     return f"""
 WITH clean AS ({lines}),
 snap AS (SELECT {snapshot} AS s FROM clean),
@@ -91,9 +91,9 @@ FROM per p CROSS JOIN (SELECT DISTINCT s FROM snap) LEFT JOIN re USING (customer
 """
 
 
-CUSTOMER_FEATURES_SQL = _features_sql(CLEAN_LINES_SQL, "max(invoicedate) OVER ()")
+CUSTOMER_FEATURES_SQL = features_sql(CLEAN_LINES_SQL, "max(invoicedate) OVER ()")
 
-CUSTOMER_FEATURES_AS_OF_SQL = _features_sql(
+CUSTOMER_FEATURES_AS_OF_SQL = features_sql(
     f"SELECT * FROM ({CLEAN_LINES_SQL}) WHERE invoicedate < TIMESTAMP '2024-06-03 00:00:00'",
     "TIMESTAMP '2024-06-03 00:00:00'",
 )

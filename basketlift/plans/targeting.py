@@ -35,7 +35,8 @@ def rule_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.rule_score(read_table(spark, tables_dir, "experiment_customers"))
 
 
-def _with_score(spark, tables_dir, score):
+def scored_for(spark, tables_dir, score):
+    """The scored table with its ensemble; ``rule_score`` is added when it is the chosen score."""
     scored = scored_with_ensemble(spark, tables_dir)
     if score == "rule_score" and score not in scored.columns:
         from basketlift.functions.columns import rule_score_expr
@@ -45,7 +46,7 @@ def _with_score(spark, tables_dir, score):
 
 
 def qini_curve(spark: SparkSession, tables_dir: str, score: str = "uplift_x_learner") -> DataFrame:
-    return evaluation.qini_curve(_with_score(spark, tables_dir, score), score)
+    return evaluation.qini_curve(scored_for(spark, tables_dir, score), score)
 
 
 def auuc(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def observed_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def uplift_by_segment(spark: SparkSession, tables_dir: str, score: str = "uplift_x_learner") -> DataFrame:
-    return evaluation.uplift_by_segment(_with_score(spark, tables_dir, score), score)
+    return evaluation.uplift_by_segment(scored_for(spark, tables_dir, score), score)
 
 
 def score_median(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,11 +76,11 @@ def score_histogram(spark: SparkSession, tables_dir: str, bins: int = 50) -> Dat
 def score_histogram_by_arm(
     spark: SparkSession, tables_dir: str, score: str = "uplift_x_learner", bins: int = 60
 ) -> DataFrame:
-    return evaluation.score_histogram_by_arm(_with_score(spark, tables_dir, score), score, bins)
+    return evaluation.score_histogram_by_arm(scored_for(spark, tables_dir, score), score, bins)
 
 
 def feature_importance(spark: SparkSession, tables_dir: str, score: str = "uplift_ensemble") -> DataFrame:
-    return evaluation.feature_importance(_with_score(spark, tables_dir, score), score)
+    return evaluation.feature_importance(scored_for(spark, tables_dir, score), score)
 
 
 def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,37 +90,37 @@ def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def select_top_fraction(
     spark: SparkSession, tables_dir: str, score: str = "uplift_x_learner", fraction=0.30
 ) -> DataFrame:
-    return targeting.select_top_fraction(_with_score(spark, tables_dir, score), score, fraction)
+    return targeting.select_top_fraction(scored_for(spark, tables_dir, score), score, fraction)
 
 
 def select_random_fraction(
     spark: SparkSession, tables_dir: str, score: str = "uplift_x_learner", fraction=0.30, seed: int = 42
 ) -> DataFrame:
-    return targeting.select_random_fraction(_with_score(spark, tables_dir, score), score, fraction, seed)
+    return targeting.select_random_fraction(scored_for(spark, tables_dir, score), score, fraction, seed)
 
 
 def targeting_policy(
     spark: SparkSession, tables_dir: str, score: str = "uplift_x_learner", min_size: int = 0, seed: int = 42
 ) -> DataFrame:
-    return targeting.targeting_policy(_with_score(spark, tables_dir, score), score, min_size=min_size, seed=seed)
+    return targeting.targeting_policy(scored_for(spark, tables_dir, score), score, min_size=min_size, seed=seed)
 
 
 def revenue_lift(
     spark: SparkSession, tables_dir: str, score: str = "uplift_x_learner", value: str = "avg_order_value", seed: int = 42
 ) -> DataFrame:
-    return targeting.revenue_lift(_with_score(spark, tables_dir, score), score, value, seed=seed)
+    return targeting.revenue_lift(scored_for(spark, tables_dir, score), score, value, seed=seed)
 
 
 def target_group_summary(
     spark: SparkSession, tables_dir: str, score: str = "uplift_x_learner", budget=0.30, seed: int = 42
 ) -> DataFrame:
-    return targeting.target_group_summary(_with_score(spark, tables_dir, score), score, budget, seed)
+    return targeting.target_group_summary(scored_for(spark, tables_dir, score), score, budget, seed)
 
 
 def top_targets(
     spark: SparkSession, tables_dir: str, score: str = "uplift_x_learner", budget=0.30, limit: int = 100
 ) -> DataFrame:
-    return targeting.top_targets(_with_score(spark, tables_dir, score), score, budget, limit)
+    return targeting.top_targets(scored_for(spark, tables_dir, score), score, budget, limit)
 
 
 def budget_sweep_all_learners(spark: SparkSession, tables_dir: str) -> DataFrame:

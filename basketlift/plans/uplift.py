@@ -23,7 +23,7 @@ from basketlift.operators.uplift import (
     default_regressor,
     outcome_probabilities,
 )
-from basketlift.plans.experiments import _resolved
+from basketlift.plans.experiments import resolved_assignments
 from basketlift.plans.retail import clean_lines
 from basketlift.session import input_fingerprint, path_exists, read_table, shared_dir, work_path
 
@@ -140,7 +140,7 @@ def campaign_uplift_model(
     split is stratified by arm as for the experiment table.
     """
     data = campaigns.campaign_experiment_dataset(
-        _resolved(spark, tables_dir), clean_lines(spark, tables_dir), campaign, window_days
+        resolved_assignments(spark, tables_dir), clean_lines(spark, tables_dir), campaign, window_days
     )
     rate = data.agg(F.avg(F.col("treatment").cast("double"))).scalar()
     data = data.withColumn("propensity", F.coalesce(F.col("propensity"), rate))

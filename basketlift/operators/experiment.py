@@ -45,8 +45,13 @@ def sample_customers(customers: DataFrame, n: int = 30000, seed: int = 42, id_co
 def treatment_dataset(
     features: DataFrame, clean: DataFrame, sample_size: int = 30000, seed: int = 42, prefix_length: int = 2
 ) -> DataFrame:
-    """Sampled customers' features, parity treatment and cross-category outcome."""
-    sampled = sample_customers(features, sample_size, seed)
+    """Sampled customers' features, parity treatment and cross-category outcome.
+
+    The customers of ``features`` are exactly the distinct customers of
+    ``clean``; sampling reads that one column rather than the feature pipeline,
+    since ranking passes over its input more than once.
+    """
+    sampled = sample_customers(clean.select("customerid"), sample_size, seed)
     chosen = features.join(sampled, on="customerid", how="left_semi")
     lines = clean.join(sampled, on="customerid", how="left_semi")
     label = cross_category_label(lines, sampled, prefix_length)

@@ -102,8 +102,13 @@ def features_from_state(state: DataFrame, snapshot: Column | None = None) -> Dat
 
 
 def customer_features(clean: DataFrame) -> DataFrame:
-    """One feature row per customer of the clean lines."""
-    return features_from_state(feature_state(clean))
+    """One feature row per customer of the clean lines.
+
+    The recency snapshot is the latest purchase of all clean lines, a scalar
+    subquery over one column that Spark computes with a partial aggregate.
+    """
+    snapshot = clean.agg(F.max("invoicedate")).scalar()
+    return features_from_state(feature_state(clean), snapshot)
 
 
 def customer_features_as_of(clean: DataFrame, cutoff) -> DataFrame:

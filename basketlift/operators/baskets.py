@@ -30,7 +30,9 @@ def co_purchase_pairs(clean: DataFrame, min_support: int = 20) -> DataFrame:
     pair, so they are dropped first (lossless). Each basket is then collected
     once, sorted, and its pairs (a < b in binary order) are generated inside the
     task and counted by a partial aggregate before the only pair shuffle, so raw
-    pairs never cross the network. Every invoice counts, however large.
+    pairs never cross the network. Every invoice counts, however large; a
+    basket array holds the distinct products of one invoice, so its length is
+    bounded by the catalogue rather than by the invoice's line count.
     """
     items = basket_items(clean).where(F.col("invoiceno").isNotNull() & F.col("stockcode").isNotNull())
     support = items.groupBy("stockcode").agg(F.count(F.lit(1)).alias("invoices"))

@@ -128,7 +128,7 @@ def test_observed_lift(scored):
     assert (r["treated_conversion"], r["control_conversion"], r["lift"]) == pytest.approx((2 / 3, 1 / 3, 1 / 3))
 
 
-def test_random_order_fixture(scored):
+def test_seeded_random_order(scored):
     groups = [
         sorted(r["customerid"] for r in targeting.select_random_fraction(scored, fraction=f).collect())
         for f in (0.17, 0.34, 0.5, 0.67, 0.84, 1.0)

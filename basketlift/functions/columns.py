@@ -73,10 +73,10 @@ RULE_WEIGHTS = {"w_div": 0.4, "w_inv": 0.2, "w_reo": 0.15, "w_rec": 0.1}
 
 
 def rule_score_expr(
-    w_div: float = 0.4,
-    w_inv: float = 0.2,
-    w_reo: float = 0.15,
-    w_rec: float = 0.1,
+    w_div: float = RULE_WEIGHTS["w_div"],
+    w_inv: float = RULE_WEIGHTS["w_inv"],
+    w_reo: float = RULE_WEIGHTS["w_reo"],
+    w_rec: float = RULE_WEIGHTS["w_rec"],
     diversity: str = "product_diversity",
     invoices: str = "total_invoices",
     reorder: str = "reorder_ratio",

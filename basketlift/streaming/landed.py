@@ -14,7 +14,6 @@ against the latest purchase of the merged table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketlift.operators.cleaning import clean_transactions
 from basketlift.operators.features import (

@@ -139,3 +139,32 @@ def approx_category_mix(clean: DataFrame, prefix_length: int = 2, rsd: float = 0
         F.approx_count_distinct("stockcode", rsd).cast("double").alias("products"),
         F.approx_count_distinct("customerid", rsd).cast("double").alias("customers"),
     )
+
+
+def product_association_rules(clean: DataFrame, min_support: int = 20) -> DataFrame:
+    """Association measures of frequent co-purchase pairs.
+
+    For each pair of :func:`co_purchase_pairs` with n_ab invoices holding both,
+    n_a and n_b invoices holding each product, and N invoices in all:
+    support = n_ab / N, confidence_a_to_b = n_ab / n_a, confidence_b_to_a =
+    n_ab / n_b and lift = n_ab * N / (n_a * n_b). Product invoice counts come
+    from one partial-aggregated shuffle and are joined to the pairs by code;
+    N is a scalar subquery.
+    """
+    items = basket_items(clean).where(F.col("invoiceno").isNotNull() & F.col("stockcode").isNotNull())
+    total = items.agg(F.count_distinct("invoiceno").cast("double")).scalar()
+    support = items.groupBy("stockcode").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    pairs = co_purchase_pairs(clean, min_support)
+    a = support.select(F.col("stockcode").alias("stockcode_a"), F.col("n").alias("n_a"))
+    b = support.select(F.col("stockcode").alias("stockcode_b"), F.col("n").alias("n_b"))
+    joined = pairs.join(a, on="stockcode_a").join(b, on="stockcode_b")
+    n_ab = F.col("co_purchase_count").cast("double")
+    return joined.select(
+        "stockcode_a",
+        "stockcode_b",
+        "co_purchase_count",
+        (n_ab / total).alias("support"),
+        (n_ab / F.col("n_a")).alias("confidence_a_to_b"),
+        (n_ab / F.col("n_b")).alias("confidence_b_to_a"),
+        (n_ab * total / (F.col("n_a") * F.col("n_b"))).alias("lift"),
+    )

@@ -84,3 +84,8 @@ def approx_category_mix(spark: SparkSession, tables_dir: str, prefix_length: int
 
 def experiment_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "experiment_customers")
+
+
+def product_association_rules(spark: SparkSession, tables_dir: str, min_support: int = 20) -> DataFrame:
+    """Support, confidence both ways and lift of frequently co-purchased pairs."""
+    return baskets.product_association_rules(clean_lines(spark, tables_dir), min_support)

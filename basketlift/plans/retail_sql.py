@@ -134,3 +134,19 @@ SELECT m.category, CAST(lines AS BIGINT) AS lines, CAST(units AS BIGINT) AS unit
 FROM m
 """
 
+
+PRODUCT_ASSOCIATION_RULES_SQL = f"""
+WITH clean AS ({CLEAN_LINES_SQL}),
+b AS (SELECT DISTINCT invoiceno, stockcode FROM clean WHERE invoiceno IS NOT NULL AND stockcode IS NOT NULL),
+n AS (SELECT stockcode, CAST(count(*) AS DOUBLE) AS n FROM b GROUP BY 1),
+total AS (SELECT CAST(count(DISTINCT invoiceno) AS DOUBLE) AS t FROM b),
+p AS (SELECT a.stockcode AS stockcode_a, c.stockcode AS stockcode_b, count(*) AS co_purchase_count
+      FROM b a JOIN b c ON a.invoiceno = c.invoiceno AND a.stockcode < c.stockcode
+      GROUP BY 1, 2 HAVING count(*) >= 20)
+SELECT p.stockcode_a, p.stockcode_b, p.co_purchase_count,
+       p.co_purchase_count / total.t AS support,
+       p.co_purchase_count / na.n AS confidence_a_to_b,
+       p.co_purchase_count / nb.n AS confidence_b_to_a,
+       p.co_purchase_count * total.t / (na.n * nb.n) AS lift
+FROM p JOIN n na ON na.stockcode = p.stockcode_a JOIN n nb ON nb.stockcode = p.stockcode_b CROSS JOIN total
+"""

@@ -20,6 +20,8 @@ CASES = [
     ("user_product_matrix", retail.user_product_matrix, retail_sql.USER_PRODUCT_MATRIX_SQL, ["customerid", "stockcode"]),
     ("basket_items", retail.basket_items, retail_sql.BASKET_ITEMS_SQL, ["invoiceno", "stockcode"]),
     ("co_purchase_pairs", retail.co_purchase_pairs, retail_sql.CO_PURCHASE_PAIRS_SQL, ["stockcode_a", "stockcode_b"]),
+    ("product_association_rules", retail.product_association_rules, retail_sql.PRODUCT_ASSOCIATION_RULES_SQL,
+     ["stockcode_a", "stockcode_b"]),
     ("customer_features", retail.customer_features, retail_sql.CUSTOMER_FEATURES_SQL, ["customerid"]),
     ("customer_features_as_of", retail.customer_features_as_of, retail_sql.CUSTOMER_FEATURES_AS_OF_SQL, ["customerid"]),
     ("primary_category", retail.primary_category, retail_sql.PRIMARY_CATEGORY_SQL, ["customerid"]),

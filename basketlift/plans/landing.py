@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlift.operators import features
 from basketlift.operators.cleaning import clean_transactions
@@ -62,7 +63,7 @@ def refreshed_features(base_lines: DataFrame, state: DataFrame, ingested: DataFr
     ``state`` is the feature state of ``base_lines`` (totals plus first and last
     purchase). Only customers with lines on an incoming invoice number, before
     or after the merge, are recomputed; recency is re-measured for everyone
-    against the merged table's latest purchase.
+    against the merged table's latest purchase (a one-column scalar subquery).
     """
     merged = merge_lines(base_lines, ingested)
     merged_clean = clean_transactions(normalize_columns(merged))
@@ -71,7 +72,7 @@ def refreshed_features(base_lines: DataFrame, state: DataFrame, ingested: DataFr
     after = clean_transactions(normalize_columns(ingested.select(*landed_rules.INVOICE_FIELDS)))
     touched = before.select("customerid").unionByName(after.select("customerid"))
     new_state = features.refresh_feature_state(state, merged_clean, touched)
-    return features.features_from_state(new_state)
+    return features.features_from_state(new_state, merged_clean.agg(F.max("invoicedate")).scalar())
 
 
 def incremental_customer_features(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

@@ -137,22 +137,31 @@ def campaign_uplift_model(
     """X-learner uplift of a real campaign from its logged assignments.
 
     Rows without a logged propensity use the campaign's treatment rate; the
-    split is stratified by arm as for the experiment table.
+    split is stratified by arm as for the experiment table. The split and the
+    fitted learners are saved keyed by the input files and settings.
     """
     data = campaigns.campaign_experiment_dataset(
         resolved_assignments(spark, tables_dir), clean_lines(spark, tables_dir), campaign, window_days
     )
     rate = data.agg(F.avg(F.col("treatment").cast("double"))).scalar()
     data = data.withColumn("propensity", F.coalesce(F.col("propensity"), rate))
-    path = work_path(spark, f"campaign-{campaign}")
-    experiment.stratified_split(data, 0.2, seed).write.mode("overwrite").partitionBy("split").parquet(path)
-    stored = spark.read.parquet(path)
+    params = {"campaign": campaign, "window_days": window_days, "trees": trees, "seed": seed}
+    root = _registry_path(spark, "campaign-uplift", data, params)
+    if not path_exists(spark, f"{root}/split/_SUCCESS"):
+        experiment.stratified_split(data, 0.2, seed).write.mode("overwrite").partitionBy("split").parquet(
+            f"{root}/split"
+        )
+    stored = spark.read.parquet(f"{root}/split")
     train = stored.where(F.col("split") == "train")
     test = stored.where(F.col("split") == "test")
-    suite = UpliftSuite(
-        features=CAMPAIGN_FEATURES,
-        classifier=default_classifier(trees, seed),
-        regressor=default_regressor(trees, seed),
-        propensity="propensity",
-    ).fit(train)
+    if path_exists(spark, f"{root}/model/meta/_SUCCESS"):
+        suite = UpliftSuite.load(spark, f"{root}/model")
+    else:
+        suite = UpliftSuite(
+            features=CAMPAIGN_FEATURES,
+            classifier=default_classifier(trees, seed),
+            regressor=default_regressor(trees, seed),
+            propensity="propensity",
+        ).fit(train)
+        suite.save(f"{root}/model", spark)
     return suite.predict_uplift(test).select("customerid", F.col("uplift_x_learner").alias("uplift"))

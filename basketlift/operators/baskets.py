@@ -23,29 +23,74 @@ def basket_items(clean: DataFrame) -> DataFrame:
     return clean.select("invoiceno", "stockcode").distinct()
 
 
-def co_purchase_pairs(clean: DataFrame, min_support: int = 20) -> DataFrame:
+# Session setting for the largest number of basket products whose pairs one
+# task generates at a time (default 1024). Larger baskets are cut into chunks of
+# this size and every pair of chunks becomes its own unit of work.
+PAIR_BLOCK_CONF = "spark.basketlift.pairs.blockSize"
+
+
+def _pair_units(baskets: DataFrame, block: int) -> DataFrame:
+    """Cut each sorted basket into chunks of ``block`` products and emit one row
+    per chunk pair (i <= j) with both chunks: (invoiceno, ci, cj, left, right).
+
+    A basket of m products gives ceil(m / block) chunks, so its units hold
+    about m² / block product codes in all, fewer than its m² / 2 pairs.
+    """
+    chunks = F.ceil(F.size("items") / F.lit(block)).cast("int")
+    rows = baskets.select("invoiceno", "items", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("ci"))
+    rows = rows.select("invoiceno", "items", "ci", F.explode(F.sequence(F.col("ci"), chunks - 1)).alias("cj"))
+    return rows.select(
+        "invoiceno",
+        "ci",
+        "cj",
+        F.slice("items", F.col("ci") * block + 1, block).alias("left"),
+        F.slice("items", F.col("cj") * block + 1, block).alias("right"),
+    )
+
+
+def _unit_pairs(units: DataFrame) -> DataFrame:
+    """All (a, b) with a < b inside a unit: within the chunk on the diagonal,
+    left × right off it (every left code sorts before every right code)."""
+    firsts = units.select("ci", "cj", "left", "right", F.posexplode("left").alias("pos", "stockcode_a"))
+    later_in_left = F.slice("left", F.col("pos") + 2, F.size("left") - F.col("pos") - 1)
+    partners = F.when(F.col("ci") == F.col("cj"), later_in_left).otherwise(F.col("right"))
+    return firsts.select("stockcode_a", F.explode(partners).alias("stockcode_b"))
+
+
+def co_purchase_pairs(clean: DataFrame, min_support: int = 20, block: int | None = None) -> DataFrame:
     """Unordered product pairs on at least ``min_support`` distinct invoices.
 
     Products on fewer than ``min_support`` invoices cannot be in a frequent
     pair, so they are dropped first (lossless). Each basket is then collected
-    once, sorted, and its pairs (a < b in binary order) are generated inside the
-    task and counted by a partial aggregate before the only pair shuffle, so raw
-    pairs never cross the network. Every invoice counts, however large; a
-    basket array holds the distinct products of one invoice, so its length is
-    bounded by the catalogue rather than by the invoice's line count.
+    once and sorted; a basket array holds the distinct products of one invoice,
+    so its length is bounded by the catalogue rather than by the invoice's line
+    count. Pairs (a < b in binary order) are generated inside the task and
+    counted by a partial aggregate before the only pair shuffle, so raw pairs
+    never cross the network.
+
+    Every invoice counts, however large. Baskets of at most ``block`` products
+    (nearly all) are paired where they were collected. A larger basket would
+    put its m² / 2 pairs on one task, so it is cut into chunks of ``block``
+    products and its chunk pairs are hash-spread over the shuffle partitions;
+    no task then pairs more than ``block`` × ``block`` products of one invoice.
     """
+    spark = clean.sparkSession
+    if block is None:
+        block = int(spark.conf.get(PAIR_BLOCK_CONF, "1024"))
+    block = max(2, block)
     items = basket_items(clean).where(F.col("invoiceno").isNotNull() & F.col("stockcode").isNotNull())
     support = items.groupBy("stockcode").agg(F.count(F.lit(1)).alias("invoices"))
     frequent = support.where(F.col("invoices") >= F.lit(min_support)).select("stockcode")
     kept = items.join(frequent, on="stockcode", how="left_semi")
     baskets = kept.groupBy("invoiceno").agg(F.array_sort(F.collect_list("stockcode")).alias("items"))
-    firsts = baskets.select("items", F.posexplode("items").alias("pos", "stockcode_a"))
-    pairs = firsts.select(
-        "stockcode_a",
-        F.explode(
-            F.slice("items", F.col("pos") + 2, F.size("items") - F.col("pos") - 1)
-        ).alias("stockcode_b"),
+    small = _pair_units(baskets.where(F.size("items") <= F.lit(block)), block)
+    # An explicit partition count keeps adaptive execution from merging the
+    # few (small in bytes, large in pairs) units back into one task.
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    large = _pair_units(baskets.where(F.size("items") > F.lit(block)), block).repartition(
+        spread, "invoiceno", "ci", "cj"
     )
+    pairs = _unit_pairs(small.unionByName(large))
     return (
         pairs.groupBy("stockcode_a", "stockcode_b")
         .agg(F.count(F.lit(1)).alias("co_purchase_count"))

@@ -22,7 +22,7 @@ from basketlift.operators.features import (
     features_from_state,
     refresh_feature_state,
 )
-from basketlift.session import path_exists
+from basketlift.session import child_names, path_exists
 from basketlift.sources.invoices import normalize_columns
 from basketlift.sources.landed import INVOICE_FIELDS, upsert_invoice_lines
 from basketlift.sources.landing_store import ingest_run, stored_lines, stored_quarantine
@@ -51,10 +51,13 @@ def streamed_quarantine(spark: SparkSession, store: str) -> DataFrame:
     return stored_quarantine(spark, store)
 
 
-def _state_versions(spark: SparkSession, state: str):
-    if not path_exists(spark, state):
-        return []
-    return sorted(r[0] for r in spark.read.parquet(state).select("v").distinct().collect())
+def _state_versions(spark: SparkSession, state: str) -> list[int]:
+    """Batch ids of the completely written state versions, from the ``v=<id>``
+    folder names; a folder left by a failed write (no success marker) is not a
+    version."""
+    names = [n[2:] for n in child_names(spark, state) if n.startswith("v=")]
+    ids = sorted(int(n) for n in names if n.lstrip("-").isdigit())
+    return [v for v in ids if path_exists(spark, f"{state}/v={v}/_SUCCESS")]
 
 
 def _clean(lines: DataFrame) -> DataFrame:

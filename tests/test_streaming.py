@@ -1,11 +1,15 @@
 """Streaming jobs end with the batch result, also when stopped and restarted
 from their checkpoint while more files arrive."""
 
+import os
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from basketlift.operators import campaigns, recommender
+from basketlift.operators.cleaning import clean_transactions
+from basketlift.operators.features import customer_features
+from basketlift.sources.invoices import normalize_columns
 from basketlift.sources import landed as landed_rules
 from basketlift.streaming import assignments, landed, requests
 
@@ -76,3 +80,45 @@ def test_request_stream_matches_batch(spark, scratch):
     key = ["request_id", "rank"]
     assert sorted(got.select(*key, "stockcode", "source").collect()) == sorted(want.select(*key, "stockcode", "source").collect())
     assert got.groupBy("request_id").count().where(F.col("count") > 6).count() == 0
+
+
+BASE_SCHEMA = (
+    "InvoiceNo string, StockCode string, Description string, Quantity long, InvoiceDate timestamp_ntz, "
+    "UnitPrice double, CustomerID double, Country string"
+)
+
+
+def test_feature_stream_restart_equals_full_recompute(spark, scratch):
+    root = f"{scratch}/feature-stream"
+    # Made-up invoice table: invoice 900001 is resent (corrected) by the landing,
+    # customer 41235 is never touched, a cancelled line and an anonymous line are cleaned away.
+    base = spark.createDataFrame([
+        ("900001", "22958", "MUG", 2, datetime(2025, 1, 2, 9, 5), 2.55, 41234.0, "UK"),
+        ("800001", "85123A", "HOLDER", 4, datetime(2024, 12, 1, 10, 0), 2.95, 41234.0, "UK"),
+        ("800002", "22752", "SET", 1, datetime(2024, 11, 5, 8, 0), 7.65, 41235.0, "FR"),
+        ("C800003", "22752", "SET", -1, datetime(2024, 11, 6, 8, 0), 7.65, 41235.0, "FR"),
+        ("800004", "22752", "SET", 3, datetime(2024, 11, 7, 8, 0), 7.65, None, "FR"),
+    ], BASE_SCHEMA)
+    rows = test_landing.ROWS
+    times = sorted({r[2] for r in rows})
+    spark.createDataFrame([r for r in rows if r[2] == times[0]], landed_rules.LANDED_SCHEMA).write.parquet(f"{root}/source/t0")
+    source = _stream(spark, f"{root}/source/*", landed_rules.LANDED_SCHEMA)
+    landed.start_feature_stream(base, source, f"{root}/store", f"{root}/state", f"{root}/ckpt").awaitTermination()
+    for i, when in enumerate(times[1:], start=1):
+        part = [r for r in rows if r[2] == when]
+        spark.createDataFrame(part, landed_rules.LANDED_SCHEMA).write.parquet(f"{root}/source/t{i}")
+    source = _stream(spark, f"{root}/source/*", landed_rules.LANDED_SCHEMA)
+    landed.start_feature_stream(base, source, f"{root}/store", f"{root}/state", f"{root}/ckpt").awaitTermination()
+    # A version folder left by a failed write (no success marker) is not read.
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{root}/state/v=999")
+    os.remove(f"{root}/state/v=999/_SUCCESS")
+
+    merged = landed_rules.upsert_invoice_lines(
+        base, landed_rules.ingest_landed_invoices(spark.createDataFrame(rows, landed_rules.LANDED_SCHEMA))
+    )
+    want = sorted(tuple(r) for r in customer_features(clean_transactions(normalize_columns(merged))).collect())
+    got = sorted(tuple(r) for r in landed.current_features(spark, f"{root}/state").collect())
+    assert got == want
+    by_id = {r[0]: r for r in got}
+    assert set(by_id) == {41234, 41235}
+    assert by_id[41234][3] == 8 + 12 + 4

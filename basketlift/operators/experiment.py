@@ -43,15 +43,22 @@ def sample_customers(customers: DataFrame, n: int = 30000, seed: int = 42, id_co
 
 
 def treatment_dataset(
-    features: DataFrame, clean: DataFrame, sample_size: int = 30000, seed: int = 42, prefix_length: int = 2
+    features: DataFrame,
+    clean: DataFrame,
+    sample_size: int = 30000,
+    seed: int = 42,
+    prefix_length: int = 2,
+    customers: DataFrame | None = None,
 ) -> DataFrame:
     """Sampled customers' features, parity treatment and cross-category outcome.
 
     The customers of ``features`` are exactly the distinct customers of
     ``clean``; sampling reads that one column rather than the feature pipeline,
-    since ranking passes over its input more than once.
+    since ranking passes over its input more than once. ``customers`` may give
+    those ids already stored, so the passes read a small table instead.
     """
-    sampled = sample_customers(clean.select("customerid"), sample_size, seed)
+    ids = clean.select("customerid") if customers is None else customers.select("customerid")
+    sampled = sample_customers(ids, sample_size, seed)
     chosen = features.join(sampled, on="customerid", how="left_semi")
     lines = clean.join(sampled, on="customerid", how="left_semi")
     label = cross_category_label(lines, sampled, prefix_length)

@@ -18,9 +18,18 @@ def assign_treatment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return experiment.assign_treatment(feats)
 
 
+def stored_customer_ids(spark: SparkSession, clean: DataFrame) -> DataFrame:
+    """The distinct customer ids of the clean lines, written once to the shared
+    folder. An exact-size sample ranks them in three passes (count, key sample,
+    ranking); each would otherwise rescan and reshuffle the invoice table."""
+    path = work_path(spark, "customer-ids")
+    clean.select("customerid").distinct().write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def sample_customers(spark: SparkSession, tables_dir: str, n: int = 30000, seed: int = 42) -> DataFrame:
     clean = clean_lines(spark, tables_dir)
-    return experiment.sample_customers(clean.select("customerid").distinct(), n, seed)
+    return experiment.sample_customers(stored_customer_ids(spark, clean), n, seed)
 
 
 def treatment_dataset(
@@ -30,7 +39,7 @@ def treatment_dataset(
     the stored rows instead of recomputing features."""
     clean = clean_lines(spark, tables_dir)
     feats = features.customer_features(clean)
-    table = experiment.treatment_dataset(feats, clean, sample_customers, seed)
+    table = experiment.treatment_dataset(feats, clean, sample_customers, seed, customers=stored_customer_ids(spark, clean))
     path = output or work_path(spark, "experiment")
     table.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

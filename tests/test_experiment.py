@@ -1,9 +1,13 @@
 """Exact-size samples and stratified splits."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
+from basketlift.operators import experiment, features
 from basketlift.operators.experiment import sample_customers, split_quotas, stratified_split
+from basketlift.plans import experiments, retail
 
 
 def test_sample_is_exact_and_nested(spark):
@@ -45,3 +49,13 @@ def test_split_sizes_and_stability(spark):
     test = a[a["split"] == "test"]
     assert len(test) == 401
     assert set(test["customerid"]) == set(b[b["split"] == "test"]["customerid"])
+
+
+def test_treatment_dataset_from_stored_ids_equals_direct(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    clean = retail.clean_lines(spark, folder)
+    feats = features.customer_features(clean)
+    direct = experiment.treatment_dataset(feats, clean, sample_size=30)
+    stored = experiments.treatment_dataset(spark, folder, sample_customers=30)
+    assert direct.count() == 30
+    assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, stored.collect()))

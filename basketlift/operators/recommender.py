@@ -265,10 +265,22 @@ def recommend(
     )
 
     # Popularity side: the first `fetch` products by popularity, joined on rank.
-    ranked = ranked_popularity(model.popularity)
-    wanted = unknown.select("request_id", "want", F.explode(F.sequence(F.lit(1), F.col("fetch"))).alias("pop_rank"))
+    # Every unknown request asks for the same first ranks, so a join on rank
+    # alone would send each rank of all requests to one task. Requests carry a
+    # hash salt instead, and the ranks any request needs (up to the largest
+    # fetch, at most the catalogue) are copied once per salt.
+    salts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    deepest = unknown.agg(F.max("fetch")).scalar()
+    ranked = ranked_popularity(model.popularity).where(F.col("pop_rank") <= deepest)
+    ranked = ranked.select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
+    wanted = unknown.select(
+        "request_id",
+        "want",
+        F.pmod(F.xxhash64("request_id"), F.lit(salts)).cast("int").alias("salt"),
+        F.explode(F.sequence(F.lit(1), F.col("fetch"))).alias("pop_rank"),
+    )
     pop_side = (
-        wanted.join(ranked, on="pop_rank", how="inner")
+        wanted.join(ranked, on=["pop_rank", "salt"], how="inner")
         .select("request_id", "stockcode", F.col("popularity").alias("score"), "want")
         .join(excl, on=["request_id", "stockcode"], how="left_anti")
         .withColumn("source", F.lit("popularity"))

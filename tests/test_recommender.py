@@ -130,3 +130,20 @@ def test_similar_products_zero_vector(spark):
            for r in recommender.similar_products(emb, k=2).collect()}
     assert got[("a", 1)][0] == "c" and got[("a", 2)] == ("b", None)
     assert got[("b", 1)] == ("a", None)
+
+
+def test_many_unknown_requests_get_popularity_order(spark, matrix, model):
+    pop = {}
+    for r in matrix.collect():
+        pop[r["stockcode"]] = pop.get(r["stockcode"], 0.0) + math.log1p(r["purchase_count"])
+    order = [code for code, _ in sorted(pop.items(), key=lambda t: (-t[1], t[0]))]
+    rows = []
+    for rid in range(300):
+        excluded = [order[rid % 7], "nope"] if rid % 3 == 0 else []
+        rows.append((10_000 + rid, 90_000 + rid % 5, excluded, 1 + rid % 12))
+    requests = spark.createDataFrame(rows, "request_id long, customerid long, exclude_stockcodes array<string>, top_k int")
+    out = recommender.recommend_top_k(model, requests).toPandas()
+    assert (out["source"] == "popularity").all()
+    got = {rid: g.sort_values("rank")["stockcode"].tolist() for rid, g in out.groupby("request_id")}
+    for rid, _, excluded, k in rows:
+        assert got[rid] == [c for c in order if c not in excluded][:k]

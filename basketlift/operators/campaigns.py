@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlift.functions.columns import category_of
+from basketlift.functions.columns import category_of, rule_score_expr
+from basketlift.operators.features import feature_state, features_from_state
+from basketlift.operators.ranking import prefix_scan
 
 RESOLVED_COLUMNS = (
     "customerid", "campaign", "treatment", "propensity", "assigned_at", "entries", "conflicting",
@@ -154,3 +156,62 @@ def campaign_lift(outcomes: DataFrame) -> DataFrame:
         (F.col("_rev_t") - F.col("_rev_c")).alias("revenue_lift"),
         "weighted_lift",
     )
+
+
+def pre_campaign_scores(resolved: DataFrame, clean: DataFrame) -> DataFrame:
+    """Scorecard of each resolved (customer, campaign) from the customer's clean
+    lines before their own assignment time, recency measured to that time.
+
+    Features per (customer, campaign) come from the same partial-aggregated
+    state as the customer features, so a heavy buyer is reduced map-side.
+    Customers with no purchase before assignment get no row.
+    """
+    people = resolved.select("customerid", "campaign", "assigned_at")
+    before = clean.join(people, on="customerid", how="inner").where(F.col("invoicedate") < F.col("assigned_at"))
+    keys = ("customerid", "campaign")
+    state = feature_state(before, keys).join(people, on=list(keys), how="inner")
+    feats = features_from_state(state, snapshot=F.col("assigned_at"), keys=keys)
+    return feats.select(*keys, rule_score_expr().alias("score"))
+
+
+def campaign_uplift_by_segment(outcomes: DataFrame, scores: DataFrame, segments: int = 10) -> DataFrame:
+    """Observed uplift of each campaign in equal score groups.
+
+    Within a campaign, scored customers are ordered by score descending, ties by
+    id; position i of n goes to segment ceil(segments * i / n). Per segment:
+    arm sizes, conversion per arm and their difference, and the inverse-
+    propensity-weighted lift over rows with 0 < propensity < 1 (null when there
+    is none), which corrects for arms drawn with unequal logged propensities.
+    Ranks come from the distributed prefix scan, one ordered range per task.
+    """
+    scored = outcomes.join(scores, on=["customerid", "campaign"], how="inner").where(F.col("score").isNotNull())
+    ranked = prefix_scan(scored, [("score", False), ("customerid", True)], groups=["campaign"], totals=True)
+    segment = F.ceil(F.lit(segments) * F.col("position") / F.col("group_rows")).cast("int")
+    t = F.col("treatment")
+    y = F.col("converted").cast("double")
+    p = F.col("propensity")
+    usable = (p > 0) & (p < 1)
+    ipw = y * (t.cast("double") / p - (F.lit(1.0) - t.cast("double")) / (F.lit(1.0) - p))
+    agg = ranked.groupBy("campaign", segment.alias("segment")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.min("score").alias("min_score"),
+        F.max("score").alias("max_score"),
+        F.count_if(t == 1).alias("treated"),
+        F.count_if(t == 0).alias("controls"),
+        F.avg(F.when(t == 1, y)).alias("treated_conversion"),
+        F.avg(F.when(t == 0, y)).alias("control_conversion"),
+        F.avg(F.when(usable, ipw)).alias("weighted_uplift"),
+    )
+    return agg.select(
+        "campaign",
+        "segment",
+        F.col("customers").cast("long"),
+        "min_score",
+        "max_score",
+        F.col("treated").cast("long"),
+        F.col("controls").cast("long"),
+        "treated_conversion",
+        "control_conversion",
+        (F.col("treated_conversion") - F.col("control_conversion")).alias("uplift"),
+        "weighted_uplift",
+    )

@@ -39,16 +39,21 @@ STATE_COLUMNS = (
 )
 
 
-def feature_state(clean: DataFrame) -> DataFrame:
-    """Per-customer totals from which features (and recency at any snapshot) follow."""
-    by_product = clean.groupBy("customerid", "stockcode").agg(
+def feature_state(clean: DataFrame, keys: tuple[str, ...] = ("customerid",)) -> DataFrame:
+    """Per-customer totals from which features (and recency at any snapshot) follow.
+
+    ``keys`` names the grouping, ``customerid`` first; extra keys (such as a
+    campaign) give one state row per customer and key value.
+    """
+    keys = list(keys)
+    by_product = clean.groupBy(*keys, "stockcode").agg(
         F.sum("quantity").alias("units"),
         F.sum("revenue").alias("revenue"),
         F.count_distinct("invoiceno").alias("invoices"),
         F.min("invoicedate").alias("first_purchase"),
         F.max("invoicedate").alias("last_purchase"),
     )
-    per_customer = by_product.groupBy("customerid").agg(
+    per_customer = by_product.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_products"),
         F.sum("units").alias("total_items"),
         F.sum("revenue").alias("total_revenue"),
@@ -58,13 +63,13 @@ def feature_state(clean: DataFrame) -> DataFrame:
     )
     invoices = (
         clean.where(F.col("invoiceno").isNotNull())
-        .select("customerid", "invoiceno")
+        .select(*keys, "invoiceno")
         .distinct()
-        .groupBy("customerid")
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("total_invoices"))
     )
-    return per_customer.join(invoices, on="customerid", how="left").select(
-        "customerid",
+    return per_customer.join(invoices, on=keys, how="left").select(
+        *keys,
         F.coalesce("total_invoices", F.lit(0)).cast("long").alias("total_invoices"),
         F.col("total_products").cast("long"),
         F.col("total_items").cast("long"),
@@ -75,14 +80,17 @@ def feature_state(clean: DataFrame) -> DataFrame:
     )
 
 
-def features_from_state(state: DataFrame, snapshot: Column | None = None) -> DataFrame:
+def features_from_state(
+    state: DataFrame, snapshot: Column | None = None, keys: tuple[str, ...] = ("customerid",)
+) -> DataFrame:
     """Feature rows from :func:`feature_state`; recency is measured to ``snapshot``
-    (default: the latest purchase of any customer in ``state``)."""
+    (default: the latest purchase of any customer in ``state``), which may also
+    be a column of ``state`` such as each row's own cutoff."""
     if snapshot is None:
         snapshot = state.agg(F.max("last_purchase")).scalar()
     invoices = F.col("total_invoices")
     return state.select(
-        "customerid",
+        *keys,
         "total_invoices",
         "total_products",
         "total_items",

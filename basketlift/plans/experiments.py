@@ -88,6 +88,19 @@ def campaign_lift(spark: SparkSession, tables_dir: str, window_days: int = 90) -
     return campaigns.campaign_lift(outcomes)
 
 
+def campaign_uplift_by_segment(
+    spark: SparkSession, tables_dir: str, window_days: int = 90, segments: int = 10
+) -> DataFrame:
+    """Observed and propensity-weighted uplift of every campaign per scorecard
+    decile, scoring each customer on purchases before their assignment: does
+    the scorecard pick customers who respond more to a real campaign?"""
+    resolved = resolved_assignments(spark, tables_dir)
+    clean = clean_lines(spark, tables_dir)
+    outcomes = campaigns.campaign_outcomes(resolved, clean, window_days)
+    scores = campaigns.pre_campaign_scores(resolved, clean)
+    return campaigns.campaign_uplift_by_segment(outcomes, scores, segments)
+
+
 def campaign_targets(
     features_df: DataFrame, resolved: DataFrame, campaign: str = "autumn_winback", budget=0.30
 ) -> DataFrame:

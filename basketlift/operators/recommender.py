@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketlift.functions.columns import category_of
 from basketlift.operators.ranking import prefix_scan
 
 ANSWER_COLUMNS = ("request_id", "rank", "stockcode", "score", "source")
@@ -411,3 +412,44 @@ def similar_products(embeddings: DataFrame, k: int = 10, block_rows: int = 1024)
         .where(F.col("rank") <= F.lit(k))
         .select("stockcode", F.col("rank").cast("int"), "similar_stockcode", "similarity")
     )
+
+
+def recommendation_coverage(answers: DataFrame, catalogue: DataFrame, prefix_length: int = 2) -> DataFrame:
+    """How much of the catalogue a batch of answers reaches, per category and overall.
+
+    ``answers`` has the answer columns, ``catalogue`` the recommendable
+    ``stockcode`` values. Per category (the first ``prefix_length`` characters
+    of the code), and in the row with a null category for the whole catalogue:
+    catalogue_products, recommended_products (distinct products in at least one
+    answer), coverage (their ratio), slots (answer rows), slot_share (of all
+    slots) and popularity_slots (slots filled by the popularity fallback).
+    A low coverage with a high slot share flags popularity bias. Slots are
+    counted per product with a partial aggregate, then rolled up by category.
+    """
+    products = catalogue.select("stockcode").where(F.col("stockcode").isNotNull()).distinct()
+    served = answers.groupBy("stockcode").agg(
+        F.count(F.lit(1)).alias("slots"),
+        F.count_if(F.col("source") == F.lit("popularity")).alias("popularity_slots"),
+    )
+    per_product = products.join(served, on="stockcode", how="left").select(
+        category_of("stockcode", prefix_length).alias("category"),
+        F.coalesce("slots", F.lit(0)).alias("slots"),
+        F.coalesce("popularity_slots", F.lit(0)).alias("popularity_slots"),
+    )
+    rolled = per_product.rollup("category").agg(
+        F.grouping("category").alias("_total"),
+        F.count(F.lit(1)).alias("catalogue_products"),
+        F.count_if(F.col("slots") > 0).alias("recommended_products"),
+        F.sum("slots").alias("slots"),
+        F.sum("popularity_slots").alias("popularity_slots"),
+    )
+    all_slots = per_product.agg(F.sum("slots")).scalar()
+    return rolled.select(
+        F.when(F.col("_total") == 0, F.col("category")).alias("category"),
+        F.col("catalogue_products").cast("long"),
+        F.col("recommended_products").cast("long"),
+        (F.col("recommended_products") / F.col("catalogue_products")).alias("coverage"),
+        F.col("slots").cast("long"),
+        F.try_divide(F.col("slots").cast("double"), all_slots.cast("double")).alias("slot_share"),
+        F.col("popularity_slots").cast("long"),
+    )

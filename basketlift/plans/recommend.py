@@ -69,6 +69,14 @@ def recommendation_batch(
     return spark.read.parquet(path)
 
 
+def recommendation_coverage(spark: SparkSession, tables_dir: str, prefix_length: int = 2) -> DataFrame:
+    """Answer the request table, then measure how much of the catalogue (the
+    products of the clean lines) and of each category the answers reach."""
+    answers = recommendation_batch(spark, tables_dir)
+    catalogue = clean_lines(spark, tables_dir).select("stockcode")
+    return recommender.recommendation_coverage(answers, catalogue, prefix_length)
+
+
 def precision_recall_at_k(
     spark: SparkSession, tables_dir: str, k: int = 10, cutoff: str = DEFAULT_EVAL_CUTOFF
 ) -> DataFrame:

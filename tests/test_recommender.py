@@ -147,3 +147,30 @@ def test_many_unknown_requests_get_popularity_order(spark, matrix, model):
     got = {rid: g.sort_values("rank")["stockcode"].tolist() for rid, g in out.groupby("request_id")}
     for rid, _, excluded, k in rows:
         assert got[rid] == [c for c in order if c not in excluded][:k]
+
+
+def test_coverage_equals_brute_force(spark):
+    # Made-up answers and catalogue: a one-character code, an empty code, a null
+    # code and an answer outside the catalogue (which is not counted).
+    catalogue = ["22001", "22002", "22003", "85001", "85002", "A", "", None, "22001"]
+    answers = [
+        (1, 1, "22001", 0.9, "model"), (1, 2, "85001", 0.5, "model"),
+        (2, 1, "22001", 3.0, "popularity"), (2, 2, "A", 2.0, "popularity"),
+        (3, 1, "", 0.1, "model"), (3, 2, "99999", 0.05, "model"),
+    ]
+    cat_df = spark.createDataFrame([(c,) for c in catalogue], "stockcode string")
+    ans_df = spark.createDataFrame(answers, "request_id long, rank int, stockcode string, score double, source string")
+    got = {r["category"]: tuple(r)[1:] for r in recommender.recommendation_coverage(ans_df, cat_df).collect()}
+
+    products = {c for c in catalogue if c is not None}
+    counted = [a for a in answers if a[2] in products]
+    want = {}
+    for key in sorted({p[:2] for p in products}) + [None]:
+        members = {p for p in products if key is None or p[:2] == key}
+        rows = [a for a in counted if a[2] in members]
+        reached = {a[2] for a in rows}
+        want[key] = (len(members), len(reached), len(reached) / len(members), len(rows),
+                     len(rows) / len(counted), sum(a[4] == "popularity" for a in rows))
+    assert set(got) == set(want)
+    for key, row in want.items():
+        assert got[key] == pytest.approx(row), key

@@ -78,6 +78,46 @@ SELECT campaign,
 FROM o GROUP BY campaign
 """
 
+CAMPAIGN_UPLIFT_BY_SEGMENT_SQL = f"""
+WITH o AS ({_campaign_outcomes_sql("")}),
+clean AS ({CLEAN_LINES_SQL}),
+resolved AS ({RESOLVE_CAMPAIGN_ASSIGNMENTS_SQL}),
+pre AS (
+  SELECT r.customerid, r.campaign, r.assigned_at, l.invoiceno, l.stockcode, l.quantity, l.invoicedate
+  FROM resolved r JOIN clean l ON l.customerid = r.customerid AND l.invoicedate < r.assigned_at),
+reo AS (
+  SELECT customerid, campaign, count(*) FILTER (WHERE invoices >= 2) AS reorder_products
+  FROM (SELECT customerid, campaign, stockcode, count(DISTINCT invoiceno) AS invoices FROM pre GROUP BY 1, 2, 3)
+  GROUP BY 1, 2),
+f AS (
+  SELECT customerid, campaign, count(DISTINCT invoiceno) AS total_invoices, count(DISTINCT stockcode) AS total_products,
+         sum(quantity) AS total_items, max(invoicedate) AS last_ts, max(assigned_at) AS cutoff
+  FROM pre GROUP BY 1, 2),
+s AS (
+  SELECT f.customerid, f.campaign,
+         CAST(0.4 AS DOUBLE) * (CAST(total_products AS DOUBLE) / greatest(total_items, 1))
+         + CAST(0.2 AS DOUBLE) * total_invoices / CAST(60.0 AS DOUBLE)
+         - CAST(0.15 AS DOUBLE) * (CAST(reo.reorder_products AS DOUBLE) / total_products)
+         + CAST(0.1 AS DOUBLE) * (CAST(1.0 AS DOUBLE)
+             - CAST((epoch_us(cutoff) - epoch_us(last_ts)) // 86400000000 AS BIGINT) / CAST(365.0 AS DOUBLE)) AS score
+  FROM f JOIN reo USING (customerid, campaign)),
+ranked AS (
+  SELECT o.*, s.score,
+         row_number() OVER (PARTITION BY o.campaign ORDER BY s.score DESC, o.customerid ASC) AS position,
+         count(*) OVER (PARTITION BY o.campaign) AS n
+  FROM o JOIN s USING (customerid, campaign)),
+seg AS (SELECT *, CAST(ceil(10 * position / n) AS INTEGER) AS segment FROM ranked)
+SELECT campaign, segment, CAST(count(*) AS BIGINT) AS customers, min(score) AS min_score, max(score) AS max_score,
+       CAST(count(*) FILTER (WHERE treatment = 1) AS BIGINT) AS treated,
+       CAST(count(*) FILTER (WHERE treatment = 0) AS BIGINT) AS controls,
+       avg(converted) FILTER (WHERE treatment = 1) AS treated_conversion,
+       avg(converted) FILTER (WHERE treatment = 0) AS control_conversion,
+       avg(converted) FILTER (WHERE treatment = 1) - avg(converted) FILTER (WHERE treatment = 0) AS uplift,
+       avg(converted * (treatment / propensity - (1 - treatment) / (1 - propensity)))
+         FILTER (WHERE propensity > 0 AND propensity < 1) AS weighted_uplift
+FROM seg GROUP BY campaign, segment
+"""
+
 CAMPAIGN_TARGET_LIST_SQL = f"""
 WITH f AS ({CUSTOMER_FEATURES_SQL}),
 taken AS (SELECT customerid FROM ({RESOLVE_CAMPAIGN_ASSIGNMENTS_SQL}) WHERE campaign = 'autumn_winback'),

@@ -35,6 +35,8 @@ CASES = [
     ("campaign_experiment_dataset", experiments.campaign_experiment_dataset,
      experiments_sql.CAMPAIGN_EXPERIMENT_DATASET_SQL, ["customerid"]),
     ("campaign_lift", experiments.campaign_lift, experiments_sql.CAMPAIGN_LIFT_SQL, ["campaign"]),
+    ("campaign_uplift_by_segment", experiments.campaign_uplift_by_segment,
+     experiments_sql.CAMPAIGN_UPLIFT_BY_SEGMENT_SQL, ["campaign", "segment"]),
     ("campaign_target_list", experiments.campaign_target_list, experiments_sql.CAMPAIGN_TARGET_LIST_SQL, ["customerid"]),
     ("attach_scores", targeting.attach_scores, targeting_sql.ATTACH_SCORES_SQL, ["customerid"]),
     ("ensemble_score", targeting.ensemble_score, targeting_sql.ENSEMBLE_SCORE_SQL, ["customerid"]),

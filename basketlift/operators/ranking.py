@@ -45,8 +45,10 @@ def _bucket_expr(keys: Sequence[Column], bounds: list[list[Column]], lo: int, hi
 # bucket is sorted by one task, so it bounds the memory of any ranking step.
 ROWS_PER_BUCKET_CONF = "spark.basketlift.rank.rowsPerBucket"
 
-# Bounds on what reaches the Spark driver: at most MAX_SAMPLE sampled sort keys
-# and MAX_BUCKETS - 1 boundaries, whatever the size of the input.
+# Bounds on what reaches the Spark driver: about MAX_SAMPLE sampled sort keys
+# (never more than twice that, even when one repeated key value would pass the
+# hash test for all its copies) and MAX_BUCKETS - 1 boundaries, whatever the
+# size of the input.
 MAX_BUCKETS = 2048
 MAX_SAMPLE = 131072
 
@@ -85,7 +87,10 @@ def ordered_buckets(
     fraction = min(1.0, min(oversample * p, MAX_SAMPLE) / n)
     threshold = int(fraction * 1_000_000)
     names = keyed.columns
-    sample = keyed.where(F.pmod(F.xxhash64(*names), F.lit(1_000_000)) < threshold).collect()
+    # Boundaries from any subset of keys still give exact ranks (they only set
+    # bucket sizes) and are fixed as literals in the plan, so the cap is safe.
+    sampled = keyed.where(F.pmod(F.xxhash64(*names), F.lit(1_000_000)) < threshold)
+    sample = sampled.limit(2 * MAX_SAMPLE).collect()
     rows = sorted(
         tuple(r) for r in sample if all(v is not None and not (isinstance(v, float) and math.isnan(v)) for v in r)
     )

@@ -9,7 +9,7 @@ group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlift.operators.campaigns import assignment_aggregates, finish_resolution
@@ -40,6 +40,9 @@ def resolved_assignments(spark: SparkSession, sink: str) -> DataFrame:
             )
         )
     changes = spark.read.parquet(f"{sink}/changes")
-    newest = Window.partitionBy("customerid", "campaign").orderBy(F.col("batch").desc())
-    latest = changes.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).drop("_n", "batch")
-    return finish_resolution(latest)
+    # The newest change of each pair, by a partial hash aggregate (no sort).
+    values = [c for c in changes.columns if c not in ("customerid", "campaign", "batch")]
+    latest = changes.groupBy("customerid", "campaign").agg(
+        F.max_by(F.struct(*values), F.col("batch")).alias("_latest")
+    )
+    return finish_resolution(latest.select("customerid", "campaign", *[F.col(f"_latest.{c}").alias(c) for c in values]))

@@ -8,7 +8,7 @@ customers without a score are left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.operators.features import MODEL_FEATURES
@@ -274,9 +274,26 @@ def feature_importance(scored: DataFrame, score: str = "uplift_ensemble", featur
             for f in features
         ]
     )
-    long = wide.select(F.inline(rows))
-    order = Window.orderBy(F.col("importance").asc_nulls_last(), F.col("feature").asc())
-    return long.select("feature", "importance", F.row_number().over(order).cast("int").alias("rank"))
+    # The one aggregated row holds every feature, so ranks come from sorting its
+    # array (importance ascending, nulls last, then name) rather than a window.
+    def before(a, b):
+        ia, ib = a["importance"], b["importance"]
+        by_name = F.when(a["feature"] < b["feature"], -1).when(a["feature"] > b["feature"], 1).otherwise(0)
+        return (
+            F.when(ia.isNull() & ib.isNull(), by_name)
+            .when(ia.isNull(), 1)
+            .when(ib.isNull(), -1)
+            .when(ia < ib, -1)
+            .when(ia > ib, 1)
+            .otherwise(by_name)
+        )
+
+    ranked = wide.select(F.posexplode(F.array_sort(rows, before)).alias("pos", "f"))
+    return ranked.select(
+        F.col("f.feature").alias("feature"),
+        F.col("f.importance").alias("importance"),
+        (F.col("pos") + 1).cast("int").alias("rank"),
+    )
 
 
 def approx_score_quantiles(scored: DataFrame, columns=LEARNER_COLUMNS, accuracy: int = 10000) -> DataFrame:

@@ -169,3 +169,15 @@ def test_top_fraction_exact_size(spark, scored):
     )
     assert targeting.select_top_fraction(big, fraction=0.5).count() == 1000
     assert targeting.select_top_fraction(scored, fraction=0.01).count() == 1
+
+
+def test_feature_importance_ranks_nulls_last_and_ties_by_name(spark):
+    from basketlift.operators import evaluation
+
+    # Made-up scored rows: "flat" is constant (no correlation, null), "b" and "a"
+    # correlate equally with the score, "c" less.
+    rows = [(1, 1.0, 5.0, 1.0, 1.0, 3.0), (2, 2.0, 5.0, 2.0, 2.0, 1.0), (3, 3.0, 5.0, 3.0, 3.0, 2.0)]
+    df = spark.createDataFrame(rows, "customerid long, score double, flat double, a double, b double, c double")
+    got = [tuple(r) for r in evaluation.feature_importance(df, "score", ["flat", "b", "c", "a"]).collect()]
+    assert [(f, rank) for f, _, rank in got] == [("c", 1), ("a", 2), ("b", 3), ("flat", 4)]
+    assert got[-1][1] is None and got[1][1] == pytest.approx(1.0)

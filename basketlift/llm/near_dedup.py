@@ -15,9 +15,10 @@ reaches the threshold, and documents that links connect form a group.
 3. Sketches are cut into bands. Documents that agree in a whole band meet in a
    bucket, where each is compared with the bucket's first document only, so that a
    bucket of n documents gives n - 1 pairs. Pairs are confirmed on the full sets.
-4. Where a bucket still holds documents of different groups, every pair across
-   those groups is compared as well. So each pair of documents that shares a bucket
-   either ends in one group or has been compared.
+4. Where a bucket still holds documents of different groups, all pairs across groups are
+   compared as well: one by one in small buckets, and in large ones as blocks of
+   documents, which report just enough links to join what belongs together. So each
+   pair of documents that shares a bucket ends in one group or has been compared.
 
 With the default of 36 bands of 6, a pair at similarity 0.8 shares no bucket with
 a probability of 2 in 100,000.
@@ -38,6 +39,9 @@ from basketlift.llm.words import Words, chunks, mix, sequence_hashes, text_bytes
 
 BANDS = 36
 BAND_SIZE = 6
+SMALL_BUCKET = 32
+BLOCK_DOCS = 500
+COLUMNS_AT_ONCE = 4096
 
 
 def shingle_sets(words: Words, shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -168,8 +172,10 @@ def near_duplicates(
     stars = stored(buckets.where("a > first").select(F.col("first").alias("a"), F.col("a").alias("b")).distinct(), "pairs")
     links = stored(confirmed(stars, texts, shingle, percent), "links")
     groups = components(links)
-    crossing = stored(pairs_across_groups(buckets, groups).join(stars, ["a", "b"], "left_anti"), "pairs")
-    more = stored(confirmed(crossing, texts, shingle, percent), "links")
+    apart = in_mixed_buckets(buckets.select("bucket", "a"), groups)
+    crossing = stored(pairs_across_groups(apart.where(F.col("held") <= SMALL_BUCKET)).join(stars, ["a", "b"], "left_anti"), "pairs")
+    more = confirmed(crossing, texts, shingle, percent).union(links_across_groups(apart.where(F.col("held") > SMALL_BUCKET), texts, shingle, percent))
+    more = stored(more, "links")
     if not more.isEmpty():
         groups = components(links.union(more))
 
@@ -181,15 +187,50 @@ def near_duplicates(
     )
 
 
-def pairs_across_groups(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of documents that share a bucket but not yet a group."""
-    labelled = spread_join(buckets.select("bucket", "a"), groups.select(F.col("node").alias("a"), "component"), ["a"], "left")
-    labelled = stored(labelled.select("bucket", "a", F.coalesce("component", "a").alias("component")), "labelled")
-    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    inside = stored(spread_join(labelled, mixed.select("bucket"), ["bucket"]), "mixed-buckets")
-    present = inside.select("bucket", "component").distinct()
-    other = present.select("bucket", F.col("component").alias("other"))
-    meeting = present.join(other, "bucket").where("component < other")
-    left = spread_join(inside, meeting, ["bucket", "component"]).select("bucket", "other", "a")
-    right = inside.select("bucket", F.col("component").alias("other"), F.col("a").alias("b"))
-    return left.join(right, ["bucket", "other"]).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def in_mixed_buckets(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of buckets that hold documents of several groups, with each one's group and
+    the number of documents in the bucket."""
+    labels = groups.select(F.col("node").alias("a"), "component")
+    labelled = stored(spread_join(buckets, labels, ["a"], "left").withColumn("component", F.coalesce("component", "a")), "labelled")
+    held = labelled.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("held"))
+    return stored(spread_join(labelled, held.where("least < most").select("bucket", "held"), ["bucket"]), "mixed-buckets")
+
+
+def pairs_across_groups(apart: DataFrame) -> DataFrame:
+    """Pairs (a, b), a < b, of documents that share a bucket but no group."""
+    other = apart.select("bucket", F.col("a").alias("b"), F.col("component").alias("other"))
+    return apart.join(other, "bucket").where("a < b and component != other").select("a", "b").distinct()
+
+
+def links_across_groups(apart: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links (a, b) that join groups within large buckets. A bucket is cut into blocks of
+    about BLOCK_DOCS documents, and each two blocks meet in one task."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        ids, group = rows.column("a").to_numpy(), rows.column("component").to_numpy()
+        hashes, first = shingle_sets(Words(*text_bytes(rows.column("text").combine_chunks()), lower=True), shingle)
+        size = np.diff(first)
+        group = np.unique(group, return_inverse=True)[1]
+        rest = np.flatnonzero(group != np.bincount(group).argmax())  # the largest group need not meet itself
+        column, count = np.unique(hashes, return_inverse=True, return_counts=True)[1:]
+        of, shared = np.repeat(np.arange(len(ids)), size), count[column] > 1
+        of, column = of[shared], (np.cumsum(count > 1) - 1)[column[shared]]
+        order = np.argsort(column, kind="stable")
+        of, column = of[order], column[order]
+        both = np.zeros((len(rest), len(ids)), np.float32)
+        for low in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS_AT_ONCE):
+            part = slice(*np.searchsorted(column, [low, low + COLUMNS_AT_ONCE]))
+            has = np.zeros((len(ids), COLUMNS_AT_ONCE), np.float32)
+            has[of[part], column[part] - low] = 1
+            both += has[rest] @ has.T
+        linked = 100 * both >= percent * (size[rest][:, None] + size - both)
+        a, b = np.nonzero(linked & (group[rest][:, None] != group))
+        joins = np.unique(np.stack([group[rest[a]], group[b]]), axis=1, return_index=True)[1]  # one link for each two groups
+        return pa.table({"a": ids[rest[a[joins]]], "b": ids[b[joins]]}, schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+
+    blocks = F.ceil(F.col("held") / BLOCK_DOCS).cast("int")
+    own = F.pmod(F.xxhash64("a"), F.col("blocks")).cast("int")
+    met = apart.withColumn("blocks", blocks).withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    met = met.select("bucket", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"), "a", "component")
+    with_text = met.join(texts.select(F.col("doc_id").alias("a"), "text"), "a")
+    return with_text.groupBy("bucket", "row", "column").applyInArrow(run, "a long, b long")

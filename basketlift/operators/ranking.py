@@ -2,109 +2,37 @@
 
 Qini curves, budget groups, exact-size samples, splits and dense id dictionaries
 all need the position of every row in one global order. A window without
-``partitionBy`` would do that in a single task. Instead the rows are cut into
-ordered buckets whose boundaries come from a small deterministic sample of the
-sort keys; each bucket is ranked on its own executor and shifted by the sizes
-(and measure totals) of the buckets before it.
-
-The bucket of a row is a pure function of its sort key, so a lost executor
-recomputes exactly the same buckets and the result never depends on the
-partitioning of the input.
+``partitionBy`` would do that in a single task. Instead the rows are partitioned
+by range, and stored with the number of their partition, their bucket. Each
+bucket is ranked on its own executor and shifted by the sizes (and measure
+totals) of the buckets before it.
+
+The stored rows are read for both steps, so the input is computed once, sums of
+doubles keep their last digits, and a lost executor finds the same buckets again.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "__bucket"
-
-
-def _gt(keys: Sequence[Column], values: Sequence[Column]) -> Column:
-    """Lexicographic ``keys > values``."""
-    k, v = keys[0], values[0]
-    if len(keys) == 1:
-        return k > v
-    return (k > v) | ((k == v) & _gt(keys[1:], values[1:]))
-
-
-def _bucket_expr(keys: Sequence[Column], bounds: list[list[Column]], lo: int, hi: int) -> Column:
-    """Binary search: the number of boundaries strictly below the row key."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(_gt(keys, bounds[mid]), _bucket_expr(keys, bounds, mid + 1, hi)).otherwise(
-        _bucket_expr(keys, bounds, lo, mid)
-    )
-
-
-# Session setting for the target rows per ranked bucket (default 4096). Each
-# bucket is sorted by one task, so it bounds the memory of any ranking step.
-ROWS_PER_BUCKET_CONF = "spark.basketlift.rank.rowsPerBucket"
-
-# Bounds on what reaches the Spark driver: about MAX_SAMPLE sampled sort keys
-# (never more than twice that, even when one repeated key value would pass the
-# hash test for all its copies) and MAX_BUCKETS - 1 boundaries, whatever the
-# size of the input.
-MAX_BUCKETS = 2048
-MAX_SAMPLE = 131072
+from basketlift.session import stored
 
-
-def bucket_count(df: DataFrame, rows: int, rows_per_bucket: int | None, buckets: int | None) -> int:
-    if buckets is not None:
-        return max(1, buckets)
-    conf = df.sparkSession.conf
-    if rows_per_bucket is None:
-        rows_per_bucket = int(conf.get(ROWS_PER_BUCKET_CONF, "4096"))
-    cap = int(conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(max(cap, 1) * 4, MAX_BUCKETS, math.ceil(rows / max(rows_per_bucket, 1))))
+_BUCKET = "__bucket"
 
 
 def ordered_buckets(
-    df: DataFrame,
-    order: Sequence[tuple[str, bool]],
-    groups: Sequence[str] = (),
-    buckets: int | None = None,
-    rows_per_bucket: int | None = None,
-    oversample: int = 64,
-) -> tuple[DataFrame, int]:
-    """Add ``__bucket`` so that (groups, order) ascending-by-bucket is the sort order.
-
-    ``order`` is a list of (column, ascending). Descending columns must be
-    numeric; sort columns must not be null. Returns the frame and the row count.
-    """
-    key_cols: list[Column] = [F.col(g) for g in groups]
-    for name, asc in order:
-        key_cols.append(F.col(name) if asc else -F.col(name))
-    keyed = df.select(*[k.alias(f"__k{i}") for i, k in enumerate(key_cols)])
-    n = keyed.count()
-    p = bucket_count(df, n, rows_per_bucket, buckets)
-    if p <= 1 or n <= 1:
-        return df.withColumn(_BUCKET, F.lit(0)), n
-    fraction = min(1.0, min(oversample * p, MAX_SAMPLE) / n)
-    threshold = int(fraction * 1_000_000)
-    names = keyed.columns
-    # Boundaries from any subset of keys still give exact ranks (they only set
-    # bucket sizes) and are fixed as literals in the plan, so the cap is safe.
-    sampled = keyed.where(F.pmod(F.xxhash64(*names), F.lit(1_000_000)) < threshold)
-    sample = sampled.limit(2 * MAX_SAMPLE).collect()
-    rows = sorted(
-        tuple(r) for r in sample if all(v is not None and not (isinstance(v, float) and math.isnan(v)) for v in r)
-    )
-    if not rows:
-        return df.withColumn(_BUCKET, F.lit(0)), n
-    picked: list[tuple] = []
-    for i in range(1, p):
-        b = rows[min(len(rows) - 1, (i * len(rows)) // p)]
-        if not picked or b != picked[-1]:
-            picked.append(b)
-    types = [f.dataType for f in keyed.schema.fields]
-    bounds = [[F.lit(v).cast(t) for v, t in zip(b, types)] for b in picked]
-    bucket = _bucket_expr(key_cols, bounds, 0, len(bounds))
-    return df.withColumn(_BUCKET, bucket), n
+    df: DataFrame, order: Sequence[tuple[str, bool]], groups: Sequence[str] = (), buckets: int | None = None
+) -> DataFrame:
+    """Store ``df`` with ``__bucket``: all rows of a bucket come before those of the next
+    in the order of ``groups`` and then ``order``, a list of (column, ascending).
+    ``buckets`` defaults to the session's number of shuffle partitions, of which
+    adaptive execution joins small neighbours."""
+    keys = [F.col(g).asc() for g in groups] + [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
+    ranged = df.repartitionByRange(buckets, *keys) if buckets else df.repartitionByRange(*keys)
+    return stored(ranged.withColumn(_BUCKET, F.spark_partition_id()), "ranked")
 
 
 def prefix_scan(
@@ -115,7 +43,6 @@ def prefix_scan(
     position: str = "position",
     totals: bool = False,
     buckets: int | None = None,
-    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Add a 1-based ``position`` within each group and running sums of ``measures``.
 
@@ -126,7 +53,7 @@ def prefix_scan(
     measures = measures or {}
     groups = list(groups)
     staged = df.select("*", *[expr.alias(f"__m_{name}") for name, expr in measures.items()])
-    bucketed, _ = ordered_buckets(staged, order, groups, buckets, rows_per_bucket)
+    bucketed = ordered_buckets(staged, order, groups, buckets)
 
     m_cols = [f"__m_{name}" for name in measures]
     per_bucket = bucketed.groupBy(*groups, _BUCKET).agg(

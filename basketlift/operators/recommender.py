@@ -96,7 +96,8 @@ class FactorRecommender:
         return self.als.rank
 
     def save(self, path: str) -> None:
-        """Write the factors, dictionaries and popularity under ``path``."""
+        """Write the factors, dictionaries and popularity under ``path``, popularity last:
+        its success marker shows that the model is complete."""
         self.als.write().overwrite().save(f"{path}/als")
         self.dictionary.write.mode("overwrite").parquet(f"{path}/dictionary")
         self.popularity.write.mode("overwrite").parquet(f"{path}/popularity")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlift.operators import features
 from basketlift.operators.cleaning import clean_transactions
-from basketlift.session import read_table, work_path
+from basketlift.session import lasting_path, read_table, work_path
 from basketlift.sources import landed as landed_rules
 from basketlift.sources.invoices import ingest_cached as cached_copy
 from basketlift.sources.invoices import normalize_columns
@@ -22,14 +22,14 @@ def landed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_landed_invoices(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Ingest the landing into a restartable store and return its invoice table."""
-    store = store or work_path(spark, "landing-store")
+    store = store or lasting_path(spark, "landing-store", tables_dir)
     ingest_run(landed_rows(spark, tables_dir), store)
     return stored_lines(spark, store)
 
 
 def quarantine_landed_rows(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Ingest the landing and return the quarantine table it wrote."""
-    store = store or work_path(spark, "landing-store")
+    store = store or lasting_path(spark, "landing-store", tables_dir)
     ingest_run(landed_rows(spark, tables_dir), store)
     return stored_quarantine(spark, store)
 
@@ -53,7 +53,7 @@ def upsert_invoice_lines(spark: SparkSession, tables_dir: str, output: str | Non
 
 def ingest_cached(spark: SparkSession, tables_dir: str, copy_path: str | None = None) -> DataFrame:
     """Typed invoice lines from a stored copy, building it from the landing once."""
-    path = copy_path or work_path(spark, "typed-copy")
+    path = copy_path or lasting_path(spark, "typed-copy", tables_dir)
     return cached_copy(spark, landed_rows(spark, tables_dir), path)
 
 

@@ -10,7 +10,7 @@ from basketlift.operators.recommender import FactorRecommender
 from basketlift.plans.experiments import campaign_targets
 from basketlift.plans.experiments import resolved_assignments
 from basketlift.plans.retail import clean_lines
-from basketlift.session import read_table, work_path
+from basketlift.session import path_exists, read_table, work_path
 
 DEFAULT_EVAL_CUTOFF = "2024-10-01 00:00:00"
 
@@ -94,9 +94,7 @@ def persist_recommender(spark: SparkSession, tables_dir: str, model_path: str |
     request table with the reloaded model. An existing model folder is reused
     without refitting."""
     path = model_path or work_path(spark, "recommender")
-    from basketlift.session import path_exists
-
-    if not path_exists(spark, f"{path}/als"):
+    if not path_exists(spark, f"{path}/popularity/_SUCCESS"):
         model = recommender.fit_recommender(recommender.interaction_weights(_matrix(spark, tables_dir)))
         model.save(path)
     fresh = spark.newSession()

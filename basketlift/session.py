@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,11 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
     Written intermediate tables and model folders live under it so that they
-    survive the loss of any executor. The setting is read from the session,
-    never invented here.
+    survive the loss of any executor. The setting itself comes first: the folder
+    that a context reports lies below it and differs in each application, so
+    nothing written there would be found again.
     """
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach "
@@ -28,6 +30,20 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/basketlift/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_path(spark: SparkSession, name: str, source: str) -> str:
+    """The folder under the shared folder that belongs to one source, such as the path of
+    a table. It is the same in every application."""
+    return f"{shared_dir(spark)}/basketlift/{name}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back: later uses neither
+    recompute it nor depend on the executors that made it."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -58,13 +74,11 @@ def input_fingerprint(spark: SparkSession, df: DataFrame) -> str:
 
     Saved models are keyed by it, so a changed input never reuses a stale model.
     """
-    import hashlib
-
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for f in sorted(df.inputFiles()):
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        st = p.getFileSystem(conf).getFileStatus(p)
-        parts.append(f"{f}:{st.getLen()}:{st.getModificationTime()}")
+    files = sorted(df.inputFiles())
+    parts = list(files)
+    for folder in sorted({f.rsplit("/", 1)[0] for f in files}):  # one listing each, not a call per file
+        p = jvm.org.apache.hadoop.fs.Path(folder)
+        parts += sorted(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}" for st in p.getFileSystem(conf).listStatus(p) if st.isFile())
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]

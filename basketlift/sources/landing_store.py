@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlift.session import path_exists
+from basketlift.session import child_names, path_exists
 from basketlift.sources.landed import (
     INVOICE_FIELDS,
     first_landings,
@@ -47,7 +47,13 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def processed_files(spark: SparkSession, store: str) -> DataFrame:
     """Files recorded by committed runs: (file_name, landed_at, run)."""
-    return _read(spark, f"{store}/files", _FILES_SCHEMA)
+    files = _read(spark, f"{store}/files", _FILES_SCHEMA)
+    unfinished = [
+        name.removeprefix("run=")
+        for name in child_names(spark, f"{store}/files")
+        if name.startswith("run=") and not path_exists(spark, f"{store}/files/{name}/_SUCCESS")
+    ]
+    return files.where(~F.col("run").isin(unfinished)) if unfinished else files
 
 
 def ingest_run(landed: DataFrame, store: str, run_id: str | None = None) -> str:
@@ -57,12 +63,14 @@ def ingest_run(landed: DataFrame, store: str, run_id: str | None = None) -> str:
     within the input only each file's earliest landing is used. A landing may
     be spread over several runs (as micro-batches deliver it), so rows are
     de-duplicated by (file_name, landed_at, line_no) against committed runs
-    whenever a landing of the input is already registered. Writing a run again
-    under the same id replaces its parts, so a retried micro-batch is
-    idempotent.
+    whenever a landing of the input is already registered. A run whose ``files``
+    part is complete is left as it is, so a micro-batch that is retried after its
+    write keeps its rows; the parts of an unfinished run are replaced.
     """
     spark = landed.sparkSession
     run_id = run_id or uuid.uuid4().hex[:12]
+    if path_exists(spark, f"{store}/files/run={run_id}/_SUCCESS"):
+        return run_id
     registry = processed_files(spark, store)
     earliest = registry.groupBy("file_name").agg(F.min("landed_at").alias("_seen_first"))
     rows = (

@@ -1,22 +1,16 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = (
-    "invoice_lines", "landed_invoice_files", "campaign_assignments", "experiment_customers", "uplift_scores",
-    "recommendation_requests",
-)
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the package too
+    os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, os.environ.get("PYTHONPATH", "")])
     session = (
         SparkSession.builder.master("local[4]")
         .appName("basketlift-tests")
@@ -32,15 +26,6 @@ def spark():
     yield session
 
 
-def duck_for(folder: str):
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def scratch():
     return tempfile.mkdtemp(prefix="basketlift-test-")

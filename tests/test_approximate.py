@@ -7,7 +7,7 @@ import pytest
 
 from basketlift.plans import retail, retail_sql, targeting, targeting_sql
 
-from conftest import data_root, duck_for
+from tables import data_root, duck_for
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

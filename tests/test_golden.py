@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlift.operators import baskets, cleaning, evaluation, experiment, features, recommender, targeting
-from basketlift.operators.ranking import ROWS_PER_BUCKET_CONF
 from basketlift.sources.invoices import INVOICE_SCHEMA, normalize_columns
 
 NAN = float("nan")
@@ -108,12 +107,15 @@ SCORED = [
 
 @pytest.fixture(scope="module", params=["one_bucket", "many_buckets"])
 def scored(spark, request):
-    spark.conf.set(ROWS_PER_BUCKET_CONF, "4096" if request.param == "one_bucket" else "1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1" if request.param == "one_bucket" else "12")
     df = spark.createDataFrame(
         SCORED, "customerid long, uplift_x_learner double, treatment int, converted int, avg_order_value double"
     )
     yield df
-    spark.conf.unset(ROWS_PER_BUCKET_CONF)
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_qini_and_auuc(scored):

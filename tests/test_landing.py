@@ -57,8 +57,8 @@ def test_store_restarts_without_duplicates(spark, scratch):
     df = landed_df(spark)
     first = df.where(F.col("landed_at") <= at(3))
     ingest_run(first, store, run_id="r1")
-    # A run that stopped before recording its files leaves nothing visible.
-    ingest_run(df.where(F.col("landed_at") == at(4)), f"{store}-other", run_id="x")
+    # A run that stopped before recording its files leaves nothing visible: its lines are there, the record is not.
+    spark.read.parquet(f"{store}/lines/run=r1").limit(1).write.parquet(f"{store}/lines/run=stopped")
     ingest_run(df, store, run_id="r2")
     ingest_run(df, store, run_id="r3")
     want = sorted(tuple(r) for r in landed.ingest_landed_invoices(df).collect())
@@ -89,8 +89,8 @@ def test_cached_copy_is_reused_and_rebuilt(spark, scratch):
     reused = sorted(ingest_cached(spark, None, path).collect())
     assert built == reused and len(built) == 2
     half = f"{scratch}/typed-half"
-    df.limit(1).write.parquet(f"{half}/part")
-    rebuilt = ingest_cached(spark, df, f"{half}/part-not-committed")
+    df.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(half)
+    rebuilt = ingest_cached(spark, df, half)
     assert sorted(rebuilt.collect()) == built
 
 
@@ -103,3 +103,14 @@ def test_landing_split_across_runs(spark, scratch):
     want = sorted(tuple(r) for r in landed.ingest_landed_invoices(df).collect())
     assert sorted(tuple(r) for r in stored_lines(spark, store).collect()) == want
     assert stored_quarantine(spark, store).count() == 8
+
+
+def test_retried_run_keeps_its_rows(spark, scratch):
+    """A stream that stops between a batch's write and its commit repeats the batch."""
+    store = f"{scratch}/store-retry"
+    df = landed_df(spark)
+    ingest_run(df, store, run_id="b0")
+    want = sorted(tuple(r) for r in stored_lines(spark, store).collect())
+    ingest_run(df, store, run_id="b0")
+    assert want and sorted(tuple(r) for r in stored_lines(spark, store).collect()) == want
+    assert stored_quarantine(spark, store).count() == 8

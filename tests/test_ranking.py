@@ -41,16 +41,13 @@ def test_empty_input(spark):
     assert prefix_scan(df, [("score", False), ("id", True)]).count() == 0
 
 
-def test_capped_sample_with_a_hot_repeated_key(spark, monkeypatch):
-    # A made-up key repeated on 3000 of 5000 rows passes or fails the hash
-    # sample as one; with the cap, positions still cover 1..n in key order.
-    monkeypatch.setattr(ranking, "MAX_SAMPLE", 40)
-    # The hot value is one whose hash passes the sample test (fraction 40 / 5000),
-    # so all its copies are drawn and only the cap bounds the sample.
-    hot = spark.range(100_000).where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 8000).first()["id"]
+def test_many_buckets_with_a_hot_repeated_key(spark):
+    # A made-up key repeated on 3000 of 5000 rows shares one bucket; positions still
+    # cover 1..n in key order.
+    hot = 977
     rows = [(hot, i) for i in range(3000)] + [(k, 10_000 + k) for k in range(2000)]
     df = spark.createDataFrame(rows, "key long, row long")
-    out = ranking.prefix_scan(df, [("key", True)], {"total": F.col("key")}, rows_per_bucket=100).toPandas()
+    out = ranking.prefix_scan(df, [("key", True)], {"total": F.col("key")}, buckets=800).toPandas()
     out = out.sort_values("position")
     assert out["position"].tolist() == list(range(1, 5001))
     assert out["key"].is_monotonic_increasing

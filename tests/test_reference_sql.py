@@ -10,7 +10,7 @@ from basketlift.plans import experiments, landing, recommend, retail, targeting
 from basketlift.plans import experiments_sql, landing_sql, recommend_sql, retail_sql, targeting_sql
 
 from compare import assert_same_rows
-from conftest import data_root, duck_for
+from tables import data_root, duck_for
 
 CASES = [
     ("scan_transactions", retail.scan_transactions, retail_sql.SCAN_TRANSACTIONS_SQL, None),
@@ -90,13 +90,14 @@ RANKED = {
 
 @pytest.mark.parametrize("name,job,sql,keys", [c for c in CASES if c[0] in RANKED], ids=sorted(RANKED, key=[c[0] for c in CASES].index))
 def test_ranked_jobs_do_not_depend_on_bucketing(spark, name, job, sql, keys):
-    from basketlift.operators.ranking import ROWS_PER_BUCKET_CONF
-
     path = os.path.join(data_root(), "sf0.01")
-    spark.conf.set(ROWS_PER_BUCKET_CONF, "97")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "21")
     try:
         got = job(spark, path).toPandas()
     finally:
-        spark.conf.unset(ROWS_PER_BUCKET_CONF)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     want = duck_for(path).execute(sql).df()
     assert_same_rows(got, want, sort_by=keys)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlift.llm.skew import spread_join, stored
+from basketlift.llm.skew import spread_join
+from basketlift.session import stored
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -34,8 +34,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.llm.components import components
-from basketlift.llm.skew import checked_broadcast_join, spread_join, stored
+from basketlift.llm.skew import checked_broadcast_join, spread_join
 from basketlift.llm.words import Words, chunks, mix, sequence_hashes, text_bytes
+from basketlift.session import stored
 
 BANDS = 36
 BAND_SIZE = 6

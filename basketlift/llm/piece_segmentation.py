@@ -102,21 +102,21 @@ class Pieces:
         for end in range(1, len(text) + 1):
             forward[end] = max(forward[start] + score for start, score in edges[end])
         found: list[tuple[float, list[str]]] = []
-        order = 0
-        queue = [(-forward[-1], order, len(text), 0.0, None)]
+        order = 0  # of equal paths, the one nearest to its end goes first, or the search would spread over all of them
+        queue = [(round(-forward[-1], 6), len(text), order, 0.0, None)]
         while queue and len(found) < n:
-            best, _, at, behind, path = heapq.heappop(queue)
+            _, at, _, behind, path = heapq.heappop(queue)
             if at == 0:
                 pieces = []
                 while path:
                     pieces.append(text[path[0] : path[1]])
                     path = path[2]
-                found.append((-best, pieces))
+                found.append((behind, pieces))
                 continue
             for start, score in edges[at]:
                 order += 1
-                heapq.heappush(queue, (-(forward[start] + score + behind), order, start, score + behind, (start, at, path)))
-        return found
+                heapq.heappush(queue, (round(-(forward[start] + score + behind), 6), start, order, score + behind, (start, at, path)))
+        return sorted(found, key=lambda path: -path[0])
 
 
 def parts_of(text: str) -> list[str]:

@@ -19,8 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlift.llm.skew import checked_broadcast_join, stored
+from basketlift.llm.skew import checked_broadcast_join
 from basketlift.llm.words import word_array
+from basketlift.session import stored
 
 WINDOW = 5
 PASSES = 40

@@ -4,7 +4,7 @@ Records are hashed by id into a fixed number of virtual slots, far more than the
 shards, and only slots are assigned to shards. The bytes of each slot are summed, and
 slots go to shards so that the shards' bytes come out near equal. The assignment is a
 small table that is stored in numbered versions. To rebalance after data grew, or
-after the number of shards changed, as few slots as needed get another shard, and the
+after the number of shards changed, only what exceeds a share gets another shard, and the
 edited table becomes the next version.
 """
 
@@ -15,8 +15,7 @@ import heapq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlift.llm.skew import stored
-from basketlift.session import child_names
+from basketlift.session import child_names, stored
 
 SLOTS = 8192
 TOLERANCE = 0.01

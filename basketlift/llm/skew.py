@@ -1,26 +1,15 @@
-"""Joins and stored tables that hold up when one key has a large share of the rows."""
+"""Joins that hold up when one key has a large share of the rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlift.session import work_path
-
 HOT_SHARE = 1000
 SALTS = 64
 BROADCAST_ROWS = 1_000_000
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the cluster's shared folder and read it back: later
-    uses neither recompute it nor depend on the executors that made it."""
-    spark = df.sparkSession
-    path = work_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def spread_join(
     left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner", counted: DataFrame | None = None
 ) -> DataFrame:

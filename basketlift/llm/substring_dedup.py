@@ -28,8 +28,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlift.llm.skew import checked_broadcast_join, spread_join, stored
+from basketlift.llm.skew import checked_broadcast_join, spread_join
 from basketlift.llm.words import Words, chunks, sequence_hashes, text_bytes
+from basketlift.session import stored
 
 SEED = 8
 BUCKET_ROWS = 2000

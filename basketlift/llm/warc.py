@@ -29,7 +29,8 @@ import pyarrow.fs as pa_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlift.llm.skew import spread_join, stored
+from basketlift.llm.skew import spread_join
+from basketlift.session import stored
 
 RANGE_BYTES = 64 << 20
 ROLL_BYTES = 32 << 20

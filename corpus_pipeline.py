@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from basketlift.llm.near_dedup import near_duplicates
 from basketlift.llm.piece_segmentation import segmentations
 from basketlift.llm.quality_rules import good_documents
-from basketlift.llm.skew import checked_broadcast_join, stored
+from basketlift.llm.skew import checked_broadcast_join
 from basketlift.llm.source_mixing import mixed, mixed_documents
 from basketlift.llm.substring_dedup import remove_repeated_passages
-from basketlift.session import read_table
+from basketlift.session import read_table, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

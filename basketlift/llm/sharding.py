@@ -72,9 +72,10 @@ class ShardMap:
         """Edit the newest version for these sizes and store the result as the next."""
         versions = self.versions()
         placed = balanced(sizes, shards, self.read(versions[-1]) if versions else None)
-        version = versions[-1] + 1 if versions else 1
+        taken = [int(n.removeprefix("version=")) for n in child_names(self.spark, self.path) if n.startswith("version=")]
+        version = max(taken, default=0) + 1  # an unfinished version keeps its number
         rows = self.spark.createDataFrame(sorted(placed.items()), "slot int, shard int")
-        rows.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/version={version}")
+        rows.coalesce(1).write.parquet(f"{self.path}/version={version}")
         return version, placed
 
 

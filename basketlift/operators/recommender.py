@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from basketlift.functions.columns import category_of
 from basketlift.operators.ranking import prefix_scan
+from basketlift.session import stored
 
 ANSWER_COLUMNS = ("request_id", "rank", "stockcode", "score", "source")
 
@@ -59,9 +60,14 @@ def interaction_weights(matrix: DataFrame) -> DataFrame:
 
 def product_popularity(matrix: DataFrame) -> DataFrame:
     """Popularity of a product: the sum over customers of ln(1 + units)."""
-    return matrix.groupBy("stockcode").agg(
-        F.sum(F.log1p(F.col("purchase_count").cast("double"))).alias("popularity")
-    )
+    return summed_popularity(interaction_weights(matrix))
+
+
+def summed_popularity(weights: DataFrame) -> DataFrame:
+    """Weights summed by product, as decimals: equal purchases give equal sums in any
+    order of the rows, so that ties go by code."""
+    total = F.sum(F.col("weight").cast("decimal(28,14)")).cast("double")
+    return weights.groupBy("stockcode").agg(total.alias("popularity"))
 
 
 def ranked_popularity(popularity: DataFrame) -> DataFrame:
@@ -96,11 +102,11 @@ class FactorRecommender:
         return self.als.rank
 
     def save(self, path: str) -> None:
-        """Write the factors, dictionaries and popularity under ``path``, popularity last:
+        """Write the factors, dictionaries and popularity to the new folder ``path``, popularity last:
         its success marker shows that the model is complete."""
-        self.als.write().overwrite().save(f"{path}/als")
-        self.dictionary.write.mode("overwrite").parquet(f"{path}/dictionary")
-        self.popularity.write.mode("overwrite").parquet(f"{path}/popularity")
+        self.als.save(f"{path}/als")
+        self.dictionary.write.parquet(f"{path}/dictionary")
+        self.popularity.write.parquet(f"{path}/popularity")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FactorRecommender":
@@ -136,18 +142,19 @@ def fit_recommender(
 ) -> FactorRecommender:
     """Fit implicit-feedback ALS on (customerid, stockcode, weight).
 
-    The dictionaries are cached before fitting so the integer ids are
-    deterministic; ids must fit in 32 bits. Without ``blocks``, ALS uses about
+    The weights are stored first, so that neither the dictionaries nor the fit goes
+    back to the invoice lines; ids must fit in 32 bits. Without ``blocks``, ALS uses about
     ``ratings_per_block`` ratings per block, at most one block per shuffle
     partition.
     """
-    dictionary = encode_ids(weights).cache()
+    weights = stored(weights, "interactions")
+    dictionary = stored(encode_ids(weights), "dictionary")
     users = customer_index(dictionary)
     items = product_index(dictionary)
     ratings = weights.join(users, on="customerid").join(items, on="stockcode").select("user", "item", "weight")
     if blocks is None:
         cap = max(1, int(weights.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        blocks = max(1, min(cap, -(-ratings.count() // ratings_per_block)))
+        blocks = max(1, min(cap, -(-weights.count() // ratings_per_block)))
     n_blocks = blocks
     als = ALS(
         rank=rank,
@@ -165,7 +172,7 @@ def fit_recommender(
         numItemBlocks=n_blocks,
     )
     model = als.fit(ratings)
-    popularity = weights.groupBy("stockcode").agg(F.sum("weight").alias("popularity"))
+    popularity = summed_popularity(weights)
     return FactorRecommender(model, dictionary, popularity)
 
 

@@ -41,7 +41,7 @@ def treatment_dataset(
     feats = features.customer_features(clean)
     table = experiment.treatment_dataset(feats, clean, sample_customers, seed, customers=stored_customer_ids(spark, clean))
     path = output or work_path(spark, "experiment")
-    table.write.mode("overwrite").parquet(path)
+    table.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -52,7 +52,7 @@ def stratified_split(
     exp = read_table(spark, tables_dir, "experiment_customers")
     split = experiment.stratified_split(exp, test_size, seed)
     path = output or work_path(spark, "split")
-    split.write.mode("overwrite").partitionBy("split").parquet(path)
+    split.write.partitionBy("split").parquet(path)
     stored = spark.read.parquet(path)
     return stored.select("customerid", F.col("treatment").cast("int"), "split")
 
@@ -119,5 +119,5 @@ def campaign_target_list(
     feats = features.customer_features(clean_lines(spark, tables_dir))
     targets = campaign_targets(feats, resolved_assignments(spark, tables_dir), campaign, budget)
     path = output or work_path(spark, f"targets-{campaign}")
-    targets.write.mode("overwrite").option("header", True).csv(path)
+    targets.write.option("header", True).csv(path)
     return spark.read.schema("rank long, customerid long, score double").option("header", True).csv(path)

@@ -47,7 +47,7 @@ def upsert_invoice_lines(spark: SparkSession, tables_dir: str, output: str | Non
     """Merge the ingested landing into the invoice table and write the merged table."""
     merged, _ = _merged(spark, tables_dir)
     path = output or work_path(spark, "invoice-lines-merged")
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -84,5 +84,5 @@ def incremental_customer_features(spark: SparkSession, tables_dir: str, output:
     ingested = ingest_landed_invoices(spark, tables_dir)
     refreshed = refreshed_features(base, state, ingested)
     path = output or work_path(spark, "customer-features")
-    refreshed.write.mode("overwrite").parquet(path)
+    refreshed.write.parquet(path)
     return spark.read.parquet(path).select(*features.FEATURE_COLUMNS)

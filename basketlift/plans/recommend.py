@@ -10,7 +10,7 @@ from basketlift.operators.recommender import FactorRecommender
 from basketlift.plans.experiments import campaign_targets
 from basketlift.plans.experiments import resolved_assignments
 from basketlift.plans.retail import clean_lines
-from basketlift.session import path_exists, read_table, work_path
+from basketlift.session import finished_attempt, new_attempt, read_table, stored, work_path
 
 DEFAULT_EVAL_CUTOFF = "2024-10-01 00:00:00"
 
@@ -32,10 +32,13 @@ def popularity_fallback(spark: SparkSession, tables_dir: str, k: int = 10, exclu
 
 
 def fitted_model(spark: SparkSession, tables_dir: str, model_path: str | None = None, **params) -> FactorRecommender:
-    """Fit on the invoice table and save the model (factors, dictionaries, popularity)."""
-    model = recommender.fit_recommender(recommender.interaction_weights(_matrix(spark, tables_dir)), **params)
-    path = model_path or work_path(spark, "recommender")
-    model.save(path)
+    """The model saved below ``model_path``. Without a complete one there, fit on the
+    invoice table with ``params`` and save it (factors, dictionaries, popularity)."""
+    root = model_path or work_path(spark, "recommender")
+    path = finished_attempt(spark, root, "popularity/_SUCCESS")
+    if path is None:
+        path = new_attempt(root)
+        recommender.fit_recommender(recommender.interaction_weights(_matrix(spark, tables_dir)), **params).save(path)
     return FactorRecommender.load(spark, path)
 
 
@@ -60,12 +63,12 @@ def recommend_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommendation_batch(
     spark: SparkSession, tables_dir: str, model_path: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Clean lines, build interactions, fit and save the model, answer every request
-    and write the recommendations table."""
+    """Clean lines, build interactions, fit and save the model (or take the one saved
+    below ``model_path``), answer every request and write the recommendations table."""
     model = fitted_model(spark, tables_dir, model_path)
     answers = recommender.recommend_top_k(model, read_table(spark, tables_dir, "recommendation_requests"))
     path = output or work_path(spark, "recommendations")
-    answers.write.mode("overwrite").parquet(path)
+    answers.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -94,11 +97,9 @@ def persist_recommender(spark: SparkSession, tables_dir: str, model_path: str |
     request table with the reloaded model. An existing model folder is reused
     without refitting."""
     path = model_path or work_path(spark, "recommender")
-    if not path_exists(spark, f"{path}/popularity/_SUCCESS"):
-        model = recommender.fit_recommender(recommender.interaction_weights(_matrix(spark, tables_dir)))
-        model.save(path)
+    fitted_model(spark, tables_dir, path)
     fresh = spark.newSession()
-    reloaded = FactorRecommender.load(fresh, path)
+    reloaded = FactorRecommender.load(fresh, finished_attempt(fresh, path, "popularity/_SUCCESS"))
     requests = read_table(fresh, tables_dir, "recommendation_requests")
     return recommender.recommend_top_k(reloaded, requests)
 
@@ -113,7 +114,8 @@ def recommend_for_top_targets(
     """Recommendations for a campaign's contact list, leaving out what each customer bought."""
     clean = clean_lines(spark, tables_dir)
     matrix = baskets.user_product_matrix(clean)
-    targets = campaign_targets(features.customer_features(clean), resolved_assignments(spark, tables_dir), campaign, budget)
+    found = campaign_targets(features.customer_features(clean), resolved_assignments(spark, tables_dir), campaign, budget)
+    targets = stored(found, "targets")
     model = fitted_model(spark, tables_dir)
     requests = targets.select(F.col("customerid").alias("request_id"), "customerid", F.lit(k).alias("top_k"))
     bought = matrix.join(targets.select("customerid"), on="customerid", how="left_semi").select(

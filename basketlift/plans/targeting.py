@@ -100,15 +100,17 @@ def select_random_fraction(
 
 
 def targeting_policy(
-    spark: SparkSession, tables_dir: str, score: str = "uplift_x_learner", min_size: int = 0, seed: int = 42
+    spark: SparkSession, tables_dir: str, score: str = "uplift_x_learner", min_size: int = 0, seed: int = 42,
+    budgets=targeting.REPORT_BUDGETS,
 ) -> DataFrame:
-    return targeting.targeting_policy(scored_for(spark, tables_dir, score), score, min_size=min_size, seed=seed)
+    return targeting.targeting_policy(scored_for(spark, tables_dir, score), score, budgets, min_size, seed)
 
 
 def revenue_lift(
-    spark: SparkSession, tables_dir: str, score: str = "uplift_x_learner", value: str = "avg_order_value", seed: int = 42
+    spark: SparkSession, tables_dir: str, score: str = "uplift_x_learner", value: str = "avg_order_value", seed: int = 42,
+    budgets=targeting.SWEEP_BUDGETS,
 ) -> DataFrame:
-    return targeting.revenue_lift(scored_for(spark, tables_dir, score), score, value, seed=seed)
+    return targeting.revenue_lift(scored_for(spark, tables_dir, score), score, value, budgets, seed)
 
 
 def target_group_summary(

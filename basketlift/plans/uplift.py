@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from basketlift.operators.uplift import (
 )
 from basketlift.plans.experiments import resolved_assignments
 from basketlift.plans.retail import clean_lines
-from basketlift.session import input_fingerprint, path_exists, read_table, shared_dir, work_path
+from basketlift.session import finished_attempt, input_fingerprint, new_attempt, read_table, shared_dir, work_path, written_once
 
 CAMPAIGN_FEATURES = ("pre_invoices", "pre_revenue")
 
@@ -34,9 +35,7 @@ def split_tables(spark: SparkSession, tables_dir: str, test_size: float = 0.2, s
     """Write the stratified split of the experiment table; return (train, test)."""
     exp = read_table(spark, tables_dir, "experiment_customers")
     path = _registry_path(spark, "split", exp, {"test_size": test_size, "seed": seed})
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        experiment.stratified_split(exp, test_size, seed).write.mode("overwrite").partitionBy("split").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.parquet(written_once(spark, path, lambda: experiment.stratified_split(exp, test_size, seed), "split"))
     return stored.where(F.col("split") == "train").drop("split"), stored.where(F.col("split") == "test").drop("split")
 
 
@@ -51,13 +50,21 @@ def suite_for(spark: SparkSession, tables_dir: str, trees: int = 200, seed: int
     """The uplift suite fitted on the experiment table's train split (saved once)."""
     exp = read_table(spark, tables_dir, "experiment_customers")
     path = _registry_path(spark, "uplift", exp, {"trees": trees, "seed": seed, "split": [0.2, 42]})
-    if path_exists(spark, f"{path}/meta/_SUCCESS"):
-        return UpliftSuite.load(spark, path)
-    train, _ = split_tables(spark, tables_dir)
-    suite = UpliftSuite(classifier=default_classifier(trees, seed), regressor=default_regressor(trees, seed))
-    suite.fit(train)
-    suite.save(path, spark)
-    return UpliftSuite.load(spark, path)
+
+    def fit() -> UpliftSuite:
+        train, _ = split_tables(spark, tables_dir)
+        return UpliftSuite(classifier=default_classifier(trees, seed), regressor=default_regressor(trees, seed)).fit(train)
+
+    return saved_suite(spark, path, fit)
+
+
+def saved_suite(spark: SparkSession, path: str, fit: Callable[[], UpliftSuite]) -> UpliftSuite:
+    """The complete suite saved below ``path``; without one, that of ``fit()``, saved there."""
+    found = finished_attempt(spark, path, "meta/_SUCCESS")
+    if found is None:
+        found = new_attempt(path)
+        fit().save(found, spark)
+    return UpliftSuite.load(spark, found)
 
 
 def _test(spark, tables_dir):
@@ -126,7 +133,7 @@ def score_customers(spark: SparkSession, tables_dir: str, output: str | None = N
         "customerid", "uplift_s_learner", "uplift_t_learner", "uplift_x_learner", "uplift_ensemble"
     )
     path = output or work_path(spark, "scored-customers")
-    scored.write.mode("overwrite").parquet(path)
+    scored.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -147,21 +154,14 @@ def campaign_uplift_model(
     data = data.withColumn("propensity", F.coalesce(F.col("propensity"), rate))
     params = {"campaign": campaign, "window_days": window_days, "trees": trees, "seed": seed}
     root = _registry_path(spark, "campaign-uplift", data, params)
-    if not path_exists(spark, f"{root}/split/_SUCCESS"):
-        experiment.stratified_split(data, 0.2, seed).write.mode("overwrite").partitionBy("split").parquet(
-            f"{root}/split"
-        )
-    stored = spark.read.parquet(f"{root}/split")
+    stored = spark.read.parquet(written_once(spark, f"{root}/split", lambda: experiment.stratified_split(data, 0.2, seed), "split"))
     train = stored.where(F.col("split") == "train")
     test = stored.where(F.col("split") == "test")
-    if path_exists(spark, f"{root}/model/meta/_SUCCESS"):
-        suite = UpliftSuite.load(spark, f"{root}/model")
-    else:
-        suite = UpliftSuite(
-            features=CAMPAIGN_FEATURES,
-            classifier=default_classifier(trees, seed),
-            regressor=default_regressor(trees, seed),
-            propensity="propensity",
-        ).fit(train)
-        suite.save(f"{root}/model", spark)
+    learners = UpliftSuite(
+        features=CAMPAIGN_FEATURES,
+        classifier=default_classifier(trees, seed),
+        regressor=default_regressor(trees, seed),
+        propensity="propensity",
+    )
+    suite = saved_suite(spark, f"{root}/model", lambda: learners.fit(train))
     return suite.predict_uplift(test).select("customerid", F.col("uplift_x_learner").alias("uplift"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +45,32 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def new_attempt(path: str) -> str:
+    """A fresh folder below ``path`` for one attempt to write what belongs there."""
+    return f"{path.rstrip('/')}/attempt-{uuid.uuid4().hex[:12]}"
+
+
+def finished_attempt(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> str | None:
+    """The folder of a complete attempt below ``path``, or None. ``marker`` is the file
+    that a writer leaves last. What a stopped writer left behind is passed over."""
+    for name in sorted(child_names(spark, path)):
+        if name.startswith("attempt-") and path_exists(spark, f"{path}/{name}/{marker}"):
+            return f"{path}/{name}"
+    return None
+
+
+def written_once(
+    spark: SparkSession, path: str, make: Callable[[], DataFrame], partition_by: str | None = None
+) -> str:
+    """The folder below ``path`` that holds the rows of ``make()``. They are computed and
+    written only if no earlier call did so; files that exist are never replaced."""
+    found = finished_attempt(spark, path)
+    if found is None:
+        found = new_attempt(path)
+        make().write.parquet(found, partitionBy=partition_by)
+    return found
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from basketlift.functions.columns import normalize_name
+from basketlift.session import finished_attempt, written_once
 
 # The invoice table as exported by the till system, in its raw column names.
 INVOICE_SCHEMA = T.StructType(
@@ -54,28 +55,17 @@ def invoice_lines(df: DataFrame) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in INVOICE_SCHEMA.fields])
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed Parquet write (its _SUCCESS marker)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    return bool(marker.getFileSystem(conf).exists(marker))
-
-
 def ingest_cached(spark: SparkSession, landed: DataFrame | None, copy_path: str, build=None) -> DataFrame:
     """Typed invoice lines from a stored Parquet copy, building the copy once.
 
-    If ``copy_path`` holds a committed copy it is read as is and ``landed`` is
+    If ``copy_path`` holds a complete copy it is read as is and ``landed`` is
     never touched. Otherwise the landed rows are ingested (``build``, default
-    :func:`basketlift.sources.landed.ingest_landed_invoices`), written there with
-    overwrite (so a copy left half-written by a stopped run is rebuilt) and read
-    back.
+    :func:`basketlift.sources.landed.ingest_landed_invoices`), written to a folder of
+    their own there (what a stopped run left is passed over) and read back.
     """
-    if _complete(spark, copy_path):
-        return spark.read.schema(INVOICE_SCHEMA).parquet(copy_path)
-    if landed is None:
+    if landed is None and finished_attempt(spark, copy_path) is None:
         raise ValueError(f"no complete copy at {copy_path} and no landed rows to build it from")
     if build is None:
         from basketlift.sources.landed import ingest_landed_invoices as build
-    invoice_lines(build(landed)).write.mode("overwrite").parquet(copy_path)
-    return spark.read.schema(INVOICE_SCHEMA).parquet(copy_path)
+    copy = written_once(spark, copy_path, lambda: invoice_lines(build(landed)))
+    return spark.read.schema(INVOICE_SCHEMA).parquet(copy)

@@ -8,7 +8,7 @@ Layout under one folder::
 
 A run counts only once its ``files`` part is committed, so a run stopped half
 way leaves nothing visible and its rows are simply processed again by the next
-run. Rows already held are skipped, so rerunning over the same or a grown
+run, in folders of its own. Rows already held are skipped, so rerunning over the same or a grown
 landing never adds a row twice. The invoice table is resolved at read time:
 each file counts at its first landing, and the newest file per invoice number
 wins.
@@ -63,14 +63,17 @@ def ingest_run(landed: DataFrame, store: str, run_id: str | None = None) -> str:
     within the input only each file's earliest landing is used. A landing may
     be spread over several runs (as micro-batches deliver it), so rows are
     de-duplicated by (file_name, landed_at, line_no) against committed runs
-    whenever a landing of the input is already registered. A run whose ``files``
-    part is complete is left as it is, so a micro-batch that is retried after its
-    write keeps its rows; the parts of an unfinished run are replaced.
+    whenever a landing of the input is already registered. Each attempt at
+    ``run_id`` writes under a name of its own, which is returned. Once one is
+    complete, later calls return it and write nothing, so a micro-batch that is
+    retried after its write keeps its rows.
     """
     spark = landed.sparkSession
     run_id = run_id or uuid.uuid4().hex[:12]
-    if path_exists(spark, f"{store}/files/run={run_id}/_SUCCESS"):
-        return run_id
+    for name in child_names(spark, f"{store}/files"):
+        if name.startswith(f"run={run_id}.") and path_exists(spark, f"{store}/files/{name}/_SUCCESS"):
+            return name.removeprefix("run=")
+    run = f"{run_id}.{uuid.uuid4().hex[:8]}"
     registry = processed_files(spark, store)
     earliest = registry.groupBy("file_name").agg(F.min("landed_at").alias("_seen_first"))
     rows = (
@@ -89,21 +92,16 @@ def ingest_run(landed: DataFrame, store: str, run_id: str | None = None) -> str:
         rows = rows.join(held, on=keys, how="left_anti")
     typed = typed_fields(rows).cache()
     try:
-        typed_lines(typed).write.mode("overwrite").parquet(f"{store}/lines/run={run_id}")
+        typed_lines(typed).write.parquet(f"{store}/lines/run={run}")
         (
             typed.where(F.col("reason").isNotNull())
             .select("file_name", "line_no", "landed_at", "reason")
-            .write.mode("overwrite")
-            .parquet(f"{store}/quarantine/run={run_id}")
-        )
-        (
-            typed.select("file_name", "landed_at").distinct()
-            .write.mode("overwrite")
-            .parquet(f"{store}/files/run={run_id}")
+            .write.parquet(f"{store}/quarantine/run={run}")
         )
+        typed.select("file_name", "landed_at").distinct().write.parquet(f"{store}/files/run={run}")
     finally:
         typed.unpersist()
-    return run_id
+    return run
 
 
 def _committed(spark: SparkSession, store: str, part: str, schema: str) -> DataFrame:

@@ -21,7 +21,8 @@ def start_assignment_stream(log_stream: DataFrame, sink: str, checkpoint: str, a
     grouped = log_stream.groupBy("customerid", "campaign").agg(*assignment_aggregates())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/changes/batch={batch_id}")
+        # A retried batch adds the same changes again, of which the reader takes one.
+        batch.write.mode("append").parquet(f"{sink}/changes/batch={batch_id}")
 
     writer = grouped.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

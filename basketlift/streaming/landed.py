@@ -1,8 +1,8 @@
 """Ingest landed invoice files, and keep customer features current, as files arrive.
 
 Each micro-batch is one run of the restartable landing store, named by its
-batch id, so a retried batch replaces its own output and files already
-processed are skipped. The invoice table is resolved when read (newest file per
+batch id, so a retried batch finds its own output complete or writes it anew, and
+files already processed are skipped. The invoice table is resolved when read (newest file per
 invoice number), so corrections and late rows land exactly as in the batch job.
 
 The feature job keeps a per-customer feature state, versioned by batch id:
@@ -22,7 +22,7 @@ from basketlift.operators.features import (
     features_from_state,
     refresh_feature_state,
 )
-from basketlift.session import child_names, path_exists
+from basketlift.session import child_names, finished_attempt, written_once
 from basketlift.sources.invoices import normalize_columns
 from basketlift.sources.landed import INVOICE_FIELDS, upsert_invoice_lines
 from basketlift.sources.landing_store import ingest_run, stored_lines, stored_quarantine
@@ -57,7 +57,11 @@ def _state_versions(spark: SparkSession, state: str) -> list[int]:
     version."""
     names = [n[2:] for n in child_names(spark, state) if n.startswith("v=")]
     ids = sorted(int(n) for n in names if n.lstrip("-").isdigit())
-    return [v for v in ids if path_exists(spark, f"{state}/v={v}/_SUCCESS")]
+    return [v for v in ids if finished_attempt(spark, f"{state}/v={v}")]
+
+
+def _state(spark: SparkSession, state: str, version: int) -> DataFrame:
+    return spark.read.parquet(finished_attempt(spark, f"{state}/v={version}")).select(*STATE_COLUMNS)
 
 
 def _clean(lines: DataFrame) -> DataFrame:
@@ -71,11 +75,10 @@ def start_feature_stream(
     """Start keeping customer features of ``base_lines`` plus the landing current."""
     spark = base_lines.sparkSession
     if not _state_versions(spark, state):
-        feature_state(_clean(base_lines)).write.mode("overwrite").parquet(f"{state}/v=-1")
+        written_once(spark, f"{state}/v=-1", lambda: feature_state(_clean(base_lines)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        run = f"b{batch_id:012d}"
-        ingest_run(batch, store, run_id=run)
+        run = ingest_run(batch, store, run_id=f"b{batch_id:012d}")
         new_lines = spark.read.parquet(f"{store}/lines/run={run}")
         incoming = new_lines.select("InvoiceNo").distinct()
         ingested = stored_lines(spark, store)
@@ -85,9 +88,8 @@ def start_feature_stream(
         touched = _clean(before.join(incoming, on="InvoiceNo", how="left_semi")).select("customerid")
         merged_clean = _clean(upsert_invoice_lines(base_lines, ingested))
         previous = [v for v in _state_versions(spark, state) if v < batch_id]
-        prior = spark.read.parquet(f"{state}/v={previous[-1]}").select(*STATE_COLUMNS)
-        fresh = refresh_feature_state(prior, merged_clean, touched)
-        fresh.write.mode("overwrite").parquet(f"{state}/v={batch_id}")
+        prior = _state(spark, state, previous[-1])
+        written_once(spark, f"{state}/v={batch_id}", lambda: refresh_feature_state(prior, merged_clean, touched))
 
     writer = landed_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now).start()
@@ -96,4 +98,4 @@ def start_feature_stream(
 def current_features(spark: SparkSession, state: str) -> DataFrame:
     """Customer features from the newest state version."""
     latest = _state_versions(spark, state)[-1]
-    return features_from_state(spark.read.parquet(f"{state}/v={latest}").select(*STATE_COLUMNS))
+    return features_from_state(_state(spark, state, latest))

@@ -56,9 +56,9 @@ def test_store_restarts_without_duplicates(spark, scratch):
     store = f"{scratch}/store-restart"
     df = landed_df(spark)
     first = df.where(F.col("landed_at") <= at(3))
-    ingest_run(first, store, run_id="r1")
+    run = ingest_run(first, store, run_id="r1")
     # A run that stopped before recording its files leaves nothing visible: its lines are there, the record is not.
-    spark.read.parquet(f"{store}/lines/run=r1").limit(1).write.parquet(f"{store}/lines/run=stopped")
+    spark.read.parquet(f"{store}/lines/run={run}").limit(1).write.parquet(f"{store}/lines/run=stopped")
     ingest_run(df, store, run_id="r2")
     ingest_run(df, store, run_id="r3")
     want = sorted(tuple(r) for r in landed.ingest_landed_invoices(df).collect())

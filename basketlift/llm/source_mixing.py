@@ -204,7 +204,8 @@ def mixed(
     documents = stored(named.join(F.broadcast(stretches), ["source_no", "stretch"]).withColumn("start", start).drop("stretch", "offset"), "packed")
 
     parts = documents.where("size > 0").withColumn("block", F.explode(F.expr(f"sequence(start div {block}, (start + size - 1) div {block})")))
-    drawn = places(plan, slots, block, seed, docs).join(parts, ["source_no", "block"])
+    # stored, so that Spark knows their size: it would take the places of a shard for one row, and broadcast them all
+    drawn = stored(places(plan, slots, block, seed, docs), "places").join(parts, ["source_no", "block"])
     begin = F.greatest(F.col("block") * block - F.col("start"), F.lit(0))
     stop = F.least(F.col("block") * block + F.col("words") - F.col("start"), F.col("size"))
     pieces = drawn.select("row_key", "shard", "slot", begin.alias("begin"), stop.alias("stop")).where("begin < stop")

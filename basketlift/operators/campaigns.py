@@ -215,3 +215,28 @@ def campaign_uplift_by_segment(outcomes: DataFrame, scores: DataFrame, segments:
         (F.col("treated_conversion") - F.col("control_conversion")).alias("uplift"),
         "weighted_uplift",
     )
+
+
+def product_uplift(resolved: DataFrame, clean: DataFrame, window_days: int = 90) -> DataFrame:
+    """Per campaign and product: the share of treated customers and of controls who bought it
+    in the window after their assignment, the difference and its standard error.
+
+    Customers without lines count in the arms' sizes. Buyers are made distinct before they are
+    counted per product, so that a product that everyone buys is counted map-side.
+    """
+    people = resolved.where(F.col("treatment").isin(0, 1)).select("customerid", "campaign", "treatment", "assigned_at")
+    arms = people.groupBy("campaign").agg(F.count_if(F.col("treatment") == 1).alias("n1"), F.count_if(F.col("treatment") == 0).alias("n0"))
+    end = F.col("assigned_at") + F.make_dt_interval(days=F.lit(window_days))
+    bought = clean.select("customerid", "stockcode", "invoicedate").join(people, "customerid")
+    bought = bought.where((F.col("invoicedate") >= F.col("assigned_at")) & (F.col("invoicedate") < end))
+    buyers = bought.select("campaign", "stockcode", "customerid", "treatment").distinct().groupBy("campaign", "stockcode").agg(
+        F.count_if(F.col("treatment") == 1).alias("treated_buyers"), F.count_if(F.col("treatment") == 0).alias("control_buyers")
+    )
+    rates = buyers.join(arms, "campaign").withColumns(
+        {"treated_rate": F.try_divide("treated_buyers", "n1"), "control_rate": F.try_divide("control_buyers", "n0")}
+    )
+    r1, r0 = F.col("treated_rate"), F.col("control_rate")
+    return rates.select(
+        "campaign", "stockcode", "treated_buyers", "control_buyers", "treated_rate", "control_rate", (r1 - r0).alias("uplift"),
+        F.sqrt(F.try_divide(r1 * (1 - r1), F.col("n1")) + F.try_divide(r0 * (1 - r0), F.col("n0"))).alias("standard_error"),
+    )

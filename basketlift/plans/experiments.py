@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlift.functions.columns import rule_score_expr
-from basketlift.operators import campaigns, experiment, features
+from basketlift.operators import campaigns, drift, experiment, features
 from basketlift.operators.ranking import prefix_scan
 from basketlift.operators.targeting import within_fraction
 from basketlift.plans.retail import clean_lines
@@ -121,3 +121,14 @@ def campaign_target_list(
     path = output or work_path(spark, f"targets-{campaign}")
     targets.write.option("header", True).csv(path)
     return spark.read.schema("rank long, customerid long, score double").option("header", True).csv(path)
+
+
+def product_uplift(spark: SparkSession, tables_dir: str, window_days: int = 90) -> DataFrame:
+    """Which products each campaign makes customers buy."""
+    return campaigns.product_uplift(resolved_assignments(spark, tables_dir), clean_lines(spark, tables_dir), window_days)
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether today's customers still resemble those of the experiment table."""
+    current = features.customer_features(clean_lines(spark, tables_dir))
+    return drift.feature_drift(read_table(spark, tables_dir, "experiment_customers"), current)

@@ -131,3 +131,48 @@ r AS (SELECT *, row_number() OVER (ORDER BY score DESC, customerid ASC) AS rank,
 SELECT CAST(rank AS BIGINT) AS rank, customerid, score FROM r
 WHERE rank <= greatest(1, floor(n * 0.30))
 """
+
+PRODUCT_UPLIFT_SQL = f"""
+WITH clean AS ({CLEAN_LINES_SQL}),
+people AS (SELECT * FROM ({RESOLVE_CAMPAIGN_ASSIGNMENTS_SQL}) WHERE treatment IN (0, 1)),
+arms AS (SELECT campaign, count(*) FILTER (WHERE treatment = 1) AS n1, count(*) FILTER (WHERE treatment = 0) AS n0
+         FROM people GROUP BY 1),
+buyers AS (
+  SELECT p.campaign, l.stockcode, count(DISTINCT p.customerid) FILTER (WHERE treatment = 1) AS b1,
+         count(DISTINCT p.customerid) FILTER (WHERE treatment = 0) AS b0
+  FROM people p JOIN clean l ON l.customerid = p.customerid
+   AND l.invoicedate >= p.assigned_at AND l.invoicedate < p.assigned_at + INTERVAL 90 DAY
+  GROUP BY 1, 2),
+rates AS (SELECT *, b1 / nullif(n1, 0) AS r1, b0 / nullif(n0, 0) AS r0 FROM buyers JOIN arms USING (campaign))
+SELECT campaign, stockcode, b1 AS treated_buyers, b0 AS control_buyers, r1 AS treated_rate, r0 AS control_rate,
+       r1 - r0 AS uplift, sqrt(r1 * (1 - r1) / nullif(n1, 0) + r0 * (1 - r0) / nullif(n0, 0)) AS standard_error
+FROM rates
+"""
+
+_DRIFT_FEATURES = (
+    "total_invoices", "total_products", "total_items", "total_revenue", "avg_order_value", "avg_days_between_ord",
+    "product_diversity", "recency_days", "reorder_ratio",
+)
+
+
+def _feature_values_sql(table: str) -> str:
+    parts = [f"SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS value FROM {table}" for f in _DRIFT_FEATURES]
+    return f"SELECT * FROM ({' UNION ALL '.join(parts)}) WHERE value IS NOT NULL AND NOT isnan(value)"
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH today AS ({CUSTOMER_FEATURES_SQL}),
+t AS ({_feature_values_sql("experiment_customers")}),
+c AS ({_feature_values_sql("today")}),
+names AS (SELECT unnest({list(_DRIFT_FEATURES)}) AS feature),
+both_sides AS (SELECT feature, value, 1 AS t, 0 AS c FROM t UNION ALL SELECT feature, value, 0, 1 FROM c),
+steps AS (
+  SELECT feature, abs(sum(t) OVER up / nullif(sum(t) OVER whole, 0) - sum(c) OVER up / nullif(sum(c) OVER whole, 0)) AS distance
+  FROM both_sides WINDOW up AS (PARTITION BY feature ORDER BY value RANGE UNBOUNDED PRECEDING), whole AS (PARTITION BY feature)),
+ranges AS (SELECT feature, avg(value) AS mean, min(value) AS low, max(value) AS high FROM t GROUP BY 1),
+today_stats AS (SELECT c.feature, avg(value) AS mean, avg(CASE WHEN value < low OR value > high THEN 1 WHEN low IS NOT NULL THEN 0 END) AS outside
+                FROM c LEFT JOIN ranges USING (feature) GROUP BY 1)
+SELECT feature, r.mean AS trained_mean, s.mean AS current_mean,
+       (SELECT max(distance) FROM steps WHERE steps.feature = names.feature) AS ks_distance, s.outside AS outside_share
+FROM names LEFT JOIN ranges r USING (feature) LEFT JOIN today_stats s USING (feature)
+"""

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlift.operators import baskets, features, recommender
+from basketlift.operators import baskets, features, offers, recommender, responses
+from basketlift.operators.cleaning import clean_transactions
 from basketlift.operators.recommender import FactorRecommender
 from basketlift.plans.experiments import campaign_targets
 from basketlift.plans.experiments import resolved_assignments
+from basketlift.plans.landing import ingest_landed_invoices
 from basketlift.plans.retail import clean_lines
 from basketlift.session import finished_attempt, new_attempt, read_table, stored, work_path
+from basketlift.sources.invoices import normalize_columns
 
 DEFAULT_EVAL_CUTOFF = "2024-10-01 00:00:00"
 
@@ -123,3 +126,20 @@ def recommend_for_top_targets(
     )
     answers = recommender.recommend(model, requests, bought)
     return answers.select(F.col("request_id").alias("customerid"), "rank", "stockcode", "source")
+
+
+def recommendation_outcomes(spark: SparkSession, tables_dir: str, window_days: int = 7, output: str | None = None) -> DataFrame:
+    """What served recommendations led to, by slot; the outcome of every offer is written to ``output``."""
+    path = output or work_path(spark, "offer-outcomes")
+    responses.offer_outcomes(read_table(spark, tables_dir, "recommendation_events"), window_days).write.parquet(path)
+    return responses.recommendation_outcomes(spark.read.parquet(path))
+
+
+def basket_offers(spark: SparkSession, tables_dir: str, k: int = 10, min_support: int = 20, output: str | None = None) -> DataFrame:
+    """Offers for each newly landed purchase, written to ``output``."""
+    history = clean_lines(spark, tables_dir)
+    purchases = clean_transactions(normalize_columns(ingest_landed_invoices(spark, tables_dir)))
+    pairs = stored(baskets.co_purchase_pairs(history, min_support), "co-purchase-pairs")
+    path = output or work_path(spark, "basket-offers")
+    offers.basket_offers(pairs, history, purchases, k).write.parquet(path)
+    return spark.read.parquet(path)

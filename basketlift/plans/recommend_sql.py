@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the deterministic recommender inputs."""
 
-from basketlift.plans.retail_sql import USER_PRODUCT_MATRIX_SQL
+from basketlift.plans.landing_sql import INGEST_LANDED_INVOICES_SQL
+from basketlift.plans.retail_sql import CLEAN_LINES_SQL, CO_PURCHASE_PAIRS_SQL, USER_PRODUCT_MATRIX_SQL
 
 ENCODE_IDS_SQL = f"""
 WITH m AS ({USER_PRODUCT_MATRIX_SQL})
@@ -21,3 +22,37 @@ WITH p AS (SELECT stockcode, sum(ln(1 + purchase_count)) AS popularity FROM ({US
 r AS (SELECT *, row_number() OVER (ORDER BY popularity DESC, stockcode ASC) AS rank FROM p)
 SELECT CAST(rank AS INTEGER) AS rank, stockcode, popularity FROM r WHERE rank <= 10
 """
+
+RECOMMENDATION_OUTCOMES_SQL = """
+WITH entries AS (SELECT request_id, stockcode, event, position, source, revenue, event_at, min(event_id) AS event_id
+                 FROM recommendation_events GROUP BY ALL),
+offers AS (SELECT request_id, stockcode, event_at AS shown_at, coalesce(source, 'none') AS source, coalesce(position, 0) AS position
+           FROM entries WHERE event = 'shown'
+           QUALIFY row_number() OVER (PARTITION BY request_id, stockcode ORDER BY event_at, event_id) = 1),
+outcomes AS (
+  SELECT o.request_id, o.stockcode, o.source, o.position, count(*) FILTER (WHERE e.event = 'click') > 0 AS clicked,
+         count(*) FILTER (WHERE e.event = 'purchase') > 0 AS bought,
+         coalesce(sum(CASE WHEN isnan(e.revenue) THEN 0 ELSE e.revenue END) FILTER (WHERE e.event = 'purchase'), 0.0) AS revenue
+  FROM offers o LEFT JOIN entries e ON e.request_id = o.request_id AND e.stockcode = o.stockcode
+   AND e.event_at >= o.shown_at AND e.event_at < o.shown_at + INTERVAL 7 DAY
+  GROUP BY 1, 2, 3, 4)
+SELECT source, position, count(*) AS offers, count(*) FILTER (WHERE clicked) AS clicked, count(*) FILTER (WHERE bought) AS bought,
+       avg(clicked::INT) AS click_rate, avg(bought::INT) AS purchase_rate, sum(revenue) AS revenue
+FROM outcomes GROUP BY 1, 2
+"""
+
+BASKET_OFFERS_SQL = f"""
+WITH history AS ({CLEAN_LINES_SQL}),
+pairs AS ({CO_PURCHASE_PAIRS_SQL}),
+both_ways AS (SELECT stockcode_a AS code, stockcode_b AS partner, co_purchase_count AS n FROM pairs
+              UNION ALL SELECT stockcode_b, stockcode_a, co_purchase_count FROM pairs),
+landed AS ({INGEST_LANDED_INVOICES_SQL}),
+items AS (SELECT DISTINCT invoiceno, customerid, stockcode FROM ({CLEAN_LINES_SQL.replace("FROM invoice_lines", "FROM landed")})),
+strengths AS (SELECT invoiceno, customerid, partner AS stockcode, sum(n) AS strength
+              FROM items JOIN both_ways ON code = stockcode GROUP BY 1, 2, 3),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY invoiceno, customerid ORDER BY strength DESC, stockcode) AS rank
+           FROM strengths s
+           WHERE NOT EXISTS (SELECT 1 FROM items i WHERE i.invoiceno = s.invoiceno AND i.customerid = s.customerid AND i.stockcode = s.stockcode)
+             AND NOT EXISTS (SELECT 1 FROM history h WHERE h.customerid = s.customerid AND h.stockcode = s.stockcode))
+SELECT invoiceno, customerid, CAST(rank AS INTEGER) AS rank, stockcode, CAST(strength AS BIGINT) AS strength FROM ranked WHERE rank <= 10
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlift.operators import baskets, cleaning, features
+from basketlift.operators import baskets, cleaning, features, products
 from basketlift.session import read_table
 from basketlift.sources import invoices
 
@@ -89,3 +89,13 @@ def experiment_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_association_rules(spark: SparkSession, tables_dir: str, min_support: int = 20) -> DataFrame:
     """Support, confidence both ways and lift of frequently co-purchased pairs."""
     return baskets.product_association_rules(clean_lines(spark, tables_dir), min_support)
+
+
+def product_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A readable name, the current price and the selling period of each product."""
+    return products.product_catalogue(clean_lines(spark, tables_dir))
+
+
+def match_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The earlier sales that each cancelled line reverses."""
+    return products.match_returns(raw_lines(spark, tables_dir))

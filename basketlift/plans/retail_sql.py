@@ -150,3 +150,18 @@ SELECT p.stockcode_a, p.stockcode_b, p.co_purchase_count,
        p.co_purchase_count * total.t / (na.n * nb.n) AS lift
 FROM p JOIN n na ON na.stockcode = p.stockcode_a JOIN n nb ON nb.stockcode = p.stockcode_b CROSS JOIN total
 """
+
+PRODUCT_CATALOGUE_SQL = f"""
+WITH clean AS ({CLEAN_LINES_SQL}),
+named AS (SELECT stockcode, trim(description, ' ') AS name, count(*) AS n FROM clean
+          WHERE trim(description, ' ') <> '' GROUP BY 1, 2),
+best AS (SELECT *, row_number() OVER (PARTITION BY stockcode ORDER BY n DESC, name) AS i,
+                count(*) OVER (PARTITION BY stockcode) AS variants FROM named),
+prices AS (SELECT stockcode, unitprice, row_number() OVER (PARTITION BY stockcode ORDER BY invoicedate DESC, unitprice DESC) AS i
+           FROM clean)
+SELECT c.stockcode, any_value(b.name) AS name, coalesce(any_value(b.variants), 0) AS name_variants,
+       any_value(p.unitprice) AS current_price, min(invoicedate) AS first_sold, max(invoicedate) AS last_sold
+FROM clean c LEFT JOIN best b ON b.stockcode = c.stockcode AND b.i = 1
+JOIN prices p ON p.stockcode = c.stockcode AND p.i = 1
+GROUP BY c.stockcode
+"""

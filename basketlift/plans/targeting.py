@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlift.operators import evaluation, scoring, targeting
+from basketlift.operators import calibration, evaluation, scoring, targeting
 from basketlift.operators.experiment import experiment_summary
 from basketlift.operators.cleaning import dataset_profile
 from basketlift.plans.retail import raw_lines
@@ -163,3 +163,10 @@ def run_metrics(spark: SparkSession, tables_dir: str, output: str | None = None)
         raw_lines(spark, tables_dir), read_table(spark, tables_dir, "experiment_customers"), scored_table(spark, tables_dir)
     )
     return write_metrics(table, output or work_path(spark, "metrics"))
+
+
+def calibrated_uplift(
+    spark: SparkSession, tables_dir: str, score: str = "uplift_x_learner", output: str | None = None
+) -> DataFrame:
+    """Expected extra conversion and revenue per customer; the effect of each score is written to ``output``."""
+    return calibration.calibrated_uplift(scored_for(spark, tables_dir, score), score, output or work_path(spark, "calibration"))

@@ -194,3 +194,21 @@ SELECT g.model, CAST(g.budget AS DOUBLE) AS budget, CAST(g.group_size AS BIGINT)
        g.control_conversion
 FROM g LEFT JOIN r ON r.model = g.model AND r.position = least(g.group_size, g.n)
 """
+
+# The closest function that never falls has, at each score, the largest over all starts up to it of
+# the smallest over all ends from it of the mean between start and end.
+CALIBRATED_UPLIFT_SQL = f"""
+WITH rows AS (SELECT customerid, uplift_x_learner AS score, treatment, converted, avg_order_value FROM ({ATTACH_SCORES_SQL})
+              WHERE uplift_x_learner IS NOT NULL AND NOT isnan(uplift_x_learner) AND treatment IN (0, 1)),
+share AS (SELECT avg(treatment) AS p FROM rows),
+scores AS (SELECT score, count(*) AS n, sum(treatment * converted) AS y1, sum((1 - treatment) * converted) AS y0 FROM rows GROUP BY 1),
+sums AS (SELECT *, sum(n) OVER w AS n_to, sum(y1) OVER w AS y1_to, sum(y0) OVER w AS y0_to FROM scores WINDOW w AS (ORDER BY score)),
+means AS (SELECT a.score AS a, b.score AS b,
+                 ((b.y1_to - a.y1_to + a.y1) / nullif(p, 0) - (b.y0_to - a.y0_to + a.y0) / nullif(1 - p, 0)) / (b.n_to - a.n_to + a.n) AS mean
+          FROM sums a JOIN sums b ON a.score <= b.score, share),
+least_after AS (SELECT a, b, min(mean) OVER (PARTITION BY a ORDER BY b DESC) AS least FROM means),
+effects AS (SELECT b AS score, max(least) AS effect FROM least_after GROUP BY 1)
+SELECT customerid, score, CASE WHEN p > 0 AND p < 1 THEN effect END AS calibrated_uplift,
+       CASE WHEN p > 0 AND p < 1 THEN effect * avg_order_value END AS expected_revenue
+FROM rows JOIN effects USING (score), share
+"""

@@ -6,7 +6,7 @@ import duckdb
 
 TABLES = (
     "invoice_lines", "landed_invoice_files", "campaign_assignments", "experiment_customers", "uplift_scores",
-    "recommendation_requests",
+    "recommendation_requests", "recommendation_events",
 )
 
 

@@ -68,6 +68,13 @@ CASES = [
     ("interaction_weights", recommend.interaction_weights, recommend_sql.INTERACTION_WEIGHTS_SQL,
      ["customerid", "stockcode"]),
     ("popularity_fallback", recommend.popularity_fallback, recommend_sql.POPULARITY_FALLBACK_SQL, ["rank"]),
+    ("product_catalogue", retail.product_catalogue, retail_sql.PRODUCT_CATALOGUE_SQL, ["stockcode"]),
+    ("product_uplift", experiments.product_uplift, experiments_sql.PRODUCT_UPLIFT_SQL, ["campaign", "stockcode"]),
+    ("feature_drift", experiments.feature_drift, experiments_sql.FEATURE_DRIFT_SQL, ["feature"]),
+    ("calibrated_uplift", targeting.calibrated_uplift, targeting_sql.CALIBRATED_UPLIFT_SQL, ["customerid"]),
+    ("recommendation_outcomes", recommend.recommendation_outcomes, recommend_sql.RECOMMENDATION_OUTCOMES_SQL,
+     ["source", "position"]),
+    ("basket_offers", recommend.basket_offers, recommend_sql.BASKET_OFFERS_SQL, ["invoiceno", "customerid", "rank"]),
 ]
 
 FOLDERS = ["sf0.01", "odd"]

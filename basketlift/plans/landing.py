@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlift.operators import features
 from basketlift.operators.cleaning import clean_transactions
-from basketlift.session import lasting_path, read_table, work_path
+from basketlift.session import input_fingerprint, lasting_path, read_table, work_path, written_once
 from basketlift.sources import landed as landed_rules
 from basketlift.sources.invoices import ingest_cached as cached_copy
 from basketlift.sources.invoices import normalize_columns
@@ -76,11 +76,11 @@ def refreshed_features(base_lines: DataFrame, state: DataFrame, ingested: DataFr
 
 
 def incremental_customer_features(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Refresh a feature snapshot of the invoice table with the ingested landing."""
+    """Refresh a feature snapshot of the invoice table with the ingested landing. The snapshot
+    is made once for each state of the invoice table's files, and found again by later runs."""
     base = read_table(spark, tables_dir, "invoice_lines")
-    snapshot_path = work_path(spark, "feature-state")
-    features.feature_state(clean_transactions(normalize_columns(base))).write.parquet(snapshot_path)
-    state = spark.read.parquet(snapshot_path)
+    snapshot = lasting_path(spark, "feature-state", input_fingerprint(spark, base))
+    state = spark.read.parquet(written_once(spark, snapshot, lambda: features.feature_state(clean_transactions(normalize_columns(base)))))
     ingested = ingest_landed_invoices(spark, tables_dir)
     refreshed = refreshed_features(base, state, ingested)
     path = output or work_path(spark, "customer-features")

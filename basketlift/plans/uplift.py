@@ -124,10 +124,10 @@ def persist_uplift(spark: SparkSession, tables_dir: str, model_path: str | None
     )
 
 
-def score_customers(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def score_customers(spark: SparkSession, tables_dir: str, output: str | None = None, trees: int = 200) -> DataFrame:
     """Score every customer of the invoice table with the saved learners and
     write the scored customer table."""
-    suite = suite_for(spark, tables_dir)
+    suite = suite_for(spark, tables_dir, trees)
     base = features.customer_features(clean_lines(spark, tables_dir))
     scored = suite.predict_uplift(base).select(
         "customerid", "uplift_s_learner", "uplift_t_learner", "uplift_x_learner", "uplift_ensemble"

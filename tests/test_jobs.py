@@ -1,5 +1,6 @@
 """Whole jobs on the smallest tables, against values counted from the tables or worked out by hand."""
 
+import glob
 import os
 
 import pytest
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 
 from basketlift.operators import recommender, targeting
 from basketlift.operators.uplift import UpliftSuite, default_classifier, outcome_probabilities
-from basketlift.plans import runs, targeting as targeting_plans
-from basketlift.session import finished_attempt, written_once
+from basketlift.plans import experiments, landing, recommend, retail, runs, targeting as targeting_plans, uplift
+from basketlift.session import finished_attempt, shared_dir, written_once
 from tables import data_root, duck_for
 
 
@@ -103,3 +104,47 @@ def test_budgets_are_a_setting(spark, folder):
     budgets = ["0.25", "0.75"]
     assert [r["budget"] for r in targeting_plans.targeting_policy(spark, folder, budgets=budgets).orderBy("budget").collect()] == [0.25, 0.75]
     assert [r["budget"] for r in targeting_plans.revenue_lift(spark, folder, budgets=budgets).orderBy("budget").collect()] == [0.25, 0.75]
+
+
+def test_targeting_report_holds_the_tables_it_stacks(spark, folder):
+    report = {(r["section"], r["item"], r["metric"]): r["value"] for r in runs.targeting_report(spark, folder).collect()}
+    lift = targeting_plans.observed_lift(spark, folder).first()
+    assert report["observed_lift", "all", "lift"] == pytest.approx(lift["lift"])
+    listed = {r["customerid"]: r["rank"] for r in targeting_plans.top_targets(spark, folder).collect()}
+    assert {int(item): v for (section, item, metric), v in report.items() if (section, metric) == ("top_targets", "rank")} == listed
+
+
+def test_recommendations_for_targets_leave_out_what_they_bought(spark, folder):
+    got = recommend.recommend_for_top_targets(spark, folder, k=3).toPandas()
+    listed = {r["customerid"] for r in experiments.campaign_target_list(spark, folder).collect()}
+    bought = {(r["customerid"], r["stockcode"]) for r in retail.user_product_matrix(spark, folder).collect()}
+    assert set(got.customerid) == listed
+    assert sorted(got["rank"]) == sorted([1, 2, 3] * len(listed))
+    assert not bought & set(zip(got.customerid, got.stockcode))
+
+
+def test_campaign_uplift_model_scores_the_test_customers_once(spark, folder):
+    got = uplift.campaign_uplift_model(spark, folder, trees=2).toPandas()
+    people = {r["customerid"] for r in experiments.campaign_experiment_dataset(spark, folder).collect()}
+    assert got.customerid.is_unique and set(got.customerid) < people
+    assert abs(len(got) - 0.2 * len(people)) <= 2
+    assert got.uplift.between(-1, 1).all() and got.uplift.nunique() > 1
+
+
+def test_every_customer_is_scored_once(spark, folder):
+    got = uplift.score_customers(spark, folder, trees=2).toPandas().sort_values("customerid", ignore_index=True)
+    assert list(got.customerid) == sorted(r["customerid"] for r in retail.customer_features(spark, folder).collect())
+    assert got.drop(columns="customerid").stack().between(-1, 1).all()
+    again = uplift.score_customers(spark, folder, trees=2).toPandas().sort_values("customerid", ignore_index=True)
+    assert got.equals(again)
+
+
+def test_feature_snapshot_is_made_once(spark, folder):
+    def snapshots():
+        return sorted(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/basketlift/feature-state-*/attempt-*"))
+
+    first = landing.incremental_customer_features(spark, folder)
+    made = snapshots()
+    again = landing.incremental_customer_features(spark, folder)
+    assert made and snapshots() == made
+    assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()

@@ -194,4 +194,6 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
     manifest = spark.read.schema("name string, records long, bytes long").parquet(f"{path}/manifest")
-    return manifest.select("name").repartition("name").mapInArrow(run, RECORDS)
+    names = manifest.select("name")
+    # one task for each file: without a number, adaptive execution would put the short names into one task
+    return names.repartition(max(1, names.count())).mapInArrow(run, RECORDS)

@@ -195,5 +195,5 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
     manifest = spark.read.schema("name string, records long, bytes long").parquet(f"{path}/manifest")
     names = manifest.select("name")
-    # one task for each file: without a number, adaptive execution would put the short names into one task
+    # as many tasks as files: without a number, adaptive execution would put the short names into one task
     return names.repartition(max(1, names.count())).mapInArrow(run, RECORDS)

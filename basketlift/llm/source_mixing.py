@@ -19,10 +19,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlift.llm.words import word_array, word_count
+from basketlift.llm.words import chunks, word_count, word_places
 from basketlift.session import stored
 
 BLOCK = 1024
@@ -219,17 +220,41 @@ def words_taken(mix: Mix) -> DataFrame:
     return rows.withColumn("taken", F.coalesce("taken", F.lit(0)))
 
 
+def excerpts(text: str, spans: list[dict[str, int]]) -> list[str]:
+    """The words of some spans, in order, cut out of a text with all white space between
+    them. Spans that follow one another directly make one excerpt. White space before the
+    first word and after the last word of the text stays with these."""
+    data = text.encode()
+    starts, ends = word_places(data)
+    runs: list[list[int]] = []
+    for span in spans:
+        if runs and runs[-1][1] == span["begin"]:
+            runs[-1][1] = span["stop"]
+        else:
+            runs.append([span["begin"], span["stop"]])
+    return [data[starts[a] if a else 0 : ends[b - 1] if b < len(ends) else len(data)].decode() for a, b in runs]
+
+
 def mixed_documents(docs: DataFrame, mix: Mix, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The rows of ``docs`` as the mix takes them, with their columns.
 
-    A row appears once for each time that the mix comes to it, with the words taken at that
-    time, joined by single spaces. Rows that the mix does not come to are gone.
+    Each time that the mix comes to a row, it gives a row for each unbroken run of words
+    taken then, with the white space between them as it was. So a document taken whole keeps
+    its text, and words that stood apart are never joined. Rows that the mix does not come to
+    are gone.
     """
     turns = Window.partitionBy("row_key", "begin").orderBy(F.desc("stop"), "shard", "slot")
     pieces = mix.pieces.withColumn("turn", F.row_number().over(turns)).groupBy("row_key", "turn")
     spans = pieces.agg(F.sort_array(F.collect_list(F.struct("begin", "stop"))).alias("_spans")).drop("turn")
     keyed = docs.withColumn("row_key", F.xxhash64(F.col(id_col), F.col(text_col), F.col(source_col).cast("string")))
-    words = word_array(F.col(text_col))
-    parts = F.flatten(F.transform("_spans", lambda s: F.slice("_words", s["begin"].cast("int") + 1, (s["stop"] - s["begin"]).cast("int"))))
-    joined = keyed.join(spans, "row_key").withColumn("_words", words)
-    return joined.withColumn(text_col, F.array_join(parts, " ")).select(*docs.columns)
+
+    names = docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, _, _ in chunks(batches, text_col):
+            found = [excerpts(*row) for row in zip(part.column(text_col).to_pylist(), part.column("_spans").to_pylist())]
+            row = pa.array(np.repeat(np.arange(len(part)), [len(texts) for texts in found]))
+            texts = pa.array([text for texts in found for text in texts], pa.string())
+            yield pa.RecordBatch.from_arrays([texts if c == text_col else part.column(c).take(row) for c in names], names)
+
+    return keyed.join(spans, "row_key").select(*names, "_spans").mapInArrow(run, docs.schema)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.llm.skew import checked_broadcast_join, spread_join
-from basketlift.llm.words import Words, chunks, sequence_hashes, text_bytes
+from basketlift.llm.words import Words, chunks, sequence_hashes, text_bytes, word_places
 from basketlift.session import stored
 
 SEED = 8
@@ -178,8 +178,20 @@ def common_spans(rows: DataFrame, window: int, hot: list[int]) -> DataFrame:
     )
 
 
-def without_spans(rows: DataFrame) -> DataFrame:
-    """Drop the words of each row's spans; the rest is joined by single spaces."""
+def laid_out(text: bytes, runs: list[tuple[int, int]]) -> bytes:
+    """Some runs of words (begin, stop) of a text, with their white space. Between two runs,
+    the white space on both sides of the gap stays, but for spaces and tabs before it."""
+    starts, ends = word_places(text)
+    out = b""
+    for begin, stop in runs:
+        low = ends[begin - 1] if out else starts[begin] if begin else 0
+        out += text[low : starts[stop]].rstrip(b" \t") if stop < len(starts) else text[low:]
+    return out
+
+
+def without_spans(rows: DataFrame, layout: bool) -> DataFrame:
+    """Drop the words of each row's spans; the rest is joined by single spaces, or keeps
+    its white space with ``layout``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,25 +199,31 @@ def without_spans(rows: DataFrame) -> DataFrame:
                 total, gone, kept = [], [], []
                 for text, spans in zip(part.column("text").to_pylist(), part.column("spans").to_pylist()):
                     words = (text or "").encode().split()
-                    left, at = [], 0
+                    runs, at = [], 0
                     for span in sorted(spans or (), key=lambda s: s["start"]):
-                        left += words[at : span["start"]]
+                        runs.append((at, span["start"]))
                         at = max(at, span["stop"])
-                    left += words[at:]
+                    runs = [(a, b) for a, b in [*runs, (at, len(words))] if a < b]
                     total.append(len(words))
-                    gone.append(len(words) - len(left))
-                    kept.append(text if text is None else b" ".join(left).decode())
+                    gone.append(len(words) - sum(b - a for a, b in runs))
+                    if text is None or layout and not gone[-1]:
+                        kept.append(text)
+                    elif layout:
+                        kept.append(laid_out(text.encode(), runs).decode())
+                    else:
+                        kept.append(b" ".join(w for a, b in runs for w in words[a:b]).decode())
                 columns = [*part.columns[:-1], pa.array(total, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, [*part.schema.names[:-1], "n_words", "n_removed", "kept_text"])
 
     return rows.mapInArrow(run, "doc_id long, text_key long, text string, n_words long, n_removed long, kept_text string")
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50, layout: bool = False) -> DataFrame:
     """Each document without the passages that a document with a smaller id holds.
 
     Returns doc_id, text_key, n_words (long), n_removed (long) and kept_text (the
-    words left, joined by single spaces), one row for each row of ``docs``. Texts
+    words left, joined by single spaces, or with ``layout`` with their line breaks and
+    other white space as they were), one row for each row of ``docs``. Texts
     shorter than a window stay whole. A null text has no words and stays null. A row
     with a null id neither loses words nor makes others lose them. Rows that repeat
     an id do not count as earlier than one another. An empty table gives an empty result.
@@ -226,4 +244,4 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     if hot:
         spans = spans.union(common_spans(long_rows, window, hot))
     by_doc = spans.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return without_spans(rows.join(by_doc, ["doc_id", "text_key"], "left")).drop("text")
+    return without_spans(rows.join(by_doc, ["doc_id", "text_key"], "left"), layout).drop("text")

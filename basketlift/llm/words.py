@@ -30,6 +30,14 @@ def word_count(text: Column) -> Column:
     return F.size(word_array(text)).cast("long")
 
 
+def word_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of one UTF-8 text begins, and where it ends."""
+    codes = np.frombuffer(text, np.uint8)
+    inside = np.concatenate(([False], (codes != 32) & ((codes < 9) | (codes > 13)), [False]))
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2], edges[1::2]
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and where each starts (one more entry at
     the end). A null text counts as empty."""

@@ -35,15 +35,15 @@ def keep_first_of_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document holds. Documents that lose
     nothing keep their text as it is; those that lose everything go."""
-    found = remove_repeated_passages(docs, window=50).where("n_removed > 0").select("doc_id", "kept_text")
+    found = remove_repeated_passages(docs, window=50, layout=True).where("n_removed > 0").select("doc_id", "kept_text")
     text = F.coalesce("kept_text", "text")
     rest = docs.join(found, "doc_id", "left").where("kept_text is null or kept_text != ''")
     return rest.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take each source at its weight, up to twice its size. A document comes once for each
-    time that the mix comes to it, with the words taken then."""
+    """Take each source at its weight, up to twice its size. Each time that the mix comes to a
+    document, each unbroken run of the words taken then makes a row."""
     taken = mixed_documents(docs, mixed(docs, weights=[3, 1, 2], share=1.5))
     return taken.withColumn("n_chars", F.length("text").cast("long"))
 

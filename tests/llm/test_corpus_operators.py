@@ -106,6 +106,18 @@ def test_source_mix(docs, rows, no_docs):
     assert source_mixing.words_taken(source_mixing.mixed(no_docs, [1])).count() == 0
 
 
+def test_mixed_documents_are_cut_from_their_texts(spark):
+    """Made-up texts of numbered words, so that words which did not follow one another show."""
+    made = [(i, "  " + "".join(f"{i}w{k}" + ["\n\n", "\t", "  "][k % 3] for k in range(200)), "ab"[i % 2]) for i in range(12)]
+    table = spark.createDataFrame(made, "doc_id long, text string, source string")
+    mix = source_mixing.mixed(table, [3, 1], share=1.2, block=16, slots=8)
+    text_of = {i: text for i, text, _ in made}
+    found = source_mixing.mixed_documents(table, mix).collect()
+    assert all(r.text in text_of[r.doc_id] for r in found)
+    assert any(r.text == text_of[r.doc_id] for r in found) and any(len(words(r.text)) < 200 for r in found)
+    assert sum(len(words(r.text)) for r in found) == sum(r.taken for r in source_mixing.words_taken(mix).collect())
+
+
 @pytest.mark.parametrize("size", [1, 2, 5, 64, 1000])
 def test_permutation(size):
     assert sorted(source_mixing.permuted(np.arange(size), size, 99)) == list(range(size))
@@ -179,6 +191,14 @@ def test_repeated_passages(docs, rows, no_docs, monkeypatch, bucket_rows):
     assert substring_dedup.remove_repeated_passages(no_docs).count() == 0
 
 
+def test_removed_passages_leave_the_layout(spark):
+    passage = " ".join(f"p{i}" for i in range(60))
+    made = [(1, passage), (2, f"one\n  two\n  {passage}\n\tthree  four\n"), (3, f"{passage} five\n six"), (4, f" {passage}\n"), (5, " a\n\tb ")]
+    table = spark.createDataFrame(made, "doc_id long, text string")
+    found = {r.doc_id: r.kept_text for r in substring_dedup.remove_repeated_passages(table, layout=True).collect()}
+    assert found == {1: passage, 2: "one\n  two\n\n\tthree  four\n", 3: "five\n six", 4: "", 5: " a\n\tb "}
+
+
 def test_shards(spark, docs, rows, no_docs):
     path = work_path(spark, "shard-map")
     found = sharding.sharded(docs, path, 4).collect()

@@ -24,11 +24,13 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from basketlift.llm.words import BASE, chunks
@@ -36,7 +38,11 @@ from basketlift.llm.words import BASE, chunks
 HELD_PARTS = 500_000
 PARTS_AT_ONCE = 4096
 SPACE_START = re.compile(r"(?<! )(?= )").split
-RESULT = "doc_id long, ids array<int>, log_prob double, alternatives array<double>, decoded boolean"
+DIFFERENCES = pa.list_(pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])))
+RESULT = (
+    "doc_id long, ids array<int>, log_prob double, alternatives array<double>, "
+    "differences array<array<struct<start: int, length: int, ids: array<int>>>>, decoded boolean"
+)
 
 
 class Pieces:
@@ -83,6 +89,9 @@ class Pieces:
         found = [self.byte_ids.get(b, self.unknown_id) for b in char.encode()]
         return [self.unknown_id] if self.unknown_id in found else found
 
+    def ids_of(self, path: list[str]) -> list[int]:
+        return [i for piece in path for i in ([self.ids[piece]] if piece in self.ids else self.fallback(piece))]
+
     def edges(self, text: str) -> list[list[tuple[int, float]]]:
         """For each place in a text, the pieces that end there: where they start, and their scores."""
         out: list[list[tuple[int, float]]] = [[] for _ in range(len(text) + 1)]
@@ -213,7 +222,7 @@ class Segmenter:
         self.best, self.second = np.zeros(0), np.zeros(0)
         self.first, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
-        self.searched: dict[str, list[float]] = {}
+        self.searched: dict[str, list[tuple[float, list[int]]]] = {}
 
     def learn(self, new: list[str]) -> None:
         """Segment the parts numbered last."""
@@ -230,17 +239,29 @@ class Segmenter:
             held += len(ids)
         self.ids = np.concatenate(found)
 
-    def ranked(self, parts: list[str]) -> list[float]:
-        """The n best scores of some parts in a row, from the n best of each."""
-        sums = [0.0]
+    def search(self, part: str) -> list[tuple[float, list[int]]]:
+        """Scores and ids of the n best segmentations of a part. Of equally good ones, that
+        which ``learn`` found comes first."""
+        if part not in self.searched:
+            found = self.pieces.n_best(" " + part, self.n)
+            number = self.number[part]
+            own = self.ids[self.first[number] : self.first[number] + self.count[number]].tolist()
+            others = [ids for ids in (self.pieces.ids_of(path) for _, path in found) if ids != own]
+            self.searched[part] = list(zip([score for score, _ in found], [own, *others]))
+        return self.searched[part]
+
+    def ranked(self, parts: list[str]) -> list[tuple[float, tuple[int, ...]]]:
+        """The n best scores of some parts in a row, each with the rank of the segmentation
+        that it takes of each part."""
+        sums: list[tuple[float, tuple[int, ...]]] = [(0.0, ())]
         for part in parts:
-            if part not in self.searched:
-                self.searched[part] = [score for score, _ in self.pieces.n_best(" " + part, self.n)]
-            sums = heapq.nlargest(self.n, (a + b for a in sums for b in self.searched[part]))
+            both = ((a + b, (*ranks, rank)) for a, ranks in sums for rank, (b, _) in enumerate(self.search(part)))
+            sums = heapq.nlargest(self.n, both, key=itemgetter(0))
         return sums
 
-    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[float]]]:
-        """Ids of all texts end to end, where each text's start, best scores, and the n best scores."""
+    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[float]], list[list[list[dict]]]]:
+        """Ids of all texts end to end, where each text's start, best scores, the n best
+        scores, and how the ids of each of these n differ from the best."""
         if len(self.number) > HELD_PARTS:
             self.forget()
         before = len(self.number)
@@ -254,14 +275,21 @@ class Segmenter:
         ids = self.ids[ragged(self.first[of], sizes)]
         at = np.concatenate(([0], np.cumsum([len(x) for x in numbers]))).astype(np.int64)
         starts = np.concatenate(([0], np.cumsum(sizes)))[at]
-        totals, ranked = np.zeros(len(texts)), []
+        totals, ranked, differences = np.zeros(len(texts)), [], []
         for i, (parts, own) in enumerate(zip(cut, numbers)):
             totals[i] = self.best[own].sum()
             loss = self.best[own] - self.second[own]
-            close = np.sort(np.argpartition(loss, self.n - 2)[: self.n - 1]) if len(loss) >= self.n > 1 else np.arange(len(loss))
+            close = np.sort(np.argpartition(loss, self.n - 2)[: self.n - 1]) if len(loss) >= self.n else np.arange(len(loss))
             rest = totals[i] - self.best[own[close]].sum()
-            ranked.append([rest + score for score in self.ranked([parts[j] for j in close])])
-        return ids, starts, totals, ranked
+            near = [parts[j] for j in close]
+            found = self.ranked(near)
+            ranked.append([rest + score for score, _ in found])
+            length = self.count[own]
+            place = list(zip(near, (np.cumsum(length) - length)[close].tolist(), length[close].tolist()))
+            differences.append(
+                [[{"start": a, "length": size, "ids": self.search(part)[rank][1]} for rank, (part, a, size) in zip(ranks, place) if rank] for _, ranks in found]
+            )
+        return ids, starts, totals, ranked, differences
 
 
 def decoded(ids: np.ndarray, starts: np.ndarray, pieces: Pieces) -> list[bytes]:
@@ -277,8 +305,10 @@ def segmentations(docs: DataFrame, model_path: str, n: int = 4, id_col: str = "d
 
     ``model_path``: a SentencePiece model without text normalisation, which the driver can
     read. Returns doc_id, ids (the best segmentation), log_prob (its score), alternatives
-    (scores of the n best segmentations, best first; fewer if there are no more) and
-    decoded (whether the ids give back exactly this text). A null or empty text has no
+    (scores of the n best segmentations, best first; fewer if there are no more),
+    differences (for each of these, the runs of ids in which it differs from ``ids``: from
+    place ``start`` on, others stand for ``length`` of them; ``all_segmentations`` writes
+    them out) and decoded (whether the ids give back exactly this text). A null or empty text has no
     ids, score 0 and no alternatives, and counts as decoded. Rows are independent of each
     other, so repeated rows and null ids are kept as they are.
     """
@@ -290,16 +320,50 @@ def segmentations(docs: DataFrame, model_path: str, n: int = 4, id_col: str = "d
         for part, _, _ in chunks(batches, "text"):
             texts = part.column("text").to_pylist()
             some = [i for i, text in enumerate(texts) if text]
-            ids, starts, totals, ranked = segmenter([texts[i] for i in some])
+            ids, starts, totals, ranked, differences = segmenter([texts[i] for i in some])
             same = [True] * len(texts)
             for i, text in zip(some, decoded(ids, starts, segmenter.pieces)):
                 same[i] = text == texts[i].encode()
-            counts, scores, others = np.zeros(len(texts), np.int64), np.zeros(len(texts)), [[] for _ in texts]
+            counts, scores = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+            others, changes = [[] for _ in texts], [[] for _ in texts]
             counts[some], scores[some] = np.diff(starts), totals
-            for i, own in zip(some, ranked):
-                others[i] = own
+            for i, own, differing in zip(some, ranked, differences):
+                others[i], changes[i] = own, differing
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()), pa.array(ids))
-            columns = [part.column("doc_id"), lists, pa.array(scores), pa.array(others, pa.list_(pa.float64())), pa.array(same)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "log_prob", "alternatives", "decoded"])
+            columns = [part.column("doc_id"), lists, pa.array(scores), pa.array(others, pa.list_(pa.float64())), pa.array(changes, DIFFERENCES), pa.array(same)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "log_prob", "alternatives", "differences", "decoded"])
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(run, RESULT)
+
+
+def all_segmentations(found: DataFrame) -> DataFrame:
+    """doc_id, rank (0 for the best), ids and log_prob of each segmentation in a result of
+    ``segmentations``. Null and empty texts have none."""
+    each = found.select("doc_id", F.col("ids").alias("best"), F.posexplode(F.arrays_zip("alternatives", "differences")).alias("rank", "one"))
+
+    def replaced(ids: Column, run: Column) -> Column:
+        return F.concat(F.slice(ids, 1, run["start"]), run["ids"], F.slice(ids, run["start"] + run["length"] + 1, F.size(ids)))
+
+    ids = F.aggregate(F.reverse("one.differences"), F.col("best"), replaced)  # from the last, so that places hold
+    return each.select("doc_id", "rank", ids.alias("ids"), F.col("one.alternatives").alias("log_prob"))
+
+
+def decoded_texts(table: DataFrame, model_path: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
+    """Add to ``table`` the text that each row's ids stand for.
+
+    ``model_path``: the model that encoded them, which the driver can read. The space that
+    encoding puts first is taken off. Ids of control pieces and of the unknown piece give
+    no text, bytes that are not UTF-8 give U+FFFD, and null ids give null.
+    """
+    with open(model_path, "rb") as file:
+        shared = table.sparkSession.sparkContext.broadcast(file.read())
+    names = [*table.columns, text_col]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece = Pieces(shared.value).text
+        for batch in batches:
+            ids = batch.column(ids_col).to_pylist()
+            texts = [own if own is None else b"".join([piece[i] for i in own]).removeprefix(b" ").decode(errors="replace") for own in ids]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names)
+
+    return table.mapInArrow(run, StructType([*table.schema.fields, StructField(text_col, StringType())]))

@@ -76,7 +76,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_segmentations(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document as SentencePiece ids, with the scores of its four best segmentations."""
+    """Every document as SentencePiece ids, with the scores and ids of its four best segmentations."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return piece_segmentation.segmentations(read_table(spark, tables_dir, "documents"), path, n=4)
 

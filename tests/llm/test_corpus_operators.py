@@ -234,6 +234,26 @@ def test_segmentations(docs, rows, no_docs, tokenizer_dir):
     assert piece_segmentation.segmentations(no_docs, path).count() == 0
 
 
+def test_all_segmentations_decode_to_the_text(docs, rows, tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
+    with open(path, "rb") as file:
+        pieces = piece_segmentation.Pieces(file.read())
+    score = {i: pieces.scores[piece] for piece, i in pieces.ids.items()}
+    found = piece_segmentation.segmentations(docs, path)
+    written = defaultdict(dict)
+    for r in piece_segmentation.decoded_texts(piece_segmentation.all_segmentations(found), path).collect():
+        written[r.doc_id][r["rank"]] = r
+    text_of = {doc_id: text for doc_id, text, *_ in rows}
+    for r in found.collect():
+        own = written[r.doc_id]
+        assert len(own) == len(r.alternatives) == len({tuple(s.ids) for s in own.values()})
+        assert not own or own[0].ids == r.ids
+        for s in own.values():
+            assert s.text == text_of[r.doc_id]
+            if all(i in score for i in s.ids):
+                assert s.log_prob == pytest.approx(sum(score[i] for i in s.ids))
+
+
 def test_n_best_is_exact(tokenizer_dir):
     with open(os.path.join(tokenizer_dir, "piece_bpe_32k.model"), "rb") as file:
         pieces = piece_segmentation.Pieces(file.read())

@@ -66,10 +66,10 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
 
 
 def revisits(payloads: DataFrame) -> DataFrame:
-    """page_id and refers_to of the pages whose payload a larger id holds too."""
+    """page_id, digest and refers_to of the payloads that a larger id holds too."""
     large = payloads.where(F.col("size") >= REVISIT_BYTES)
     shared = large.groupBy("digest", "size").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least")).where("least < refers_to")
-    return spread_join(large, shared.drop("least"), ["digest", "size"], counted=payloads).where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    return spread_join(large, shared.drop("least"), ["digest", "size"], counted=payloads).where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def range_bounds(payloads: DataFrame) -> np.ndarray:
@@ -104,18 +104,22 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, folder = opened(path)
         attempt, done, out = uuid.uuid4().hex, [], None
-        refers: dict[int, int] = {}
+        marked, refers = None, {}  # payload digests of one page_id, and the pages they refer to
         for batch in batches:
-            for columns in zip(*(batch.column(c).to_pylist() for c in ("range", "page_id", "url", "html", "refers_to"))):
-                part, page_id, url, payload, refers_to = columns
-                if payload is None:  # comes right before the page that it speaks of
-                    refers = {page_id: refers_to}
+            for columns in zip(*(batch.column(c).to_pylist() for c in ("range", "page_id", "url", "html", "digest", "refers_to"))):
+                part, page_id, url, payload, digest, refers_to = columns
+                if payload is None:  # comes right before the pages with the id that it speaks of
+                    if page_id != marked:
+                        marked, refers = page_id, {}
+                    refers[digest] = refers_to
                     continue
+                if refers and page_id == marked:
+                    refers_to = refers.get(hashlib.sha1(payload).hexdigest())
                 if out is None:
                     name = f"pages-{part:06d}-{len(done):04d}.warc.gz"
                     temporary = f"_temporary/{attempt}-{name}"
                     out, records, size = files.open_output_stream(f"{folder}/{temporary}", compression=None), 0, 0
-                member = gzip.compress(record(page_id, url, payload, refers.get(page_id), date), 6, mtime=0)
+                member = gzip.compress(record(page_id, url, payload, refers_to, date), 6, mtime=0)
                 out.write(member)
                 records, size = records + 1, size + len(member)
                 if size >= ROLL_BYTES:
@@ -138,8 +142,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
 
     files, folder = opened(path)
     files.create_dir(f"{folder}/_temporary", recursive=True)
-    marks = revisits(payloads).select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("html"), "refers_to")
-    both = rows.withColumn("refers_to", F.lit(None).cast("long")).union(marks).withColumn("range", range_of(F.coalesce("page_id", F.lit(-(2**63)))))
+    marks = revisits(payloads).select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("html"), "digest", "refers_to")
+    both = rows.withColumns({"digest": F.lit(None).cast("string"), "refers_to": F.lit(None).cast("long")}).union(marks).withColumn("range", range_of(F.coalesce("page_id", F.lit(-(2**63)))))
     sorted_rows = both.repartitionById(len(bounds) + 1, "range").sortWithinPartitions("page_id", F.col("html").isNotNull(), "url", F.xxhash64("html"))
     written = stored(sorted_rows.mapInArrow(run, FILES), "written-archives")
     written.mapInArrow(publish, FILES).select("name", "records", "bytes").write.parquet(f"{path}/manifest")

@@ -298,6 +298,17 @@ def test_archives(spark, monkeypatch):
     assert warc.write_archives(table.limit(0), work_path(spark, "warc")).count() == 0
 
 
+def test_pages_crawled_twice_keep_both_payloads(spark):
+    """Made-up pages: page 1 has three payloads, of which larger ids share two."""
+    a, b, c = ("<p>a</p>" * 200, "<p>b</p>" * 200, "<p>c</p>" * 200)
+    table = spark.createDataFrame([(1, "u", a), (1, "u", b), (1, "u", c), (2, "v", a), (3, "w", b)], "page_id long, url string, html string")
+    path = work_path(spark, "warc")
+    warc.write_archives(table, path)
+    found = {(r.page_id, r.payload_digest): (r.refers_to, r.html) for r in warc.read_archives(spark, path).collect()}
+    digest = {text: hashlib.sha1(text.encode()).hexdigest() for text in (a, b, c)}
+    assert found == {(1, digest[a]): (2, None), (1, digest[b]): (3, None), (1, digest[c]): (None, c), (2, digest[a]): (None, a), (3, digest[b]): (None, b)}
+
+
 @pytest.mark.parametrize("small_bucket", [32, 1])
 @pytest.mark.parametrize("shingle", [2, 5])
 def test_near_duplicates(docs, rows, no_docs, monkeypatch, shingle, small_bucket):

@@ -21,6 +21,24 @@ from basketlift.llm.substring_dedup import remove_repeated_passages
 from basketlift.session import read_table, stored
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """One row for each doc_id and text, with a ``row_id`` that no other row has.
+
+    This is the doc_id itself where possible. Further texts of an id, and rows without one,
+    get numbers from 2**62 on, so that they count as later documents.
+    """
+    named = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "_text": F.xxhash64("text")})
+    ids = named.groupBy("_id").agg(F.count("*").alias("rows"), F.min("_text").alias("_first"))
+    several = stored(ids.where("rows > 1 or _id = ''").select("_id", "_first"), "repeated-ids")
+    if several.isEmpty():
+        return docs.withColumn("row_id", F.col("doc_id"))
+    rest = checked_broadcast_join(named, several, "_id", "left_anti").select(*docs.columns, F.col("doc_id").alias("row_id"))
+    repeated = checked_broadcast_join(named, several, "_id", "inner").groupBy("_id", "_text", "_first")
+    later = F.xxhash64("_id", "_text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    row_id = F.when(F.col("_text") == F.col("_first"), F.col("row.doc_id"))
+    return rest.union(repeated.agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*", F.coalesce(row_id, later)))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     return good_documents(docs)
@@ -28,16 +46,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def keep_first_of_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    copies = near_duplicates(docs, shingle=5, percent=80).where("not kept").select("doc_id").distinct()
-    return checked_broadcast_join(docs, stored(copies, "copies"), "doc_id", "left_anti").select(*docs.columns)
+    rows = with_row_ids(docs)
+    found = near_duplicates(rows, id_col="row_id", shingle=5, percent=80)
+    copies = found.where("not kept").select(F.col("doc_id").alias("row_id"))
+    return checked_broadcast_join(rows, stored(copies, "copies"), "row_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document holds. Documents that lose
     nothing keep their text as it is; those that lose everything go."""
-    found = remove_repeated_passages(docs, window=50, layout=True).where("n_removed > 0").select("doc_id", "kept_text")
+    rows = with_row_ids(docs)
+    found = remove_repeated_passages(rows, id_col="row_id", window=50, layout=True)
+    found = found.where("n_removed > 0").select(F.col("doc_id").alias("row_id"), "kept_text")
     text = F.coalesce("kept_text", "text")
-    rest = docs.join(found, "doc_id", "left").where("kept_text is null or kept_text != ''")
+    rest = rows.join(found, "row_id", "left").where("kept_text is null or kept_text != ''")
     return rest.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(*docs.columns)
 
 

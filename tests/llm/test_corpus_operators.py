@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from basketlift.llm import components, exact_topk, language_id, near_dedup, piece_segmentation, quality_rules, sharding
 from basketlift.llm import source_mixing, substring_dedup, token_counts, warc
 from basketlift.session import work_path
+from corpus_pipeline import cut_repeats, keep_first_of_group
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, component string"
 
@@ -309,6 +310,22 @@ def test_pages_crawled_twice_keep_both_payloads(spark):
     assert found == {(1, digest[a]): (2, None), (1, digest[b]): (3, None), (1, digest[c]): (None, c), (2, digest[a]): (None, a), (3, digest[b]): (None, b)}
 
 
+def test_repeated_ids_lose_only_copies(spark):
+    """Made-up rows: ids 2 and null have several texts, and some rows stand twice."""
+    def text(name, n=80):
+        return " ".join(f"{name}{k}" for k in range(n))
+
+    made = [(1, text("a")), (2, text("a") + " more"), (2, text("b")), (2, text("b")), (3, text("c")), (3, text("c")), (None, text("d")), (None, text("a"))]
+    table = spark.createDataFrame([(i, t, len(t)) for i, t in made], "doc_id long, text string, n_chars long")
+    kept = keep_first_of_group(spark, table, "")
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, text("a")), (2, text("b")), (3, text("c")), (None, text("d"))])
+
+    made = [(1, text("a")), (2, text("a") + " own\n" + text("e", 9)), (2, text("b")), (2, text("a") + " own\n" + text("e", 9))]
+    table = spark.createDataFrame([(i, t, len(t)) for i, t in made], "doc_id long, text string, n_chars long")
+    cut = cut_repeats(spark, table, "")
+    assert Counter((r.doc_id, r.text) for r in cut.collect()) == Counter([(1, text("a")), (2, "own\n" + text("e", 9)), (2, text("b"))])
+
+
 @pytest.mark.parametrize("small_bucket", [32, 1])
 @pytest.mark.parametrize("shingle", [2, 5])
 def test_near_duplicates(docs, rows, no_docs, monkeypatch, shingle, small_bucket):

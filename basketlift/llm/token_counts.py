@@ -114,7 +114,7 @@ def document_pieces(rows: DataFrame, special: list[str], common: dict[str, int])
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id, n_bytes (UTF-8) and n_tokens (long) of each distinct pair of id and text.
+    """doc_id, n_bytes (UTF-8) and n_tokens (long) of each row of ``docs``.
 
     ``tokenizer_path``: a byte-level BPE file of the tokenizers library, which the driver
     can read. Counts equal those of its ``encode`` without added special tokens, truncation
@@ -136,5 +136,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     rare = pieces.where("piece is not null").join(counted.select("piece", "n_tokens"), "piece")
     tokens = pieces.where("piece is null").select("row_key", "doc_id", "n_bytes", F.col("known").alias("n_tokens"))
     rest = rare.select("row_key", F.lit(None).cast("long"), F.lit(None).cast("long"), F.col("times") * F.col("n_tokens"))
-    sums = [F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens")]
-    return tokens.union(rest).groupBy("row_key").agg(*sums).drop("row_key")
+    rows_in = F.count("n_bytes")  # equal rows share a key, and each brings the same tokens
+    sums = [F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("all_tokens"), rows_in.alias("equal_rows")]
+    counts = tokens.union(rest).groupBy("row_key").agg(*sums).withColumn("n_tokens", F.expr("all_tokens div equal_rows"))
+    return counts.withColumn("row", F.explode(F.sequence(F.lit(1), "equal_rows"))).select("doc_id", "n_bytes", "n_tokens")

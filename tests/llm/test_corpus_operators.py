@@ -161,6 +161,15 @@ def test_token_counts(docs, rows, no_docs, tokenizer_dir):
     assert token_counts.token_counts(no_docs, path).count() == 0
 
 
+def test_equal_rows_are_counted_one_by_one(spark, tokenizer_dir):
+    made = [(1, "some words here"), (1, "some words here"), (1, "others"), (None, None), (None, None)]
+    table = spark.createDataFrame(made, "doc_id long, text string")
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    expected = Counter((i, len((t or "").encode()), len(library.encode(t or "", add_special_tokens=False).ids)) for i, t in made)
+    assert Counter(tuple(r) for r in token_counts.token_counts(table, path).collect()) == expected
+
+
 def test_pieces_of_text_count_like_the_whole(tokenizer_dir):
     library = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
     rng = random.Random(3)

@@ -20,9 +20,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlift.llm.skew import checked_broadcast_join
 from basketlift.llm.words import chunks, word_count, word_places
 from basketlift.session import stored
 
@@ -154,8 +155,8 @@ def places(plan: list[Draws], slots: int, block: int, seed: int, docs: DataFrame
 
 @dataclass(frozen=True)
 class Mix:
-    """documents: row_key, doc_id, size, source_no and start, the place of the document's
-    first word in its source. sources: source_no, source, source_size, target. pieces:
+    """documents: row_key, doc_id, size, source_no, start, the place of the document's first
+    word in its source, and copy, its number among equal rows. sources: source_no, source, source_size, target. pieces:
     row_key, shard, slot, begin and stop, the words of a document in a place of the mix."""
 
     documents: DataFrame
@@ -163,6 +164,12 @@ class Mix:
     pieces: DataFrame
 
 
+def key_of_copy(key: str, copy: str) -> Column:
+    """The row key of the first, second ... of some equal rows, from the hash that they
+    share. The first one's is the hash. Applied again, it gives the hash back."""
+    return F.col(key).bitwiseXOR(F.col(copy).cast("long") - 1)
+
+
 def mixed(
     docs: DataFrame,
     weights: list[float],
@@ -178,9 +185,9 @@ def mixed(
 
     ``weights``: relative weights of the sources in code point order, a null source last,
     repeated as often as needed. One row per source passes through the driver. The mix
-    is the same in each run over the same rows. A null text has no words. Equal rows are
-    one document; rows that repeat an id with another text are separate ones. An empty
-    table gives an empty mix.
+    is the same in each run over the same rows. A null text has no words. Rows
+    that repeat an id are separate documents, equal ones too. An empty table gives an
+    empty mix.
     """
     spark = docs.sparkSession
     text, source = F.col(text_col), F.col(source_col).cast("string")
@@ -202,7 +209,9 @@ def mixed(
     stretches = stretches.select("source_no", "stretch", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("offset"))
     within = Window.partitionBy("source_no", "stretch").orderBy("row_key").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("offset") + F.coalesce(F.sum("size").over(within), F.lit(0))
-    documents = stored(named.join(F.broadcast(stretches), ["source_no", "stretch"]).withColumn("start", start).drop("stretch", "offset"), "packed")
+    copy = F.row_number().over(Window.partitionBy("source_no", "stretch", "row_key").orderBy("row_key"))
+    packed = named.join(F.broadcast(stretches), ["source_no", "stretch"]).withColumns({"start": start, "copy": copy})
+    documents = stored(packed.withColumn("row_key", key_of_copy("row_key", "copy")).drop("stretch", "offset"), "packed")
 
     parts = documents.where("size > 0").withColumn("block", F.explode(F.expr(f"sequence(start div {block}, (start + size - 1) div {block})")))
     # stored, so that Spark knows their size: it would take the places of a shard for one row, and broadcast them all
@@ -248,6 +257,12 @@ def mixed_documents(docs: DataFrame, mix: Mix, id_col: str = "doc_id", text_col:
     spans = pieces.agg(F.sort_array(F.collect_list(F.struct("begin", "stop"))).alias("_spans")).drop("turn")
     keyed = docs.withColumn("row_key", F.xxhash64(F.col(id_col), F.col(text_col), F.col(source_col).cast("string")))
 
+    equal = stored(mix.documents.where("copy = 2").select(key_of_copy("row_key", "copy").alias("row_key")), "equal-rows")
+    if not equal.isEmpty():
+        copy = F.row_number().over(Window.partitionBy("row_key").orderBy(F.xxhash64(*docs.columns)))
+        copies = checked_broadcast_join(keyed, equal, "row_key").withColumn("copy", copy)
+        copies = copies.withColumn("row_key", key_of_copy("row_key", "copy")).drop("copy")
+        keyed = checked_broadcast_join(keyed, equal, "row_key", "left_anti").unionByName(copies)
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

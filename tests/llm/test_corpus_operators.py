@@ -119,6 +119,24 @@ def test_mixed_documents_are_cut_from_their_texts(spark):
     assert sum(len(words(r.text)) for r in found) == sum(r.taken for r in source_mixing.words_taken(mix).collect())
 
 
+def test_equal_rows_are_mixed_one_by_one(spark):
+    """Made-up texts, of which one stands in three equal rows."""
+    made = [(i, " ".join(f"{i}w{k}" for k in range(40)), "ab"[i % 2]) for i in range(6)]
+    table = spark.createDataFrame([*made, made[1], made[1]], "doc_id long, text string, source string")
+    mix = source_mixing.mixed(table, [3, 1], share=1.6, block=16, slots=8)
+    found = source_mixing.words_taken(mix).collect()
+    assert len(found) == 8 and all(r.taken <= 2 * r["size"] for r in found)
+    for source in "ab":
+        own = [r for r in found if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 1
+    taken, given = Counter(), Counter()
+    for r in found:
+        taken[r.doc_id] += r.taken
+    for r in source_mixing.mixed_documents(table, mix).collect():
+        given[r.doc_id] += len(words(r.text))
+    assert given == taken
+
+
 @pytest.mark.parametrize("size", [1, 2, 5, 64, 1000])
 def test_permutation(size):
     assert sorted(source_mixing.permuted(np.arange(size), size, 99)) == list(range(size))

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlift.llm import exact_topk, language_id, near_dedup, piece_segmentation, quality_rules, sharding, source_mixing, substring_dedup, token_counts, warc
+from basketlift.llm import exact_topk, language_id, line_dedup, near_dedup, phrase_mining, piece_segmentation, quality_rules, sharding
+from basketlift.llm import source_mixing, substring_dedup, token_counts, warc
 from basketlift.session import read_table, work_path
 
 TOKEN_LIMIT = 1024
@@ -87,3 +88,14 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     warc.write_archives(read_table(spark, tables_dir, "pages"), path)
     found = warc.read_archives(spark, path, payloads=False)
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that every document loses because at least two others hold them, one of these with a larger id."""
+    found = line_dedup.remove_repeated_lines(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together most."""
+    return phrase_mining.mine_phrases(read_table(spark, tables_dir, "documents"))

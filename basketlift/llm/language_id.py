@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from basketlift.llm.words import chunks
 
-SAMPLE_DOCS = 64
-SAMPLE_CHARS = 500
 SEGMENT = 256
 PAD = 0
 
@@ -125,15 +123,21 @@ class Languages:
         return out
 
 
-def language_samples(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, str]:
-    """Text to learn each language from: up to SAMPLE_CHARS characters of each of up to
-    SAMPLE_DOCS documents, picked by a hash of the id. The bound holds for every
-    language, so what the driver receives does not grow with the corpus."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "text")
-    rows = labelled.select(F.col(id_col).alias("doc_id"), F.substring(F.lower(text_col), 1, SAMPLE_CHARS).alias("text"), F.col(lang_col).alias("lang"))
-    rows = rows.where("lang is not null and length(text) > 0").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE_DOCS)
-    texts = rows.groupBy("lang").agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("rank", "text"))), lambda r: r["text"]), " "))
-    return {lang: text for lang, text in texts.collect()}
+def language_samples(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", texts: int = 64, chars: int = 500) -> dict[str, str]:
+    """Text to learn each language from: ``chars`` characters in a row from each of ``texts`` different texts.
+
+    Texts are picked by hash, and so is the place in each where its part begins. Copies count
+    as one text. Shorter texts are taken whole. Rows without text or language are ignored. The
+    bounds hold for every language, so what the driver receives does not grow with the corpus.
+    """
+    rows = labelled.select(F.lower(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null and length(text) > 0")
+    rows = rows.withColumn("pick", F.xxhash64("text"))
+    order = Window.partitionBy("lang").orderBy("pick")
+    picked = rows.select("lang", "pick").distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= texts)
+    begin = F.pmod(F.xxhash64(F.lit(1), "text"), F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1
+    parts = rows.join(F.broadcast(picked), ["lang", "pick"]).groupBy("lang", "rank").agg(F.min(F.substring("text", begin.cast("int"), F.lit(chars))).alias("part"))
+    joined = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("rank", "part"))), lambda r: r["part"]), " ")
+    return {lang: text for lang, text in parts.groupBy("lang").agg(joined).collect()}
 
 
 def has_letter(text: Column) -> Column:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import exp, lgamma, log
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,7 @@ from basketlift.session import stored
 BLOCK = 1024
 SLOTS = 1024
 STRETCHES = 4096
-MOST_DRAWN = 10**9 - 1
+ROUNDS = 4
 
 
 @dataclass(frozen=True)
@@ -59,31 +60,33 @@ def targets(sizes: dict[str | None, int], weights: dict[str | None, float], tota
     return out
 
 
-def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
-    """A pseudorandom permutation of 0 to size - 1: a Feistel network over the next
-    power of four, repeated for values that fall outside."""
-    half = max(1, (max(size - 1, 1).bit_length() + 1) // 2)
-    mask = np.uint64((1 << half) - 1)
+def scrambled(half: np.ndarray, key: int, turn: int) -> np.ndarray:
+    mixed = (half + np.uint64((key + turn * 0x9E3779B97F4A7C15) % 2**64)) * np.uint64(0xBF58476D1CE4E5B9)
+    return ((mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)) >> np.uint64(32)
+
+
+def permuted(index: np.ndarray, size: int, key: int, backwards: bool = False) -> np.ndarray:
+    """A pseudorandom permutation of 0 to size - 1, or its inverse: a Feistel network over the
+    next power of four, repeated for values that fall outside."""
+    bits = np.uint64(max(1, (max(size - 1, 1).bit_length() + 1) // 2))
+    mask = (np.uint64(1) << bits) - np.uint64(1)
     out = index.astype(np.uint64)
     todo = np.ones(len(out), bool)
     while todo.any():
-        left, right = out[todo] >> np.uint64(half), out[todo] & mask
-        for r in range(4):
-            mixed = (right + np.uint64((key + r * 0x9E3779B97F4A7C15) % 2**64)) * np.uint64(0xBF58476D1CE4E5B9)
-            mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
-            left, right = right, left ^ ((mixed >> np.uint64(32)) & mask)
-        out[todo] = (left << np.uint64(half)) | right
+        left, right = out[todo] >> bits, out[todo] & mask
+        for turn in range(ROUNDS):
+            if backwards:
+                left, right = right ^ (scrambled(left, key, ROUNDS - 1 - turn) & mask), left
+            else:
+                left, right = right, left ^ (scrambled(right, key, turn) & mask)
+        out[todo] = (left << bits) | right
         todo = out >= size
     return out.astype(np.int64)
 
 
 def last_place(size: int, key: int) -> int:
     """Where the permutation puts the last block, which may be shorter than the others."""
-    for first in range(0, size, 1 << 20):
-        index = np.arange(first, min(size, first + (1 << 20)))
-        if len(at := np.flatnonzero(permuted(index, size, key) == size - 1)):
-            return first + int(at[0])
-    return 0
+    return int(permuted(np.array([size - 1]), size, key, backwards=True)[0])
 
 
 def source_key(seed: int, source: int, turn: int) -> int:
@@ -108,19 +111,40 @@ def planned(source: str | None, number: int, words: int, target: float, block: i
     return Draws(source, blocks, turns * blocks + draws, last)
 
 
+def number_drawn(random: np.random.Generator, own: int, others: int, places: int) -> int:
+    """How many of ``places`` drawn without replacement fall to ``own`` of all blocks. Devroye's
+    rejection method for log-concave distributions, which takes a few tries at any size."""
+    low, high = max(0, places - others), min(own, places)
+    if low == high:
+        return low
+
+    def log_weight(k: int) -> float:
+        return -lgamma(k + 1) - lgamma(own - k + 1) - lgamma(places - k + 1) - lgamma(others - places + k + 1)
+
+    most = (places + 1) * (own + 1) // (own + others + 2)
+    whole = lgamma(own + 1) + lgamma(others + 1) + lgamma(places + 1) + lgamma(own + others - places + 1) - lgamma(own + others + 1)
+    peak = exp(min(0.0, whole + log_weight(most)))
+    flat = 1 + peak / 2
+    while True:
+        a, b, c, sign = random.random(4)
+        away = b * flat / peak if a < flat / (1 + flat) else (flat - log(1 - b)) / peak
+        k = most + round(away if sign < 0.5 else -away)
+        if low <= k <= high and c * min(1.0, exp(flat - peak * away)) <= exp(log_weight(k) - log_weight(most)):
+            return k
+
+
 def shard_counts(shard: int, shards: int, slots: int, draws: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """How many places of this shard each source has, and how many it has in the shards before."""
     low, high = 0, shards
     here, before = draws.copy(), np.zeros_like(draws)
     while high - low > 1:
         middle = (low + high) // 2
-        places = min((middle - low) * slots, int(here.sum()))
-        if here.sum() <= MOST_DRAWN:
-            left = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(here, places, method="marginals")
-        else:  # beyond a billion places chance differs from the exact share by less than 1 in 10,000
-            exact = np.floor(here * (places / here.sum())).astype(np.int64)
-            spare = np.minimum(here - exact, np.diff(np.minimum(np.cumsum(np.append(0, here - exact)), places - exact.sum())))
-            left = exact + spare
+        random, rest = np.random.default_rng([seed, low, high]), int(here.sum())
+        places, left = min((middle - low) * slots, rest), np.zeros_like(here)
+        for source, own in enumerate(here.tolist()):
+            rest -= own
+            left[source] = number_drawn(random, own, rest, places)
+            places -= int(left[source])
         if shard < middle:
             high, here = middle, left
         else:

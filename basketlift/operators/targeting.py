@@ -10,10 +10,10 @@ equi-join against a tiny budget table rather than one pass per budget.
 from __future__ import annotations
 
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from basketlift.functions.columns import hash_order_key
 from basketlift.operators.evaluation import long_scores
@@ -24,18 +24,26 @@ from basketlift.operators.scoring import SCORE_COLUMNS
 REPORT_BUDGETS = ("0.1", "0.2", "0.3", "0.4", "0.5", "0.6", "0.7", "1.0")
 SWEEP_BUDGETS = tuple(f"{i * 5 / 100:.2f}" for i in range(1, 21))
 
-_BUDGET_TYPE = T.DecimalType(10, 6)
-
 
 def budget_table(spark, budgets) -> DataFrame:
-    rows = [(Decimal(str(b)),) for b in budgets]
-    return spark.createDataFrame(rows, T.StructType([T.StructField("budget_dec", _BUDGET_TYPE)]))
+    """One row for each budget: ``budget`` as a number, and ``part`` of ``whole`` as exact integers."""
+    rows = [(float(b), *map(Decimal, exact_fraction(b))) for b in budgets]
+    return spark.createDataFrame(rows, "budget double, part decimal(20), whole decimal(20)")
+
+
+def exact_fraction(budget) -> tuple[int, int]:
+    """A budget as the decimal number that it is written as: 0.125 is 1 of 8."""
+    return Fraction(str(budget)).as_integer_ratio()
+
+
+def group_size_expr(n, min_size: int = 1, part="part", whole="whole"):
+    """max(min_size, floor(n * part / whole)) in integers, so that no budget is rounded."""
+    exact = F.call_function("div", n.cast("decimal(18)") * part_column(part), part_column(whole))
+    return F.greatest(F.lit(min_size).cast("long"), exact.cast("long"))
 
 
-def group_size_expr(n, min_size: int = 1):
-    """max(min_size, floor(n * budget)) with exact decimal arithmetic."""
-    exact = F.floor(n.cast(T.DecimalType(30, 0)) * F.col("budget_dec")).cast("long")
-    return F.greatest(F.lit(min_size).cast("long"), exact)
+def part_column(value):
+    return F.col(value) if isinstance(value, str) else F.lit(Decimal(value)).cast("decimal(20)")
 
 
 def _scored(scored: DataFrame, score: str, extra=()) -> DataFrame:
@@ -66,12 +74,7 @@ def random_ranked(scored_one: DataFrame, seed: int, purpose: str = "random", mea
 
 def within_fraction(ranked: DataFrame, fraction, min_size: int = 1) -> DataFrame:
     """Rows of a ranked scan (with ``group_rows``) inside max(min_size, floor(n * fraction))."""
-    frac = F.lit(Decimal(str(fraction))).cast(_BUDGET_TYPE)
-    size = F.greatest(
-        F.lit(min_size).cast("long"),
-        F.floor(F.col("group_rows").cast(T.DecimalType(30, 0)) * frac).cast("long"),
-    )
-    return ranked.where(F.col("position") <= size)
+    return ranked.where(F.col("position") <= group_size_expr(F.col("group_rows"), min_size, *exact_fraction(fraction)))
 
 
 def select_top_fraction(scored: DataFrame, score: str = "uplift_x_learner", fraction=0.30) -> DataFrame:
@@ -114,7 +117,7 @@ def targeting_policy(
     n = one.agg(F.count(F.lit(1))).scalar()
     control = one.agg(F.avg(F.when(F.col("treatment") == 0, F.col("converted").cast("double")))).scalar()
     sizes = budget_table(spark, budgets).select(
-        "budget_dec", group_size_expr(n, min_size).alias("group_size")
+        "budget", group_size_expr(n, min_size).alias("group_size")
     ).withColumn("_at", F.least(F.col("group_size"), n))
     cols = ["treated", "treated_converted"]
     model = top_ranked(one, _group_measures())
@@ -122,7 +125,7 @@ def targeting_policy(
     out = _at_size(model, F.broadcast(sizes), "m_", cols)
     out = _at_size(rand, out, "r_", cols)
     return out.select(
-        F.col("budget_dec").cast("double").alias("budget"),
+        "budget",
         "group_size",
         F.coalesce(F.col("m_treated"), F.lit(0)).cast("long").alias("model_treated"),
         _conversion("m_treated", "m_treated_converted").alias("model_conversion"),
@@ -156,7 +159,7 @@ def revenue_lift(
     one = _scored(scored, score, extra=(value,))
     n = one.agg(F.count(F.lit(1))).scalar()
     n_controls = one.agg(F.count_if(F.col("treatment") == 0)).scalar()
-    sizes = budget_table(spark, budgets).select("budget_dec", group_size_expr(n, 1).alias("group_size"))
+    sizes = budget_table(spark, budgets).select("budget", group_size_expr(n, 1).alias("group_size"))
     sizes = sizes.withColumn("_at", F.least(F.col("group_size"), n))
     cols = ["treated", "treated_converted", "treated_value"]
     model = top_ranked(one, _group_measures(value))
@@ -182,7 +185,7 @@ def revenue_lift(
         )
 
     return out.select(
-        F.col("budget_dec").cast("double").alias("budget"),
+        "budget",
         "group_size",
         F.coalesce(F.col("m_treated"), F.lit(0)).cast("long").alias("model_treated"),
         _conversion("m_treated", "m_treated_converted").alias("model_conversion"),
@@ -229,9 +232,8 @@ def budget_sweep_all_learners(scored_with_ensemble: DataFrame, budgets=SWEEP_BUD
         F.count(F.lit(1)).alias("n"),
         F.avg(F.when(F.col("treatment") == 0, F.col("converted").cast("double"))).alias("control_conversion"),
     )
-    grid = per_model.select(
-        "model", "n", "control_conversion", F.explode(F.array(*[F.lit(Decimal(str(b))).cast(_BUDGET_TYPE) for b in budgets])).alias("budget_dec")
-    )
+    exact = [F.struct(F.lit(float(b)).alias("budget"), *[part_column(n).alias(c) for n, c in zip(exact_fraction(b), ("part", "whole"))]) for b in budgets]
+    grid = per_model.select("*", F.inline(F.array(*exact)))
     grid = grid.withColumn("group_size", group_size_expr(F.col("n"), 1)).withColumn(
         "_at", F.least(F.col("group_size"), F.col("n"))
     )
@@ -240,7 +242,7 @@ def budget_sweep_all_learners(scored_with_ensemble: DataFrame, budgets=SWEEP_BUD
     out = grid.join(hits, on=["model", "_at"], how="left")
     return out.select(
         "model",
-        F.col("budget_dec").cast("double").alias("budget"),
+        "budget",
         "group_size",
         F.coalesce(F.col("treated"), F.lit(0)).cast("long").alias("model_treated"),
         _conversion("treated", "treated_converted").alias("model_conversion"),

@@ -47,3 +47,19 @@ def recommendation_outcomes(offers: DataFrame) -> DataFrame:
         F.avg(F.col("bought").cast("int")).alias("purchase_rate"),
         F.sum("revenue").alias("revenue"),
     )
+
+
+def click_rates(counts: DataFrame) -> DataFrame:
+    """Click rate of each counted product, drawn towards one half while it was offered seldom:
+    the mean of Beta(alpha, beta), which starts from Beta(1, 1)."""
+    alpha, beta = F.col("clicked") + 1, F.col("offers") - F.col("clicked") + 1
+    return counts.select(
+        "segment", "stockcode", "offers", "clicked", alpha.alias("alpha"), beta.alias("beta"), (alpha / (alpha + beta)).alias("expected_rate")
+    )
+
+
+def offer_learning(offers: DataFrame, segments: DataFrame) -> DataFrame:
+    """Click rates by segment and product over all ``offer_outcomes``. ``segments`` gives the
+    segment of each request_id; other requests count as ``none``."""
+    named = offers.join(segments, "request_id", "left").withColumn("segment", F.coalesce("segment", F.lit("none")))
+    return click_rates(named.groupBy("segment", "stockcode").agg(F.count("*").alias("offers"), F.count_if("clicked").alias("clicked")))

@@ -135,6 +135,18 @@ def recommendation_outcomes(spark: SparkSession, tables_dir: str, window_days: i
     return responses.recommendation_outcomes(spark.read.parquet(path))
 
 
+def request_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main product category of the customer behind each recommendation request."""
+    category = baskets.primary_category(clean_lines(spark, tables_dir)).select("customerid", F.col("primary_category").alias("segment"))
+    return read_table(spark, tables_dir, "recommendation_requests").select("request_id", "customerid").join(category, "customerid").drop("customerid")
+
+
+def offer_learning(spark: SparkSession, tables_dir: str, window_days: int = 7) -> DataFrame:
+    """Click rates by customer segment and product over the whole event log."""
+    found = responses.offer_outcomes(read_table(spark, tables_dir, "recommendation_events"), window_days)
+    return responses.offer_learning(found, request_segments(spark, tables_dir))
+
+
 def basket_offers(spark: SparkSession, tables_dir: str, k: int = 10, min_support: int = 20, output: str | None = None) -> DataFrame:
     """Offers for each newly landed purchase, written to ``output``."""
     history = clean_lines(spark, tables_dir)

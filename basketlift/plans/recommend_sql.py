@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the deterministic recommender inputs."""
 
 from basketlift.plans.landing_sql import INGEST_LANDED_INVOICES_SQL
-from basketlift.plans.retail_sql import CLEAN_LINES_SQL, CO_PURCHASE_PAIRS_SQL, USER_PRODUCT_MATRIX_SQL
+from basketlift.plans.retail_sql import CLEAN_LINES_SQL, CO_PURCHASE_PAIRS_SQL, PRIMARY_CATEGORY_SQL, USER_PRODUCT_MATRIX_SQL
 
 ENCODE_IDS_SQL = f"""
 WITH m AS ({USER_PRODUCT_MATRIX_SQL})
@@ -23,7 +23,7 @@ r AS (SELECT *, row_number() OVER (ORDER BY popularity DESC, stockcode ASC) AS r
 SELECT CAST(rank AS INTEGER) AS rank, stockcode, popularity FROM r WHERE rank <= 10
 """
 
-RECOMMENDATION_OUTCOMES_SQL = """
+_OFFER_OUTCOMES = """
 WITH entries AS (SELECT request_id, stockcode, event, position, source, revenue, event_at, min(event_id) AS event_id
                  FROM recommendation_events GROUP BY ALL),
 offers AS (SELECT request_id, stockcode, event_at AS shown_at, coalesce(source, 'none') AS source, coalesce(position, 0) AS position
@@ -36,11 +36,22 @@ outcomes AS (
   FROM offers o LEFT JOIN entries e ON e.request_id = o.request_id AND e.stockcode = o.stockcode
    AND e.event_at >= o.shown_at AND e.event_at < o.shown_at + INTERVAL 7 DAY
   GROUP BY 1, 2, 3, 4)
+"""
+
+RECOMMENDATION_OUTCOMES_SQL = f"""{_OFFER_OUTCOMES}
 SELECT source, position, count(*) AS offers, count(*) FILTER (WHERE clicked) AS clicked, count(*) FILTER (WHERE bought) AS bought,
        avg(clicked::INT) AS click_rate, avg(bought::INT) AS purchase_rate, sum(revenue) AS revenue
 FROM outcomes GROUP BY 1, 2
 """
 
+OFFER_LEARNING_SQL = f"""{_OFFER_OUTCOMES},
+segments AS (SELECT request_id, primary_category AS segment FROM recommendation_requests JOIN ({PRIMARY_CATEGORY_SQL}) USING (customerid)),
+counts AS (SELECT coalesce(segment, 'none') AS segment, stockcode, count(*) AS offers, count(*) FILTER (WHERE clicked) AS clicked
+           FROM outcomes LEFT JOIN segments USING (request_id) GROUP BY 1, 2)
+SELECT segment, stockcode, offers, clicked, 1 + clicked AS alpha, 1 + offers - clicked AS beta, (1 + clicked) / (2.0 + offers) AS expected_rate
+FROM counts
+"""
+
 BASKET_OFFERS_SQL = f"""
 WITH history AS ({CLEAN_LINES_SQL}),
 pairs AS ({CO_PURCHASE_PAIRS_SQL}),

@@ -59,6 +59,17 @@ def finished_attempt(spark: SparkSession, path: str, marker: str = "_SUCCESS") -
     return None
 
 
+def newest_version(spark: SparkSession, path: str, before: int | None = None) -> str | None:
+    """The folder of the newest complete version below ``path``, whose entries are named
+    ``v=<number>``, or None. ``before`` leaves out that number and later ones."""
+    found = sorted((int(n[2:]) for n in child_names(spark, path) if n.startswith("v=")), reverse=True)
+    for number in found:
+        if before is None or number < before:
+            if attempt := finished_attempt(spark, f"{path}/v={number}"):
+                return attempt
+    return None
+
+
 def written_once(
     spark: SparkSession, path: str, make: Callable[[], DataFrame], partition_by: str | None = None
 ) -> str:

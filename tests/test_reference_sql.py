@@ -74,6 +74,7 @@ CASES = [
     ("calibrated_uplift", targeting.calibrated_uplift, targeting_sql.CALIBRATED_UPLIFT_SQL, ["customerid"]),
     ("recommendation_outcomes", recommend.recommendation_outcomes, recommend_sql.RECOMMENDATION_OUTCOMES_SQL,
      ["source", "position"]),
+    ("offer_learning", recommend.offer_learning, recommend_sql.OFFER_LEARNING_SQL, ["segment", "stockcode"]),
     ("basket_offers", recommend.basket_offers, recommend_sql.BASKET_OFFERS_SQL, ["invoiceno", "customerid", "rank"]),
 ]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlift.operators import calibration, evaluation, scoring, targeting
+from basketlift.operators import calibration, evaluation, intervals, scoring, targeting
 from basketlift.operators.experiment import experiment_summary
 from basketlift.operators.cleaning import dataset_profile
 from basketlift.plans.retail import raw_lines
@@ -53,6 +53,11 @@ def auuc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.auuc(scored_with_ensemble(spark, tables_dir))
 
 
+def auuc_intervals(spark: SparkSession, tables_dir: str, resamples: int = 200, seed: int = 42) -> DataFrame:
+    """Whether one learner's AUUC is really better than another's, or than random targeting."""
+    return intervals.auuc_intervals(scored_with_ensemble(spark, tables_dir), resamples=resamples, seed=seed)
+
+
 def evaluate_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.evaluate_uplift(scored_table(spark, tables_dir))
 

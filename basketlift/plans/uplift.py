@@ -12,18 +12,15 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlift.operators import campaigns, experiment, features
-from basketlift.operators.uplift import (
-    UpliftSuite,
-    default_classifier,
-    default_regressor,
-    outcome_probabilities,
-)
+from basketlift.operators import campaigns, evaluation, experiment
+from basketlift.operators.features import MODEL_FEATURES, customer_features
+from basketlift.operators.uplift import UpliftSuite, estimators, outcome_probabilities
 from basketlift.plans.experiments import resolved_assignments
 from basketlift.plans.retail import clean_lines
 from basketlift.session import finished_attempt, input_fingerprint, new_attempt, read_table, shared_dir, work_path, written_once
@@ -46,16 +43,26 @@ def _registry_path(spark, kind: str, df: DataFrame, params: dict) -> str:
     return f"{shared_dir(spark)}/basketlift/models/{kind}-{key}"
 
 
-def suite_for(spark: SparkSession, tables_dir: str, trees: int = 200, seed: int = 42) -> UpliftSuite:
-    """The uplift suite fitted on the experiment table's train split (saved once)."""
+def suite_for(
+    spark: SparkSession, tables_dir: str, trees: int = 200, seed: int = 42, base: str = "boosted_trees",
+    features: Sequence[str] = MODEL_FEATURES, robust: bool = False,
+) -> UpliftSuite:
+    """The uplift learners fitted on the experiment table's train split (saved once).
+
+    ``base`` names the base model, ``features`` its columns; ``robust`` adds the doubly robust learner."""
     exp = read_table(spark, tables_dir, "experiment_customers")
-    path = _registry_path(spark, "uplift", exp, {"trees": trees, "seed": seed, "split": [0.2, 42]})
+    settings = {"trees": trees, "seed": seed, "split": [0.2, 42]}
+    if (base, tuple(features)) != ("boosted_trees", MODEL_FEATURES):
+        settings |= {"base": base, "features": list(features)}
 
     def fit() -> UpliftSuite:
         train, _ = split_tables(spark, tables_dir)
-        return UpliftSuite(classifier=default_classifier(trees, seed), regressor=default_regressor(trees, seed)).fit(train)
+        if not robust:
+            return UpliftSuite(features=tuple(features), **estimators(base, trees, seed)).fit(train)
+        fitted = suite_for(spark, tables_dir, trees, seed, base, features)
+        return replace(fitted, **estimators(base, trees, seed)).fit_robust(train)
 
-    return saved_suite(spark, path, fit)
+    return saved_suite(spark, _registry_path(spark, "robust-uplift" if robust else "uplift", exp, settings), fit)
 
 
 def saved_suite(spark: SparkSession, path: str, fit: Callable[[], UpliftSuite]) -> UpliftSuite:
@@ -71,10 +78,13 @@ def _test(spark, tables_dir):
     return split_tables(spark, tables_dir)[1]
 
 
-def outcome_model(spark: SparkSession, tables_dir: str, trees: int = 200, seed: int = 42) -> DataFrame:
-    """Conversion probability of each test customer from one boosted-tree model."""
+def outcome_model(
+    spark: SparkSession, tables_dir: str, trees: int = 200, seed: int = 42, base: str = "boosted_trees",
+    features: Sequence[str] = MODEL_FEATURES,
+) -> DataFrame:
+    """Conversion probability of each test customer from one outcome model."""
     train, test = split_tables(spark, tables_dir)
-    scored = outcome_probabilities(train, test, estimator=default_classifier(trees, seed))
+    scored = outcome_probabilities(train, test, features, estimator=estimators(base, trees, seed)["classifier"])
     return scored.select("customerid", "probability")
 
 
@@ -89,25 +99,25 @@ def propensity_score(spark: SparkSession, tables_dir: str, clip: float = 0.01) -
 def _features_vector(df):
     from pyspark.ml.feature import VectorAssembler
 
-    return VectorAssembler(inputCols=list(features.MODEL_FEATURES), outputCol="_x").transform(df)
+    return VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="_x").transform(df)
 
 
-def predict_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All three learner scores and their ensemble for every test customer."""
-    scored = suite_for(spark, tables_dir).predict_uplift(_test(spark, tables_dir))
+def predict_uplift(spark: SparkSession, tables_dir: str, **model) -> DataFrame:
+    """All three learner scores and their ensemble for every test customer. ``model``: settings of ``suite_for``."""
+    scored = suite_for(spark, tables_dir, **model).predict_uplift(_test(spark, tables_dir))
     return scored.select("customerid", "uplift_s_learner", "uplift_t_learner", "uplift_x_learner", "uplift_ensemble")
 
 
-def s_learner(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return predict_uplift(spark, tables_dir).select("customerid", "uplift_s_learner")
+def s_learner(spark: SparkSession, tables_dir: str, **model) -> DataFrame:
+    return predict_uplift(spark, tables_dir, **model).select("customerid", "uplift_s_learner")
 
 
-def t_learner(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return predict_uplift(spark, tables_dir).select("customerid", "uplift_t_learner")
+def t_learner(spark: SparkSession, tables_dir: str, **model) -> DataFrame:
+    return predict_uplift(spark, tables_dir, **model).select("customerid", "uplift_t_learner")
 
 
-def x_learner(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return predict_uplift(spark, tables_dir).select("customerid", "uplift_x_learner")
+def x_learner(spark: SparkSession, tables_dir: str, **model) -> DataFrame:
+    return predict_uplift(spark, tables_dir, **model).select("customerid", "uplift_x_learner")
 
 
 def persist_uplift(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
@@ -124,11 +134,11 @@ def persist_uplift(spark: SparkSession, tables_dir: str, model_path: str | None
     )
 
 
-def score_customers(spark: SparkSession, tables_dir: str, output: str | None = None, trees: int = 200) -> DataFrame:
+def score_customers(spark: SparkSession, tables_dir: str, output: str | None = None, trees: int = 200, **model) -> DataFrame:
     """Score every customer of the invoice table with the saved learners and
     write the scored customer table."""
-    suite = suite_for(spark, tables_dir, trees)
-    base = features.customer_features(clean_lines(spark, tables_dir))
+    suite = suite_for(spark, tables_dir, trees, **model)
+    base = customer_features(clean_lines(spark, tables_dir))
     scored = suite.predict_uplift(base).select(
         "customerid", "uplift_s_learner", "uplift_t_learner", "uplift_x_learner", "uplift_ensemble"
     )
@@ -137,6 +147,43 @@ def score_customers(spark: SparkSession, tables_dir: str, output: str | None = N
     return spark.read.parquet(path)
 
 
+def select_uplift_model(
+    spark: SparkSession, tables_dir: str, bases: Sequence[str] = ("boosted_trees", "linear"), features: Sequence[str] = MODEL_FEATURES,
+    trees: int = 200, seed: int = 42, model_path: str | None = None, output: str | None = None,
+) -> DataFrame:
+    """Compare four learners over several base models by their AUUC on the test customers.
+
+    The comparison is written to ``output``. The best learner is saved below ``model_path`` with its
+    features; ``selected_score`` scores other customers with it.
+    """
+    train, test = split_tables(spark, tables_dir)
+    suites = {base: suite_for(spark, tables_dir, trees, seed, base, features, robust=True) for base in bases}
+    learners, scored = ("dr", "s", "t", "x"), test
+    for base, suite in suites.items():
+        names = {f"uplift_{learner}_learner": f"{base}/{learner}" for learner in learners}
+        scored = suite.predict_uplift(scored).withColumnsRenamed(names).drop("uplift_ensemble")
+    areas = {r.model: r.auuc for r in evaluation.auuc(scored, [f"{base}/{learner}" for base in bases for learner in learners]).collect()}
+    sizes = [df.agg(F.count("*"), F.avg("converted")).first() for df in (train, test)]
+    best = min(areas, key=lambda model: (-areas[model], *model.split("/")), default=None)
+    rows = [(*m.split("/"), sizes[0][0], sizes[1][0], sizes[0][1], sizes[1][1], area, m == best) for m, area in areas.items()]
+    schema = (
+        "base_model string, learner string, train_customers long, test_customers long, train_conversion_rate double, "
+        "test_conversion_rate double, auuc double, selected boolean"
+    )
+    if best:
+        base, learner = best.split("/")
+        replace(suites[base], selected=f"uplift_{learner}_learner").save(new_attempt(model_path or work_path(spark, "selected-uplift")), spark)
+    path = output or work_path(spark, "uplift-comparison")
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def selected_score(spark: SparkSession, model_path: str, customers: DataFrame) -> DataFrame:
+    """Score ``customers`` (customerid and features) with the learner saved by ``select_uplift_model``."""
+    suite = UpliftSuite.load(spark, finished_attempt(spark, model_path, "meta/_SUCCESS"))
+    return suite.predict_uplift(customers).select("customerid", F.col(suite.selected).alias("uplift"))
+
+
 def campaign_uplift_model(
     spark: SparkSession, tables_dir: str, campaign: str = "summer_crosssell", window_days: int = 90,
     trees: int = 200, seed: int = 42,
@@ -159,9 +206,8 @@ def campaign_uplift_model(
     test = stored.where(F.col("split") == "test")
     learners = UpliftSuite(
         features=CAMPAIGN_FEATURES,
-        classifier=default_classifier(trees, seed),
-        regressor=default_regressor(trees, seed),
         propensity="propensity",
+        **estimators("boosted_trees", trees, seed),
     )
     suite = saved_suite(spark, f"{root}/model", lambda: learners.fit(train))
     return suite.predict_uplift(test).select("customerid", F.col("uplift_x_learner").alias("uplift"))

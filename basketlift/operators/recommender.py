@@ -130,8 +130,26 @@ class FactorRecommender:
         return users.unionByName(items)
 
 
+@dataclass
+class Interactions:
+    """Stored training data that several fits can share: (customerid, stockcode, weight), the
+    id dictionaries, and the same weights by index."""
+
+    weights: DataFrame
+    dictionary: DataFrame
+    ratings: DataFrame
+
+
+def stored_interactions(weights: DataFrame) -> Interactions:
+    """Write the weights and all that is derived from them once, so that no fit goes back to the invoice lines."""
+    weights = stored(weights, "interactions")
+    dictionary = stored(encode_ids(weights), "dictionary")
+    ratings = weights.join(customer_index(dictionary), on="customerid").join(product_index(dictionary), on="stockcode")
+    return Interactions(weights, dictionary, stored(ratings.select("user", "item", "weight"), "ratings"))
+
+
 def fit_recommender(
-    weights: DataFrame,
+    weights: DataFrame | Interactions,
     rank: int = 32,
     iterations: int = 15,
     seed: int = 42,
@@ -140,22 +158,15 @@ def fit_recommender(
     blocks: int | None = None,
     ratings_per_block: int = 50000,
 ) -> FactorRecommender:
-    """Fit implicit-feedback ALS on (customerid, stockcode, weight).
+    """Fit implicit-feedback ALS on (customerid, stockcode, weight), or on such weights stored before.
 
-    The weights are stored first, so that neither the dictionaries nor the fit goes
-    back to the invoice lines; ids must fit in 32 bits. Without ``blocks``, ALS uses about
-    ``ratings_per_block`` ratings per block, at most one block per shuffle
-    partition.
+    Ids must fit in 32 bits. Without ``blocks``, ALS uses about ``ratings_per_block`` ratings
+    per block, at most one block per shuffle partition.
     """
-    weights = stored(weights, "interactions")
-    dictionary = stored(encode_ids(weights), "dictionary")
-    users = customer_index(dictionary)
-    items = product_index(dictionary)
-    ratings = weights.join(users, on="customerid").join(items, on="stockcode").select("user", "item", "weight")
+    data = weights if isinstance(weights, Interactions) else stored_interactions(weights)
     if blocks is None:
-        cap = max(1, int(weights.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        blocks = max(1, min(cap, -(-weights.count() // ratings_per_block)))
-    n_blocks = blocks
+        cap = max(1, int(data.ratings.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        blocks = max(1, min(cap, -(-data.ratings.count() // ratings_per_block)))
     als = ALS(
         rank=rank,
         maxIter=iterations,
@@ -168,12 +179,10 @@ def fit_recommender(
         seed=seed,
         nonnegative=False,
         coldStartStrategy="drop",
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
     )
-    model = als.fit(ratings)
-    popularity = summed_popularity(weights)
-    return FactorRecommender(model, dictionary, popularity)
+    return FactorRecommender(als.fit(data.ratings), data.dictionary, summed_popularity(data.weights))
 
 
 def _require(model):

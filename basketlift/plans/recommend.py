@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,16 +85,44 @@ def recommendation_coverage(spark: SparkSession, tables_dir: str, prefix_length:
     return recommender.recommendation_coverage(answers, catalogue, prefix_length)
 
 
+def time_split(spark: SparkSession, tables_dir: str, cutoff: str) -> tuple[recommender.Interactions, DataFrame]:
+    """Training data from the clean lines before the cutoff, and what was bought from then on."""
+    clean = clean_lines(spark, tables_dir)
+    cut = F.lit(cutoff).cast("timestamp_ntz")
+    before = baskets.user_product_matrix(clean.where(F.col("invoicedate") < cut))
+    after = clean.where(F.col("invoicedate") >= cut).select("customerid", "stockcode")
+    return recommender.stored_interactions(recommender.interaction_weights(before)), after
+
+
 def precision_recall_at_k(
     spark: SparkSession, tables_dir: str, k: int = 10, cutoff: str = DEFAULT_EVAL_CUTOFF
 ) -> DataFrame:
     """Fit on lines before the cutoff; score top k against products bought after it."""
-    clean = clean_lines(spark, tables_dir)
-    cut = F.lit(cutoff).cast("timestamp_ntz")
-    train = clean.where(F.col("invoicedate") < cut)
-    after = clean.where(F.col("invoicedate") >= cut).select("customerid", "stockcode")
-    model = recommender.fit_recommender(recommender.interaction_weights(baskets.user_product_matrix(train)))
-    return recommender.precision_recall_at_k(model, after, k)
+    train, after = time_split(spark, tables_dir, cutoff)
+    return recommender.precision_recall_at_k(recommender.fit_recommender(train), after, k)
+
+
+def tune_recommender(
+    spark: SparkSession, tables_dir: str, dims: Sequence[int] = (32, 64), iterations: Sequence[int] = (15, 20), k: int = 10,
+    cutoff: str = DEFAULT_EVAL_CUTOFF, seed: int = 42, model_path: str | None = None,
+) -> DataFrame:
+    """Judge each vector size and training length by the purchases after the cutoff, then fit the best on all lines.
+
+    The chosen model is saved below ``model_path``, where ``fitted_model`` finds it for serving. All fits of
+    the comparison share one stored training table, and so does the stored list of later purchases.
+    """
+    train, after = time_split(spark, tables_dir, cutoff)
+    after = stored(after.distinct(), "later-purchases")
+    found = []
+    for rank in sorted(set(dims)):
+        for steps in sorted(set(iterations)):
+            model = recommender.fit_recommender(train, rank=rank, iterations=steps, seed=seed)
+            row = recommender.precision_recall_at_k(model, after, k).first()
+            found.append((rank, steps, row.customers, row.precision_at_k, row.recall_at_k))
+    best = min(found, key=lambda r: (-(r[3] or 0.0), -(r[4] or 0.0), r[0], r[1]))
+    fitted_model(spark, tables_dir, model_path, rank=best[0], iterations=best[1], seed=seed)
+    schema = "dims int, iterations int, customers long, precision_at_k double, recall_at_k double, selected boolean"
+    return spark.createDataFrame([(*row, row is best) for row in found], schema)
 
 
 def persist_recommender(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:

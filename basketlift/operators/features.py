@@ -124,16 +124,3 @@ def customer_features_as_of(clean: DataFrame, cutoff) -> DataFrame:
     cut = F.lit(cutoff).cast("timestamp_ntz")
     before = clean.where(F.col("invoicedate") < cut)
     return features_from_state(feature_state(before), snapshot=cut)
-
-
-def refresh_feature_state(state: DataFrame, merged_clean: DataFrame, touched: DataFrame) -> DataFrame:
-    """Recompute the state rows of ``touched`` customers from the merged clean lines.
-
-    Every other customer's totals are unchanged by a merge that only adds or
-    replaces invoices of the touched customers, so only their lines are read
-    back (a semi-join on the touched ids) and re-aggregated.
-    """
-    touched = touched.select("customerid").distinct()
-    fresh = feature_state(merged_clean.join(touched, on="customerid", how="left_semi"))
-    untouched = state.join(touched, on="customerid", how="left_anti")
-    return untouched.select(*STATE_COLUMNS).unionByName(fresh.select(*STATE_COLUMNS))

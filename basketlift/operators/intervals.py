@@ -75,21 +75,22 @@ def bucket_areas(part: pd.DataFrame) -> pd.DataFrame:
     seen, treated = sums["n"].to_numpy(), np.maximum(sums["treated"].to_numpy(), 1)
     area, first = np.zeros(len(sums)), np.zeros(len(sums))
 
-    def curve(at: np.ndarray) -> np.ndarray:
+    def curve(at: np.ndarray, treated: np.ndarray) -> np.ndarray:
         nt, yt, nc, yc = at
         return (yt / np.maximum(nt, 1) - yc / np.maximum(nc, 1)) * nt / treated
 
     for start in range(0, len(part), ROWS_AT_ONCE):
         drawn, arms = weights_and_arms(part.iloc[start : start + ROWS_AT_ONCE])
-        running = np.cumsum(arms[:, :, None] * drawn, axis=1) + before[:, None, :]
-        earlier = running - arms[:, :, None] * drawn
-        places = np.cumsum(drawn, axis=0) - drawn + seen
-        for copy in range(1, int(drawn.max()) + 1):
-            there = drawn >= copy
-            q = np.where(there, curve(earlier + copy * arms[:, :, None]), 0.0)
-            area += q.sum(axis=0)
+        added = arms[:, :, None] * drawn
+        running = np.cumsum(added, axis=1) + before[:, None, :]
+        earlier = running - added
+        for copy in range(1, int(drawn.max()) + 1):  # the places that customers drawn so often fill
+            row, resample = np.nonzero(drawn >= copy)
+            q = curve(earlier[:, row, resample] + copy * arms[:, row], treated[resample])
+            area += np.bincount(resample, q, len(area))
             if copy == 1:
-                first += np.where(there & (places == 0), q, 0.0).sum(axis=0)
+                opens, at = np.unique(resample, return_index=True)
+                first[opens] += np.where(seen[opens] == 0, q[at], 0.0)
         before, seen = running[:, -1], seen + drawn.sum(axis=0)
     return pd.DataFrame({"model": part["model"].iloc[0], "resample": sums["resample"], "area": area, "first": first})
 
@@ -100,7 +101,10 @@ def resampled_auucs(scored: DataFrame, columns=SCORE_COLUMNS, resamples: int = 2
     The gain is null where an arm is empty, and a resample without scored customers has no row."""
     drawn = stored(drawn_counts(scored, resamples, seed), "resamples")
     long = long_scores(scored, columns).join(drawn, "customerid")
-    ranked = ordered_buckets(long, [("score", False), ("customerid", True)], groups=["model"])
+    # explicit numbers of partitions, since rows are few but each takes work in every resample
+    tasks = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranked = ordered_buckets(long, [("score", False), ("customerid", True)], groups=["model"], buckets=tasks)
+    ranked = ranked.repartition(tasks, "model", "__bucket")
     number = ", ".join(f"{c} long" for c in ("n", *ARMS))
     sums = ranked.groupBy("model", "__bucket").applyInPandas(bucket_sums, f"model string, __bucket int, resample int, {number}")
     sums = stored(sums, "resample-sums")

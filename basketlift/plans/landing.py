@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from basketlift.operators import features
 from basketlift.operators.cleaning import clean_transactions
-from basketlift.session import input_fingerprint, lasting_path, read_table, work_path, written_once
+from basketlift.session import input_fingerprint, lasting_path, read_table, work_path
 from basketlift.sources import landed as landed_rules
+from basketlift.sources.feature_store import FeatureStore
 from basketlift.sources.invoices import ingest_cached as cached_copy
 from basketlift.sources.invoices import normalize_columns
 from basketlift.sources.landed import LANDED_SCHEMA, upsert_invoice_lines as merge_lines
-from basketlift.sources.landing_store import ingest_run, stored_lines, stored_quarantine
+from basketlift.sources.landing_store import ingest_run, refresh_features, stored_lines, stored_quarantine
 
 
 def landed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,32 +56,15 @@ def ingest_cached(spark: SparkSession, tables_dir: str, copy_path: str | None =
     return cached_copy(spark, landed_rows(spark, tables_dir), path)
 
 
-def refreshed_features(base_lines: DataFrame, state: DataFrame, ingested: DataFrame) -> DataFrame:
-    """Customer features after merging ``ingested`` into ``base_lines``.
-
-    ``state`` is the feature state of ``base_lines`` (totals plus first and last
-    purchase). Only customers with lines on an incoming invoice number, before
-    or after the merge, are recomputed; recency is re-measured for everyone
-    against the merged table's latest purchase (a one-column scalar subquery).
-    """
-    merged = merge_lines(base_lines, ingested)
-    merged_clean = clean_transactions(normalize_columns(merged))
-    incoming = ingested.select("InvoiceNo").distinct()
-    before = clean_transactions(normalize_columns(base_lines.join(incoming, on="InvoiceNo", how="left_semi")))
-    after = clean_transactions(normalize_columns(ingested.select(*landed_rules.INVOICE_FIELDS)))
-    touched = before.select("customerid").unionByName(after.select("customerid"))
-    new_state = features.refresh_feature_state(state, merged_clean, touched)
-    return features.features_from_state(new_state, merged_clean.agg(F.max("invoicedate")).scalar())
-
-
 def incremental_customer_features(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Refresh a feature snapshot of the invoice table with the ingested landing. The snapshot
-    is made once for each state of the invoice table's files, and found again by later runs."""
+    """Refresh the feature store of the invoice table with what landed since, and write the feature
+    table. The store is filled once for each state of the invoice table's files; later runs find it again."""
     base = read_table(spark, tables_dir, "invoice_lines")
-    snapshot = lasting_path(spark, "feature-state", input_fingerprint(spark, base))
-    state = spark.read.parquet(written_once(spark, snapshot, lambda: features.feature_state(clean_transactions(normalize_columns(base)))))
-    ingested = ingest_landed_invoices(spark, tables_dir)
-    refreshed = refreshed_features(base, state, ingested)
+    path = lasting_path(spark, "feature-store", input_fingerprint(spark, base))
+    features = FeatureStore(spark, path).begin(clean_transactions(normalize_columns(base)))
+    landing = lasting_path(spark, "landing-store", tables_dir)
+    ingest_run(landed_rows(spark, tables_dir), landing)
+    refresh_features(spark, landing, features)
     path = output or work_path(spark, "customer-features")
-    refreshed.write.parquet(path)
-    return spark.read.parquet(path).select(*features.FEATURE_COLUMNS)
+    features.features().write.parquet(path)
+    return spark.read.parquet(path)

@@ -107,6 +107,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create the empty file ``path``, as a sign that what it stands for is complete."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, False).close()
+
+
 def input_fingerprint(spark: SparkSession, df: DataFrame) -> str:
     """A short digest of the files behind ``df`` (names, sizes, modification times).
 

@@ -7,8 +7,9 @@ Rules, applied to the landed rows:
   is an optional minus and digits; InvoiceDate (trimmed) is a real
   ``M/D/YYYY H:MM`` time; UnitPrice (trimmed) is a plain decimal with a point;
   CustomerID (trimmed) is empty or digits with an optional ``.0``.
-* When an invoice number occurs in several files, only the rows of the file
-  that landed last are kept for it (a later file is a correction).
+* When an invoice number has valid rows in several files, only those of the file
+  that landed last are kept for it (a later file is a correction). A correction
+  without any valid row is set aside as a whole and replaces nothing.
 
 Everything is a grouped aggregate and a join on Spark; nothing is collected.
 """

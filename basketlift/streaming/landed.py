@@ -5,10 +5,9 @@ batch id, so a retried batch finds its own output complete or writes it anew, an
 files already processed are skipped. The invoice table is resolved when read (newest file per
 invoice number), so corrections and late rows land exactly as in the batch job.
 
-The feature job keeps a per-customer feature state, versioned by batch id:
-a batch recomputes only the customers with lines on the invoice numbers it
-brought in (before or after replacement), and recency is measured at read time
-against the latest purchase of the merged table.
+The feature job keeps a feature store: a batch reads and rewrites only the parts whose
+customers have lines on the invoice numbers it brought in, before or after replacement.
+Recency is measured at read time against the latest purchase of the merged table.
 """
 
 from __future__ import annotations
@@ -16,16 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlift.operators.cleaning import clean_transactions
-from basketlift.operators.features import (
-    STATE_COLUMNS,
-    feature_state,
-    features_from_state,
-    refresh_feature_state,
-)
-from basketlift.session import child_names, finished_attempt, written_once
+from basketlift.sources.feature_store import FeatureStore
 from basketlift.sources.invoices import normalize_columns
-from basketlift.sources.landed import INVOICE_FIELDS, upsert_invoice_lines
-from basketlift.sources.landing_store import ingest_run, stored_lines, stored_quarantine
+from basketlift.sources.landed import INVOICE_FIELDS
+from basketlift.sources.landing_store import ingest_run, refresh_features, stored_lines, stored_quarantine
 
 
 def _trigger(writer, available_now: bool):
@@ -51,51 +44,22 @@ def streamed_quarantine(spark: SparkSession, store: str) -> DataFrame:
     return stored_quarantine(spark, store)
 
 
-def _state_versions(spark: SparkSession, state: str) -> list[int]:
-    """Batch ids of the completely written state versions, from the ``v=<id>``
-    folder names; a folder left by a failed write (no success marker) is not a
-    version."""
-    names = [n[2:] for n in child_names(spark, state) if n.startswith("v=")]
-    ids = sorted(int(n) for n in names if n.lstrip("-").isdigit())
-    return [v for v in ids if finished_attempt(spark, f"{state}/v={v}")]
-
-
-def _state(spark: SparkSession, state: str, version: int) -> DataFrame:
-    return spark.read.parquet(finished_attempt(spark, f"{state}/v={version}")).select(*STATE_COLUMNS)
-
-
-def _clean(lines: DataFrame) -> DataFrame:
-    return clean_transactions(normalize_columns(lines.select(*INVOICE_FIELDS)))
-
-
 def start_feature_stream(
     base_lines: DataFrame, landed_stream: DataFrame, store: str, state: str, checkpoint: str,
     available_now: bool = True,
 ):
-    """Start keeping customer features of ``base_lines`` plus the landing current."""
+    """Start keeping customer features of ``base_lines`` plus the landing current in the feature store ``state``."""
     spark = base_lines.sparkSession
-    if not _state_versions(spark, state):
-        written_once(spark, f"{state}/v=-1", lambda: feature_state(_clean(base_lines)))
+    FeatureStore(spark, state).begin(clean_transactions(normalize_columns(base_lines.select(*INVOICE_FIELDS))))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        run = ingest_run(batch, store, run_id=f"b{batch_id:012d}")
-        new_lines = spark.read.parquet(f"{store}/lines/run={run}")
-        incoming = new_lines.select("InvoiceNo").distinct()
-        ingested = stored_lines(spark, store)
-        before = base_lines.select(*INVOICE_FIELDS).unionByName(
-            spark.read.parquet(f"{store}/lines").select(*INVOICE_FIELDS)
-        )
-        touched = _clean(before.join(incoming, on="InvoiceNo", how="left_semi")).select("customerid")
-        merged_clean = _clean(upsert_invoice_lines(base_lines, ingested))
-        previous = [v for v in _state_versions(spark, state) if v < batch_id]
-        prior = _state(spark, state, previous[-1])
-        written_once(spark, f"{state}/v={batch_id}", lambda: refresh_feature_state(prior, merged_clean, touched))
+        ingest_run(batch, store, run_id=f"b{batch_id:012d}")
+        refresh_features(spark, store, FeatureStore(spark, state))
 
     writer = landed_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now).start()
 
 
 def current_features(spark: SparkSession, state: str) -> DataFrame:
-    """Customer features from the newest state version."""
-    latest = _state_versions(spark, state)[-1]
-    return features_from_state(_state(spark, state, latest))
+    """Customer features from the newest version of the feature store."""
+    return FeatureStore(spark, state).features()

@@ -110,8 +110,8 @@ def test_feature_stream_restart_equals_full_recompute(spark, scratch):
     source = _stream(spark, f"{root}/source/*", landed_rules.LANDED_SCHEMA)
     landed.start_feature_stream(base, source, f"{root}/store", f"{root}/state", f"{root}/ckpt").awaitTermination()
     # A version folder left by a failed write (no success marker) is not read.
-    spark.createDataFrame([(1,)], "x int").write.parquet(f"{root}/state/v=999")
-    os.remove(f"{root}/state/v=999/_SUCCESS")
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{root}/state/manifest/v=999/attempt-0")
+    os.remove(f"{root}/state/manifest/v=999/attempt-0/_SUCCESS")
 
     merged = landed_rules.upsert_invoice_lines(
         base, landed_rules.ingest_landed_invoices(spark.createDataFrame(rows, landed_rules.LANDED_SCHEMA))

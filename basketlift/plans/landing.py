@@ -60,7 +60,7 @@ def incremental_customer_features(spark: SparkSession, tables_dir: str, output:
     """Refresh the feature store of the invoice table with what landed since, and write the feature
     table. The store is filled once for each state of the invoice table's files; later runs find it again."""
     base = read_table(spark, tables_dir, "invoice_lines")
-    path = lasting_path(spark, "feature-store", input_fingerprint(spark, base))
+    path = lasting_path(spark, "customer-state", input_fingerprint(spark, base))
     features = FeatureStore(spark, path).begin(clean_transactions(normalize_columns(base)))
     landing = lasting_path(spark, "landing-store", tables_dir)
     ingest_run(landed_rows(spark, tables_dir), landing)

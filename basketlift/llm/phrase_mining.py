@@ -86,7 +86,7 @@ def phrase_counts(docs: DataFrame, sizes: list[int], pairs: DataFrame | None = N
                 found.append((part.column("lang"), pa.array([""] * len(part)), 0, per_text))
             else:
                 both = sequence_hashes(words.hashes, 2)
-                on, back, frequent = (bitmap.value[bit_of(both, lang[: len(both)], role)] for role in (GROWS_ON, GROWS_BACK, FREQUENT))
+                on, back, frequent = (is_set(bitmap.value, bit_of(both, lang[: len(both)], role)) for role in (GROWS_ON, GROWS_BACK, FREQUENT))
             for n in sizes:
                 count = max(0, len(words) - n + 1)
                 whole = (piece[:count] == piece[n - 1 :]) & ~marks[:count]
@@ -122,12 +122,16 @@ def pair_bits(pairs: DataFrame) -> DataFrame:
 
 
 def bitmap_of(bits: DataFrame) -> np.ndarray:
-    """Gather bits, numbered from 1, as BITMAP_BITS booleans. What reaches the driver has that size at most."""
+    """Gather bits, numbered from 1, in BITMAP_BITS / 8 bytes. No more than that reaches the driver."""
     rows = bits.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
     found = np.zeros((BITMAP_BITS // 32768, 4096), np.uint8)
     for bucket, part in rows:
         found[bucket - 1] = np.frombuffer(part, np.uint8)
-    return np.unpackbits(found.reshape(-1), bitorder="little").astype(bool)
+    return found.reshape(-1)
+
+
+def is_set(bitmap: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    return (bitmap[bits >> 3] >> (bits & 7).astype(np.uint8) & np.uint8(1)).astype(bool)
 
 
 def scored(phrases: DataFrame, counts: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ SCALE = 2_000_000
 PIECE_ENDS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 MARK = 255  # never part of UTF-8
 BITMAP_BITS = 1 << 26
+CHUNK_BYTES = 1 << 19  # arrays of a chunk take about 80 times its size
 COUNTS = "lang string, phrase string, words int, f long"
 FREQUENT, GROWS_ON, GROWS_BACK = 1, 2, 3
 
@@ -75,7 +76,7 @@ def phrase_counts(docs: DataFrame, sizes: list[int], pairs: DataFrame | None = N
     bitmap = None if pairs is None else docs.sparkSession.sparkContext.broadcast(bitmap_of(pairs))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, at in chunks(batches, "text"):
+        for part, data, at in chunks(batches, "text", CHUNK_BYTES):
             words = Words(*with_marks(data, at), lower=True)
             marks = words.data[words.starts[:-1]] == MARK
             text, lang = words.text_of(), lang_hashes(part.column("lang"))[words.text_of()]

@@ -47,15 +47,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[at[0] : at[-1]], at - at[0]
 
 
-def chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut record batches into slices of about CHUNK_BYTES of text, so that
+def chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Cut record batches into slices of about ``size`` bytes of text, so that
     memory does not depend on how Arrow batches were cut. Yields the slice, the
     same as ``text_bytes``."""
     for batch in batches:
         data, at = text_bytes(batch.column(column))
         first = 0
         while first < len(batch):
-            last = max(first + 1, int(np.searchsorted(at, at[first] + CHUNK_BYTES, "right")) - 1)
+            last = max(first + 1, int(np.searchsorted(at, at[first] + size, "right")) - 1)
             yield batch.slice(first, last - first), data[at[first] : at[last]], at[first : last + 1] - at[first]
             first = last
 

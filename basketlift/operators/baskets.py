@@ -5,10 +5,15 @@ A category is the first ``prefix_length`` characters of a stock code.
 
 from __future__ import annotations
 
+from fractions import Fraction
+from math import ceil
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.functions.columns import category_of
+from basketlift.session import stored
 
 
 def user_product_matrix(clean: DataFrame) -> DataFrame:
@@ -98,6 +103,36 @@ def co_purchase_pairs(clean: DataFrame, min_support: int = 20, block: int | None
     )
 
 
+def product_bundles(clean: DataFrame, min_support: int = 20, min_share="0.005") -> DataFrame:
+    """Sets of three or more products that are together on at least ``min_support`` invoices and at
+    least ``min_share`` (a decimal) of all invoices.
+
+    Frequent sets grow from prefix trees of the invoices (MLlib's parallel FP-growth), so sets may have any
+    size and no candidate is counted that does not occur. Products that are too rare by
+    themselves are dropped first, which loses no set. Lift compares a set's share with
+    what it would be if its products were bought independently.
+    """
+    items = basket_items(clean).where(F.col("invoiceno").isNotNull() & F.col("stockcode").isNotNull())
+    items = stored(items, "basket-items")
+    n = items.select("invoiceno").distinct().count()
+    least = max(min_support, ceil(Fraction(str(min_share)) * n), 1)
+    singles = items.groupBy("stockcode").agg(F.count("*").alias("bought")).where(F.col("bought") >= least)
+    frequent = stored(singles, "frequent-products")
+    baskets = items.join(frequent, "stockcode", "left_semi").groupBy("invoiceno").agg(F.collect_list("stockcode").alias("items"))
+    baskets = stored(baskets.where(F.size("items") >= 3).select("items"), "baskets")
+    rows = baskets.count()
+    if rows < least:
+        return clean.sparkSession.createDataFrame([], "products array<string>, size int, invoices long, share double, lift double")
+    found = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / rows).fit(baskets).freqItemsets.where(F.size("items") >= 3)
+    bundles = found.select(F.array_sort("items").alias("products"), F.col("freq").alias("invoices"))
+    each = bundles.select("*", F.explode("products").alias("stockcode")).join(frequent, "stockcode")
+    chance = F.product(F.col("bought") / n)
+    share = F.col("invoices") / n
+    return each.groupBy("products", "invoices").agg(chance.alias("chance")).select(
+        "products", F.size("products").alias("size"), "invoices", share.alias("share"), (share / F.col("chance")).alias("lift")
+    )
+
+
 def _category_customer_totals(clean: DataFrame, prefix_length: int) -> DataFrame:
     return clean.groupBy(category_of("stockcode", prefix_length).alias("category"), "customerid").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -56,6 +56,11 @@ def co_purchase_pairs(spark: SparkSession, tables_dir: str, min_support: int = 2
     return baskets.co_purchase_pairs(clean_lines(spark, tables_dir), min_support)
 
 
+def product_bundles(spark: SparkSession, tables_dir: str, min_support: int = 20, min_share="0.005") -> DataFrame:
+    """Sets of three or more products that are often on one invoice."""
+    return baskets.product_bundles(clean_lines(spark, tables_dir), min_support, min_share)
+
+
 def customer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.customer_features(clean_lines(spark, tables_dir))
 

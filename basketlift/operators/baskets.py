@@ -9,10 +9,10 @@ from fractions import Fraction
 from math import ceil
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlift.functions.columns import category_of
+from basketlift.functions.columns import category_of, whole_days
 from basketlift.session import stored
 
 
@@ -36,16 +36,16 @@ PAIR_BLOCK_CONF = "spark.basketlift.pairs.blockSize"
 
 def _pair_units(baskets: DataFrame, block: int) -> DataFrame:
     """Cut each sorted basket into chunks of ``block`` products and emit one row
-    per chunk pair (i <= j) with both chunks: (invoiceno, ci, cj, left, right).
+    per chunk pair (i <= j) with both chunks: (basket, ci, cj, left, right).
 
     A basket of m products gives ceil(m / block) chunks, so its units hold
     about m² / block product codes in all, fewer than its m² / 2 pairs.
     """
     chunks = F.ceil(F.size("items") / F.lit(block)).cast("int")
-    rows = baskets.select("invoiceno", "items", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("ci"))
-    rows = rows.select("invoiceno", "items", "ci", F.explode(F.sequence(F.col("ci"), chunks - 1)).alias("cj"))
+    rows = baskets.select("basket", "items", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("ci"))
+    rows = rows.select("basket", "items", "ci", F.explode(F.sequence(F.col("ci"), chunks - 1)).alias("cj"))
     return rows.select(
-        "invoiceno",
+        "basket",
         "ci",
         "cj",
         F.slice("items", F.col("ci") * block + 1, block).alias("left"),
@@ -62,6 +62,23 @@ def _unit_pairs(units: DataFrame) -> DataFrame:
     return firsts.select("stockcode_a", F.explode(partners).alias("stockcode_b"))
 
 
+def _basket_pairs(baskets: DataFrame, block: int | None) -> DataFrame:
+    """All pairs of items (stockcode_a before stockcode_b) in each sorted basket (basket, items).
+
+    Baskets of at most ``block`` items (nearly all) are paired where they were collected. A
+    larger one would put its m² / 2 pairs on one task, so it is cut into chunks of ``block``
+    items and its chunk pairs are hash-spread over the shuffle partitions.
+    """
+    conf = baskets.sparkSession.conf
+    block = max(2, int(conf.get(PAIR_BLOCK_CONF, "1024")) if block is None else block)
+    small = _pair_units(baskets.where(F.size("items") <= F.lit(block)), block)
+    # An explicit partition count keeps adaptive execution from merging the
+    # few (small in bytes, large in pairs) units back into one task.
+    spread = int(conf.get("spark.sql.shuffle.partitions"))
+    large = _pair_units(baskets.where(F.size("items") > F.lit(block)), block).repartition(spread, "basket", "ci", "cj")
+    return _unit_pairs(small.unionByName(large))
+
+
 def co_purchase_pairs(clean: DataFrame, min_support: int = 20, block: int | None = None) -> DataFrame:
     """Unordered product pairs on at least ``min_support`` distinct invoices.
 
@@ -73,29 +90,15 @@ def co_purchase_pairs(clean: DataFrame, min_support: int = 20, block: int | None
     counted by a partial aggregate before the only pair shuffle, so raw pairs
     never cross the network.
 
-    Every invoice counts, however large. Baskets of at most ``block`` products
-    (nearly all) are paired where they were collected. A larger basket would
-    put its m² / 2 pairs on one task, so it is cut into chunks of ``block``
-    products and its chunk pairs are hash-spread over the shuffle partitions;
-    no task then pairs more than ``block`` × ``block`` products of one invoice.
+    Every invoice counts, however large; no task pairs more than ``block`` × ``block``
+    products of a large one.
     """
-    spark = clean.sparkSession
-    if block is None:
-        block = int(spark.conf.get(PAIR_BLOCK_CONF, "1024"))
-    block = max(2, block)
     items = basket_items(clean).where(F.col("invoiceno").isNotNull() & F.col("stockcode").isNotNull())
     support = items.groupBy("stockcode").agg(F.count(F.lit(1)).alias("invoices"))
     frequent = support.where(F.col("invoices") >= F.lit(min_support)).select("stockcode")
     kept = items.join(frequent, on="stockcode", how="left_semi")
-    baskets = kept.groupBy("invoiceno").agg(F.array_sort(F.collect_list("stockcode")).alias("items"))
-    small = _pair_units(baskets.where(F.size("items") <= F.lit(block)), block)
-    # An explicit partition count keeps adaptive execution from merging the
-    # few (small in bytes, large in pairs) units back into one task.
-    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    large = _pair_units(baskets.where(F.size("items") > F.lit(block)), block).repartition(
-        spread, "invoiceno", "ci", "cj"
-    )
-    pairs = _unit_pairs(small.unionByName(large))
+    baskets = kept.groupBy(F.col("invoiceno").alias("basket")).agg(F.array_sort(F.collect_list("stockcode")).alias("items"))
+    pairs = _basket_pairs(baskets, block)
     return (
         pairs.groupBy("stockcode_a", "stockcode_b")
         .agg(F.count(F.lit(1)).alias("co_purchase_count"))
@@ -103,6 +106,47 @@ def co_purchase_pairs(clean: DataFrame, min_support: int = 20, block: int | None
     )
 
 
+def follow_up_purchases(clean: DataFrame, window_days: int = 90, min_customers: int = 5, block: int | None = None) -> DataFrame:
+    """What customers first buy within ``window_days`` after they first bought a product.
+
+    One row for each ordered pair of products with at least ``min_customers`` such customers: their
+    number, that of the customers who went the other way, their share of all buyers of the first
+    product, and the mean of whole days between. Only first purchases count, at most one for each
+    customer and product. Products with too few buyers cannot be in a listed pair and are dropped
+    first. Each pair of a customer adds to one row for both directions, so one shuffle counts both.
+    """
+    firsts = clean.groupBy("customerid", "stockcode").agg(F.min("invoicedate").alias("first_at"))
+    firsts = stored(firsts, "first-purchases")
+    buyers = firsts.groupBy("stockcode").agg(F.count("*").alias("buyers")).where(F.col("buyers") >= min_customers)
+    kept = firsts.where("first_at is not null").join(buyers, "stockcode", "left_semi")
+    in_order = F.array_sort(F.collect_list(F.struct("first_at", "stockcode")))
+    pairs = _basket_pairs(kept.groupBy(F.col("customerid").alias("basket")).agg(in_order.alias("items")), block)
+
+    before, after = F.col("stockcode_a"), F.col("stockcode_b")
+    soon = after.first_at < before.first_at + F.make_dt_interval(days=F.lit(window_days))
+    pairs = pairs.where((after.first_at > before.first_at) & soon)
+    forward = before.stockcode < after.stockcode
+    days = whole_days(before.first_at, after.first_at)
+    both = pairs.groupBy(
+        F.least(before.stockcode, after.stockcode).alias("low"), F.greatest(before.stockcode, after.stockcode).alias("high")
+    ).agg(
+        F.count_if(forward).alias("up"), F.count_if(~forward).alias("down"),
+        F.sum(F.when(forward, days).otherwise(0)).alias("up_days"), F.sum(F.when(forward, 0).otherwise(days)).alias("down_days"),
+    )
+
+    def direction(first: str, then: str, customers: str, reverse: str, total: str) -> Column:
+        return F.struct(
+            F.col(first).alias("stockcode"), F.col(then).alias("next_stockcode"), F.col(customers).alias("customers"),
+            F.col(reverse).alias("reverse_customers"), F.try_divide(F.col(total), F.col(customers)).alias("avg_days"),
+        )
+
+    ways = F.array(direction("low", "high", "up", "down", "up_days"), direction("high", "low", "down", "up", "down_days"))
+    listed = both.where(F.greatest("up", "down") >= min_customers).select(F.inline(ways))
+    return listed.where(F.col("customers") >= max(min_customers, 1)).join(buyers, "stockcode").select(
+        "stockcode", "next_stockcode", "customers", "reverse_customers", (F.col("customers") / F.col("buyers")).alias("follow_rate"), "avg_days"
+    )
+
+
 def product_bundles(clean: DataFrame, min_support: int = 20, min_share="0.005") -> DataFrame:
     """Sets of three or more products that are together on at least ``min_support`` invoices and at
     least ``min_share`` (a decimal) of all invoices.

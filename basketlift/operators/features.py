@@ -22,8 +22,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from basketlift.functions.columns import whole_days
+from basketlift.session import stored
 
 FEATURE_COLUMNS = (
     "customerid", "total_invoices", "total_products", "total_items", "total_revenue", "avg_order_value",
@@ -124,3 +126,54 @@ def customer_features_as_of(clean: DataFrame, cutoff) -> DataFrame:
     cut = F.lit(cutoff).cast("timestamp_ntz")
     before = clean.where(F.col("invoicedate") < cut)
     return features_from_state(feature_state(before), snapshot=cut)
+
+
+def features_at(clean: DataFrame, moments: DataFrame) -> DataFrame:
+    """Features of customers at many moments (customerid, at), each from purchases strictly before it.
+
+    Every total of the feature state grows in steps: an invoice counts from its first line on, a
+    product from its first purchase, a reordered one from its second invoice. So one pass over
+    each customer's steps gives the state at any number of moments. Steps add up within a month
+    first and months are carried forward after that, so a customer with very many lines is
+    spread over tasks. Moments with no purchase before them give no row.
+    """
+    moments = moments.where("customerid is not null and at is not null").distinct()
+    lines = clean.where("invoicedate is not null").join(moments.select("customerid").distinct(), "customerid", "left_semi")
+    lines = stored(lines.select("customerid", "stockcode", "invoiceno", "invoicedate", "quantity", "revenue"), "lines-until")
+    bought = F.min("invoicedate").alias("at")
+    invoices = lines.where("invoiceno is not null")
+    by_product = invoices.groupBy("customerid", "stockcode", "invoiceno").agg(bought)
+    nth = F.row_number().over(Window.partitionBy("customerid", "stockcode").orderBy("at"))
+    steps = {
+        "total_invoices": invoices.groupBy("customerid", "invoiceno").agg(bought).withColumn("total_invoices", F.lit(1)),
+        "total_products": lines.groupBy("customerid", "stockcode").agg(bought).withColumn("total_products", F.lit(1)),
+        "reorder_products": by_product.withColumn("nth", nth).where("nth = 2").withColumn("reorder_products", F.lit(1)),
+    }
+    totals = [*steps, "total_items", "total_revenue"]
+    timeline = lines.groupBy("customerid", F.col("invoicedate").alias("at")).agg(
+        F.sum("quantity").alias("total_items"), F.sum("revenue").alias("total_revenue")
+    )
+    for name, rows in steps.items():
+        timeline = timeline.unionByName(rows.select("customerid", "at", name), allowMissingColumns=True)
+    timeline = timeline.withColumn("asked", F.lit(False)).unionByName(moments.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+    timeline = stored(timeline.withColumn("month", F.trunc("at", "month")), "feature-steps")
+
+    purchase = F.when(~F.col("asked"), F.col("at"))
+    months = timeline.groupBy("customerid", "month").agg(
+        *[F.sum(c).alias(c) for c in totals], F.min(purchase).alias("first_purchase"), F.max(purchase).alias("last_purchase")
+    )
+    earlier = Window.partitionBy("customerid").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    merge = {c: F.sum for c in totals} | {"first_purchase": F.min, "last_purchase": F.max}
+    carried = months.select("customerid", "month", *[how(c).over(earlier).alias(f"_{c}") for c, how in merge.items()])
+    # at equal times moments come first, as only earlier purchases count
+    so_far = Window.partitionBy("customerid", "month").orderBy("at", F.desc("asked")).rowsBetween(Window.unboundedPreceding, 0)
+    within = timeline.withColumns({"first_purchase": purchase, "last_purchase": purchase})
+    within = within.select("customerid", "month", "at", "asked", *[how(c).over(so_far).alias(c) for c, how in merge.items()])
+    both = within.where("asked").join(carried, ["customerid", "month"])
+    state = both.select(
+        "customerid", "at",
+        *[(F.coalesce(c, F.lit(0)) + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in totals],
+        F.least("first_purchase", "_first_purchase").alias("first_purchase"),
+        F.greatest("last_purchase", "_last_purchase").alias("last_purchase"),
+    )
+    return features_from_state(state.where("total_products > 0"), F.col("at"), keys=("customerid", "at"))

@@ -56,15 +56,20 @@ def ingest_cached(spark: SparkSession, tables_dir: str, copy_path: str | None =
     return cached_copy(spark, landed_rows(spark, tables_dir), path)
 
 
-def incremental_customer_features(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Refresh the feature store of the invoice table with what landed since, and write the feature
-    table. The store is filled once for each state of the invoice table's files; later runs find it again."""
+def current_features(spark: SparkSession, tables_dir: str) -> FeatureStore:
+    """The feature store of the invoice table, refreshed with what landed since. It is filled once
+    for each state of the invoice table's files; later runs find it again."""
     base = read_table(spark, tables_dir, "invoice_lines")
     path = lasting_path(spark, "customer-state", input_fingerprint(spark, base))
     features = FeatureStore(spark, path).begin(clean_transactions(normalize_columns(base)))
     landing = lasting_path(spark, "landing-store", tables_dir)
     ingest_run(landed_rows(spark, tables_dir), landing)
     refresh_features(spark, landing, features)
+    return features
+
+
+def incremental_customer_features(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Refresh the feature store and write the feature table."""
     path = output or work_path(spark, "customer-features")
-    features.features().write.parquet(path)
+    current_features(spark, tables_dir).features().write.parquet(path)
     return spark.read.parquet(path)

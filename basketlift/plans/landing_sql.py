@@ -81,7 +81,7 @@ UNION ALL
 SELECT * FROM ingested
 """
 
-_MERGED_CLEAN_SQL = f"""
+MERGED_CLEAN_SQL = f"""
 SELECT InvoiceNo AS invoiceno, StockCode AS stockcode, Description AS description, Quantity AS quantity,
        InvoiceDate AS invoicedate, UnitPrice AS unitprice, CAST(trunc(CustomerID) AS BIGINT) AS customerid,
        Country AS country, Quantity * UnitPrice AS revenue
@@ -92,4 +92,4 @@ WHERE CustomerID IS NOT NULL AND NOT isnan(CustomerID)
   AND coalesce(regexp_full_match(StockCode, '[0-9]{{5}}[A-Z]*'), false)
 """
 
-INCREMENTAL_CUSTOMER_FEATURES_SQL = features_sql(_MERGED_CLEAN_SQL, "max(invoicedate) OVER ()")
+INCREMENTAL_CUSTOMER_FEATURES_SQL = features_sql(MERGED_CLEAN_SQL, "max(invoicedate) OVER ()")

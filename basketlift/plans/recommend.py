@@ -12,7 +12,7 @@ from basketlift.operators.cleaning import clean_transactions
 from basketlift.operators.recommender import FactorRecommender
 from basketlift.plans.experiments import campaign_targets
 from basketlift.plans.experiments import resolved_assignments
-from basketlift.plans.landing import ingest_landed_invoices
+from basketlift.plans.landing import current_features, ingest_landed_invoices
 from basketlift.plans.retail import clean_lines
 from basketlift.session import finished_attempt, new_attempt, read_table, stored, work_path
 from basketlift.sources.invoices import normalize_columns
@@ -165,6 +165,17 @@ def recommendation_outcomes(spark: SparkSession, tables_dir: str, window_days: i
     return responses.recommendation_outcomes(spark.read.parquet(path))
 
 
+def response_training_data(spark: SparkSession, tables_dir: str, window_days: int = 7, output: str | None = None) -> DataFrame:
+    """Training table of response models, written to ``output``: each offer, what was known of the customer when it
+    was shown, and whether they clicked or bought. Purchases come from the feature store, landed ones included."""
+    events = read_table(spark, tables_dir, "recommendation_events")
+    found = stored(responses.offer_outcomes(events, window_days, as_logged=True), "offer-outcomes")
+    lines = current_features(spark, tables_dir).lines()
+    path = output or work_path(spark, "response-training-data")
+    responses.response_training_data(found, read_table(spark, tables_dir, "recommendation_requests"), lines).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def request_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main product category of the customer behind each recommendation request."""
     category = baskets.primary_category(clean_lines(spark, tables_dir)).select("customerid", F.col("primary_category").alias("segment"))

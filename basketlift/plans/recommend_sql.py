@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the deterministic recommender inputs."""
 
-from basketlift.plans.landing_sql import INGEST_LANDED_INVOICES_SQL
+from basketlift.plans.landing_sql import INGEST_LANDED_INVOICES_SQL, MERGED_CLEAN_SQL
 from basketlift.plans.retail_sql import CLEAN_LINES_SQL, CO_PURCHASE_PAIRS_SQL, PRIMARY_CATEGORY_SQL, USER_PRODUCT_MATRIX_SQL
 
 ENCODE_IDS_SQL = f"""
@@ -44,6 +44,31 @@ SELECT source, position, count(*) AS offers, count(*) FILTER (WHERE clicked) AS
 FROM outcomes GROUP BY 1, 2
 """
 
+RESPONSE_TRAINING_DATA_SQL = f"""{_OFFER_OUTCOMES},
+logged AS (SELECT request_id, stockcode, event_at AS shown_at, source, position FROM entries WHERE event = 'shown'
+           QUALIFY row_number() OVER (PARTITION BY request_id, stockcode ORDER BY event_at, event_id) = 1),
+asked AS (SELECT request_id, min(customerid) AS customerid FROM recommendation_requests GROUP BY 1),
+clean AS ({MERGED_CLEAN_SQL}),
+seen AS (SELECT l.request_id, l.stockcode AS offered, l.shown_at, c.*
+         FROM logged l JOIN asked USING (request_id) JOIN clean c ON c.customerid = asked.customerid AND c.invoicedate < l.shown_at),
+again AS (SELECT request_id, offered, count(*) AS n FROM (
+            SELECT request_id, offered FROM seen GROUP BY request_id, offered, stockcode HAVING count(DISTINCT invoiceno) > 1) GROUP BY 1, 2),
+known AS (SELECT request_id, offered, count(DISTINCT invoiceno) AS invoices, count(DISTINCT stockcode) AS products, sum(quantity) AS items,
+                 sum(revenue) AS revenue, epoch_us(min(invoicedate)) AS first_us, epoch_us(max(invoicedate)) AS last_us
+          FROM seen GROUP BY 1, 2)
+SELECT l.request_id, l.stockcode, a.customerid, l.shown_at, l.source, CAST(l.position AS INTEGER) AS position,
+       CAST(k.invoices AS BIGINT) AS total_invoices, CAST(k.products AS BIGINT) AS total_products, CAST(k.items AS BIGINT) AS total_items,
+       k.revenue AS total_revenue, k.revenue / k.invoices AS avg_order_value,
+       ((last_us - first_us) // 86400000000 + 1) / k.invoices AS avg_days_between_ord, k.products / greatest(k.items, 1) AS product_diversity,
+       CAST((epoch_us(l.shown_at) - last_us) // 86400000000 AS BIGINT) AS recency_days,
+       CASE WHEN k.products > 0 THEN coalesce(again.n, 0) / k.products END AS reorder_ratio,
+       CAST(o.clicked AS INTEGER) AS clicked, CAST(o.bought AS INTEGER) AS bought
+FROM logged l JOIN outcomes o ON o.request_id = l.request_id AND o.stockcode = l.stockcode
+LEFT JOIN asked a ON a.request_id = l.request_id
+LEFT JOIN known k ON k.request_id = l.request_id AND k.offered = l.stockcode
+LEFT JOIN again ON again.request_id = l.request_id AND again.offered = l.stockcode
+"""
+
 OFFER_LEARNING_SQL = f"""{_OFFER_OUTCOMES},
 segments AS (SELECT request_id, primary_category AS segment FROM recommendation_requests JOIN ({PRIMARY_CATEGORY_SQL}) USING (customerid)),
 counts AS (SELECT coalesce(segment, 'none') AS segment, stockcode, count(*) AS offers, count(*) FILTER (WHERE clicked) AS clicked

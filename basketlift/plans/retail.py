@@ -61,6 +61,11 @@ def product_bundles(spark: SparkSession, tables_dir: str, min_support: int = 20,
     return baskets.product_bundles(clean_lines(spark, tables_dir), min_support, min_share)
 
 
+def follow_up_purchases(spark: SparkSession, tables_dir: str, window_days: int = 90, min_customers: int = 5) -> DataFrame:
+    """What customers go on to buy after first buying a product, and how soon."""
+    return baskets.follow_up_purchases(clean_lines(spark, tables_dir), window_days, min_customers)
+
+
 def customer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.customer_features(clean_lines(spark, tables_dir))
 

@@ -64,6 +64,23 @@ GROUP BY 1, 2 HAVING count(*) >= 20
 """
 
 
+FOLLOW_UP_PURCHASES_SQL = f"""
+WITH clean AS ({CLEAN_LINES_SQL}),
+firsts AS (SELECT customerid, stockcode, min(invoicedate) AS at FROM clean GROUP BY 1, 2),
+buyers AS (SELECT stockcode, count(*) AS n FROM firsts GROUP BY 1),
+follows AS (
+  SELECT a.stockcode, b.stockcode AS next_stockcode, count(*) AS customers,
+         avg((epoch_us(b.at) - epoch_us(a.at)) // 86400000000) AS avg_days
+  FROM firsts a JOIN firsts b ON a.customerid = b.customerid AND b.at > a.at AND b.at < a.at + INTERVAL 90 DAY
+  GROUP BY 1, 2)
+SELECT f.stockcode, f.next_stockcode, f.customers, coalesce(r.customers, 0) AS reverse_customers,
+       f.customers / n AS follow_rate, f.avg_days
+FROM follows f JOIN buyers USING (stockcode)
+LEFT JOIN follows r ON r.stockcode = f.next_stockcode AND r.next_stockcode = f.stockcode
+WHERE f.customers >= 5
+"""
+
+
 def features_sql(lines: str, snapshot: str) -> str:
     return f"""
 WITH clean AS ({lines}),

@@ -20,6 +20,7 @@ CASES = [
     ("user_product_matrix", retail.user_product_matrix, retail_sql.USER_PRODUCT_MATRIX_SQL, ["customerid", "stockcode"]),
     ("basket_items", retail.basket_items, retail_sql.BASKET_ITEMS_SQL, ["invoiceno", "stockcode"]),
     ("co_purchase_pairs", retail.co_purchase_pairs, retail_sql.CO_PURCHASE_PAIRS_SQL, ["stockcode_a", "stockcode_b"]),
+    ("follow_up_purchases", retail.follow_up_purchases, retail_sql.FOLLOW_UP_PURCHASES_SQL, ["stockcode", "next_stockcode"]),
     ("product_association_rules", retail.product_association_rules, retail_sql.PRODUCT_ASSOCIATION_RULES_SQL,
      ["stockcode_a", "stockcode_b"]),
     ("customer_features", retail.customer_features, retail_sql.CUSTOMER_FEATURES_SQL, ["customerid"]),
@@ -74,6 +75,7 @@ CASES = [
     ("calibrated_uplift", targeting.calibrated_uplift, targeting_sql.CALIBRATED_UPLIFT_SQL, ["customerid"]),
     ("recommendation_outcomes", recommend.recommendation_outcomes, recommend_sql.RECOMMENDATION_OUTCOMES_SQL,
      ["source", "position"]),
+    ("response_training_data", recommend.response_training_data, recommend_sql.RESPONSE_TRAINING_DATA_SQL, ["request_id", "stockcode"]),
     ("offer_learning", recommend.offer_learning, recommend_sql.OFFER_LEARNING_SQL, ["segment", "stockcode"]),
     ("basket_offers", recommend.basket_offers, recommend_sql.BASKET_OFFERS_SQL, ["invoiceno", "customerid", "rank"]),
 ]

@@ -18,12 +18,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlift.operators import campaigns, evaluation, experiment
+from basketlift.operators import campaigns, evaluation, experiment, explanations
 from basketlift.operators.features import MODEL_FEATURES, customer_features
 from basketlift.operators.uplift import UpliftSuite, estimators, outcome_probabilities
 from basketlift.plans.experiments import resolved_assignments
 from basketlift.plans.retail import clean_lines
-from basketlift.session import finished_attempt, input_fingerprint, new_attempt, read_table, shared_dir, work_path, written_once
+from basketlift.session import finished_attempt, input_fingerprint, new_attempt, read_table, shared_dir, stored, work_path, written_once
 
 CAMPAIGN_FEATURES = ("pre_invoices", "pre_revenue")
 
@@ -32,8 +32,8 @@ def split_tables(spark: SparkSession, tables_dir: str, test_size: float = 0.2, s
     """Write the stratified split of the experiment table; return (train, test)."""
     exp = read_table(spark, tables_dir, "experiment_customers")
     path = _registry_path(spark, "split", exp, {"test_size": test_size, "seed": seed})
-    stored = spark.read.parquet(written_once(spark, path, lambda: experiment.stratified_split(exp, test_size, seed), "split"))
-    return stored.where(F.col("split") == "train").drop("split"), stored.where(F.col("split") == "test").drop("split")
+    rows = spark.read.parquet(written_once(spark, path, lambda: experiment.stratified_split(exp, test_size, seed), "split"))
+    return rows.where(F.col("split") == "train").drop("split"), rows.where(F.col("split") == "test").drop("split")
 
 
 def _registry_path(spark, kind: str, df: DataFrame, params: dict) -> str:
@@ -184,6 +184,17 @@ def selected_score(spark: SparkSession, model_path: str, customers: DataFrame) -
     return suite.predict_uplift(customers).select("customerid", F.col(suite.selected).alias("uplift"))
 
 
+def explain_uplift(spark: SparkSession, tables_dir: str, trees: int = 200, seed: int = 42, output: str | None = None) -> DataFrame:
+    """What each feature and pair of features adds to the X-learner's score of each test customer.
+    The Shapley value of each feature is written to ``output``."""
+    suite = suite_for(spark, tables_dir, trees, seed)
+    train, test = split_tables(spark, tables_dir)
+    share = train.agg(F.avg(F.col("treatment").cast("double"))).first()[0]
+    explained = stored(explanations.explain_uplift(suite, train, test, share), "explained-uplift")
+    explanations.shapley_values(explained, suite.features).write.parquet(output or work_path(spark, "shapley-values"))
+    return explanations.feature_pairs(explained, suite.features)
+
+
 def campaign_uplift_model(
     spark: SparkSession, tables_dir: str, campaign: str = "summer_crosssell", window_days: int = 90,
     trees: int = 200, seed: int = 42,
@@ -201,9 +212,9 @@ def campaign_uplift_model(
     data = data.withColumn("propensity", F.coalesce(F.col("propensity"), rate))
     params = {"campaign": campaign, "window_days": window_days, "trees": trees, "seed": seed}
     root = _registry_path(spark, "campaign-uplift", data, params)
-    stored = spark.read.parquet(written_once(spark, f"{root}/split", lambda: experiment.stratified_split(data, 0.2, seed), "split"))
-    train = stored.where(F.col("split") == "train")
-    test = stored.where(F.col("split") == "test")
+    rows = spark.read.parquet(written_once(spark, f"{root}/split", lambda: experiment.stratified_split(data, 0.2, seed), "split"))
+    train = rows.where(F.col("split") == "train")
+    test = rows.where(F.col("split") == "test")
     learners = UpliftSuite(
         features=CAMPAIGN_FEATURES,
         propensity="propensity",

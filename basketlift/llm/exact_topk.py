@@ -43,6 +43,11 @@ def partial_scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     return np.stack([queries[:, c].astype(kind) @ candidates[:, c].astype(kind).T for c in cuts]).astype(np.int64)
 
 
+def full_scores(parts: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Full scores of the candidates ``at`` some places, from the partial scores of one query."""
+    return parts[:, at].sum(axis=0)
+
+
 def best_of_cell(queries: pd.DataFrame, candidates: pd.DataFrame, k: int, final: bool) -> pd.DataFrame:
     """The k best candidates of a cell for each query: in the first phase among those that lead
     a part, in the last among all that can reach the query's cutoff."""
@@ -55,17 +60,19 @@ def best_of_cell(queries: pd.DataFrame, candidates: pd.DataFrame, k: int, final:
         for first in range(0, len(own), ROWS_AT_ONCE):
             rows = own.iloc[first : first + ROWS_AT_ONCE]
             parts = partial_scores(np.stack(rows["vector"].to_numpy()), matrix)
-            total = parts.sum(axis=0)
             for i, (query, cutoff) in enumerate(zip(rows["query_id"], rows["cutoff"])):
+                own_parts = parts[:, i]
                 if final:
-                    at = np.flatnonzero((parts[:, i] * len(parts) >= cutoff).any(axis=0))
-                    at = at[total[i, at] >= cutoff]
+                    at = np.flatnonzero((own_parts * len(parts) >= cutoff).any(axis=0))
                 else:
                     leading = min(k + 1, len(ids))  # one more, as the query itself may lead
-                    at = np.unique(np.argpartition(-parts[:, i], leading - 1, axis=1)[:, :leading])
+                    at = np.unique(np.argpartition(-own_parts, leading - 1, axis=1)[:, :leading])
                 at = at[ids[at] != query]
-                at = at[np.lexsort((ids[at], -total[i, at]))[:k]]
-                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[at], "score": total[i, at]}))
+                scores = full_scores(own_parts, at)
+                if final:
+                    at, scores = at[scores >= cutoff], scores[scores >= cutoff]
+                best = np.lexsort((ids[at], -scores))[:k]
+                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[at[best]], "score": scores[best]}))
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
 
@@ -77,7 +84,8 @@ def top_scores(vectors: DataFrame, queries: Column, k: int = 5, id_col: str = "v
     scores are exact. Returns query_id, rank (from 1), vec_id and score; fewer than k rows
     where there are no more candidates. Vectors that are null, or hold null, infinite or
     NaN, take no part, nor do null ids; vectors of different length are not compared. Of
-    rows that repeat an id, each counts. An empty table gives an empty result.
+    rows that repeat an id, each is a candidate, but only the least vector asks. An empty
+    table gives an empty result.
     """
     usable = vectors.select(
         F.col(id_col).cast("long").alias("vec_id"), whole_numbers(F.col(vector_col)).alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks")
@@ -90,7 +98,7 @@ def top_scores(vectors: DataFrame, queries: Column, k: int = 5, id_col: str = "v
         cell = F.pmod(F.xxhash64(key), F.lit(own_cells)).cast("int")
         return rows.withColumn(own, cell).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_cells - 1))))
 
-    asking = usable.where("asks").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("vector"))
+    asking = usable.where("asks").groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector"))
     candidates = dealt(usable.select("vec_id", "vector"), "down", down, "across", across, "vec_id").groupBy("across", "down")
 
     def searched(rows: DataFrame, final: bool) -> DataFrame:

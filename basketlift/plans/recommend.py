@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlift.operators import baskets, features, offers, recommender, responses
+from basketlift.operators import baskets, features, neighbours, offers, recommender, responses
+from basketlift.operators.campaigns import campaign_experiment_dataset
 from basketlift.operators.cleaning import clean_transactions
 from basketlift.operators.recommender import FactorRecommender
 from basketlift.plans.experiments import campaign_targets
@@ -141,6 +142,31 @@ def similar_products(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     return recommender.similar_products(recommender.item_embeddings(fitted_model(spark, tables_dir)), k)
 
 
+def lookalike_audience(
+    spark: SparkSession, tables_dir: str, campaign: str = "summer_crosssell", k: int = 10, exact: bool = False,
+    window_days: int = 90, output: str | None = None,
+) -> DataFrame:
+    """The customers most like each one who converted after a contact of ``campaign``, among those it did not cover.
+
+    Writes below ``output``: ``audience``, the distinct customers found, and ``recall``, the measured share of
+    true neighbours among them. ``exact`` compares all customers.
+    """
+    vectors = stored(recommender.user_embeddings(fitted_model(spark, tables_dir)).withColumnsRenamed({"customerid": "id", "embedding": "vector"}), "customer-vectors")
+    resolved = stored(resolved_assignments(spark, tables_dir), "assignments")
+    outcomes = campaign_experiment_dataset(resolved, clean_lines(spark, tables_dir), campaign, window_days)
+    seeds = outcomes.where("treatment = 1 and converted = 1").select(F.col("customerid").alias("id")).distinct()
+    covered = resolved.where(F.col("campaign") == campaign).select(F.col("customerid").alias("id"))
+    near = neighbours.nearest(vectors.join(seeds, "id", "left_semi"), vectors.join(covered, "id", "left_anti"), k, exact)
+    found = stored(
+        near.found.select(F.col("query").alias("customerid"), "rank", F.col("neighbour").alias("similar_customerid"), "similarity"), "lookalikes"
+    )
+    path = output or work_path(spark, "lookalike-audience")
+    found.select(F.col("similar_customerid").alias("customerid")).distinct().write.parquet(f"{path}/audience")
+    record = spark.createDataFrame([(campaign, near.recall, near.checked, near.cells_read)], "campaign string, recall double, checked long, cells_read double")
+    record.coalesce(1).write.parquet(f"{path}/recall")
+    return found
+
+
 def recommend_for_top_targets(
     spark: SparkSession, tables_dir: str, k: int = 10, campaign: str = "autumn_winback", budget=0.30
 ) -> DataFrame:

@@ -6,9 +6,9 @@ run of white space that is a space. So a text is cut there, and its count is the
 over the parts, here called pieces: ` word`, ` word,`. Each distinct piece needs
 encoding only once for the whole corpus.
 
-The COMMON most frequent pieces cover most of any corpus. Their counts go to every
-executor, which sums their occurrences where it reads them. The rest is counted per
-document and joined with the table of all pieces.
+The COMMON most frequent pieces of up to COMMON_BYTES cover most of any corpus. Their
+counts, 13 MB of text at most, go to every executor, which sums their occurrences where it
+reads them. The rest is counted per document and joined with the table of all pieces.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from basketlift.llm.words import chunks
 from basketlift.session import stored
 
 COMMON = 200_000
+COMMON_BYTES = 64
 HELD_PIECES = 500_000
 LONGER_SPACE = re.compile(r"\s | \n").search
 SPACE_START = re.compile(r"(?<!\s)(?= )").split
@@ -130,7 +131,8 @@ def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     key = F.xxhash64(F.col(id_col), text)
     rows = docs.select(key.alias("row_key"), F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
     counted = stored(encoded(distinct_pieces(rows, special), tokenizer_json), "pieces")
-    common = {r[0]: r[1] for r in counted.orderBy(F.desc("n"), "piece").limit(COMMON).select("piece", "n_tokens").collect()}
+    short = counted.where(F.octet_length("piece") <= COMMON_BYTES)
+    common = {r[0]: r[1] for r in short.orderBy(F.desc("n"), "piece").limit(COMMON).select("piece", "n_tokens").collect()}
 
     pieces = stored(document_pieces(rows, special, common), "document-pieces")
     rare = pieces.where("piece is not null").join(counted.select("piece", "n_tokens"), "piece")

@@ -84,6 +84,18 @@ def encoded(pieces: DataFrame, tokenizer_json: str) -> DataFrame:
     return pieces.mapInArrow(run, "piece string, n long, n_tokens long")
 
 
+def common_pieces(counted: DataFrame) -> dict[str, int]:
+    """Tokens of the most frequent short pieces, at most COMMON. They are picked by the order of magnitude of
+    their frequency, in steps of 1/16 power of two, as a sort would send each task's own first pieces to the driver."""
+    short = counted.where(F.octet_length("piece") <= COMMON_BYTES).withColumn("level", F.floor(16 * F.log2("n")))
+    held, least = 0, None
+    for level, pieces in sorted(short.groupBy("level").count().collect(), reverse=True):
+        if held + pieces > COMMON:
+            break
+        held, least = held + pieces, level
+    return {} if least is None else dict(short.where(F.col("level") >= least).select("piece", "n_tokens").collect())
+
+
 def document_pieces(rows: DataFrame, special: list[str], common: dict[str, int]) -> DataFrame:
     """For each text one row with the tokens of its common pieces (in ``known``), and
     one row for each of its other pieces with its frequency."""
@@ -131,10 +143,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     key = F.xxhash64(F.col(id_col), text)
     rows = docs.select(key.alias("row_key"), F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
     counted = stored(encoded(distinct_pieces(rows, special), tokenizer_json), "pieces")
-    short = counted.where(F.octet_length("piece") <= COMMON_BYTES)
-    common = {r[0]: r[1] for r in short.orderBy(F.desc("n"), "piece").limit(COMMON).select("piece", "n_tokens").collect()}
-
-    pieces = stored(document_pieces(rows, special, common), "document-pieces")
+    pieces = stored(document_pieces(rows, special, common_pieces(counted)), "document-pieces")
     rare = pieces.where("piece is not null").join(counted.select("piece", "n_tokens"), "piece")
     tokens = pieces.where("piece is null").select("row_key", "doc_id", "n_bytes", F.col("known").alias("n_tokens"))
     rest = rare.select("row_key", F.lit(None).cast("long"), F.lit(None).cast("long"), F.col("times") * F.col("n_tokens"))

@@ -54,7 +54,7 @@ def test_large_basket_is_spread_over_tasks(spark):
     df = spark.createDataFrame(rows, "invoiceno string, stockcode string")
     pairs = baskets.co_purchase_pairs(df, min_support=1, block=50)
     assert pairs.count() == 400 * 399 // 2
-    grouped = df.groupBy("invoiceno").agg(F.array_sort(F.collect_list("stockcode")).alias("items"))
+    grouped = df.groupBy(F.col("invoiceno").alias("basket")).agg(F.array_sort(F.collect_list("stockcode")).alias("items"))
     units = baskets._pair_units(grouped, 50)
     assert units.count() == 8 * 9 // 2
     assert units.where("size(left) > 50 or size(right) > 50").count() == 0

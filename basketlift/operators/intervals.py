@@ -40,15 +40,15 @@ def drawn_counts(customers: DataFrame, resamples: int, seed: int) -> DataFrame:
     shares = np.random.default_rng(seed).multinomial(n, [s / n for _, s in sizes], size=resamples)
     totals = spark.createDataFrame([(b, shares[:, i].tolist()) for i, (b, _) in enumerate(sizes)], "block int, totals array<long>")
 
-    def draw(part: pd.DataFrame) -> pd.DataFrame:
+    def draw(part: pd.DataFrame, shares: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("customerid")
         rng = np.random.default_rng([seed, int(part["block"].iloc[0])])
-        counts = [np.ones(len(part), int)]
-        counts += [np.bincount(rng.integers(len(part), size=total), minlength=len(part)) for total in part["totals"].iloc[0]]
-        table = np.minimum(np.stack(counts, axis=1), 255).astype(np.uint8)  # nobody is drawn that often
+        table = np.ones((len(part), resamples + 1), np.uint8)
+        for i, total in enumerate(shares["totals"].iloc[0], 1):
+            table[:, i] = np.minimum(np.bincount(rng.integers(len(part), size=total), minlength=len(part)), 255)  # nobody is drawn that often
         return pd.DataFrame({"customerid": part["customerid"], "drawn": [row.tobytes() for row in table]})
 
-    return dealt.join(F.broadcast(totals), "block").groupBy("block").applyInPandas(draw, "customerid long, drawn binary")
+    return dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInPandas(draw, "customerid long, drawn binary")
 
 
 def weights_and_arms(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -61,16 +61,19 @@ def weights_and_arms(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def bucket_sums(part: pd.DataFrame) -> pd.DataFrame:
     """Customers drawn in one bucket, in all and by arm, for each resample."""
-    drawn, arms = weights_and_arms(part)
-    sums = arms @ drawn
-    rows = pd.DataFrame({"model": part["model"].iloc[0], "__bucket": part["__bucket"].iloc[0], "resample": np.arange(drawn.shape[1]), "n": drawn.sum(axis=0)})
+    n, sums = 0, 0
+    for start in range(0, len(part), ROWS_AT_ONCE):
+        drawn, arms = weights_and_arms(part.iloc[start : start + ROWS_AT_ONCE])
+        n, sums = n + drawn.sum(axis=0), sums + arms @ drawn
+    rows = pd.DataFrame({"model": part["model"].iloc[0], "__bucket": part["__bucket"].iloc[0], "resample": np.arange(len(n)), "n": n})
     return rows.assign(**dict(zip(ARMS, sums)))
 
 
-def bucket_areas(part: pd.DataFrame) -> pd.DataFrame:
-    """Sum of the Qini curve over one bucket, and its first point, for each resample."""
+def bucket_areas(part: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
+    """Sum of the Qini curve over one bucket, and its first point, for each resample.
+    ``sums``: what each resample has before the bucket."""
     part = part.sort_values(["score", "customerid"], ascending=[False, True])
-    sums = pd.DataFrame(part["before"].iloc[0].tolist()).sort_values("resample")
+    sums = sums.sort_values("resample", ignore_index=True)
     before = sums[list(ARMS)].to_numpy().T.astype(np.int64)
     seen, treated = sums["n"].to_numpy(), np.maximum(sums["treated"].to_numpy(), 1)
     area, first = np.zeros(len(sums)), np.zeros(len(sums))
@@ -103,16 +106,16 @@ def resampled_auucs(scored: DataFrame, columns=SCORE_COLUMNS, resamples: int = 2
     long = long_scores(scored, columns).join(drawn, "customerid")
     # explicit numbers of partitions, since rows are few but each takes work in every resample
     tasks = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranked = ordered_buckets(long, [("score", False), ("customerid", True)], groups=["model"], buckets=tasks)
-    ranked = ranked.repartition(tasks, "model", "__bucket")
+    buckets = max(tasks, drawn.count() * len(columns) // BLOCK)  # a task holds one bucket at a time
+    ranked = ordered_buckets(long, [("score", False), ("customerid", True)], groups=["model"], buckets=buckets)
+    ranked = ranked.repartition(buckets, "model", "__bucket")
     number = ", ".join(f"{c} long" for c in ("n", *ARMS))
     sums = ranked.groupBy("model", "__bucket").applyInPandas(bucket_sums, f"model string, __bucket int, resample int, {number}")
     sums = stored(sums, "resample-sums")
     earlier = Window.partitionBy("model", "resample").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     treated = F.sum("nt").over(Window.partitionBy("model", "resample")).alias("treated")
     before = sums.select("model", "__bucket", "resample", treated, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("n", *ARMS)])
-    before = before.groupBy("model", "__bucket").agg(F.collect_list(F.struct("resample", "treated", "n", *ARMS)).alias("before"))
-    areas = ranked.join(before, ["model", "__bucket"]).groupBy("model", "__bucket").applyInPandas(
+    areas = ranked.groupBy("model", "__bucket").cogroup(before.groupBy("model", "__bucket")).applyInPandas(
         bucket_areas, "model string, resample int, area double, first double"
     )
     areas = areas.groupBy("model", "resample").agg(F.sum("area").alias("area"), F.sum("first").alias("first"))

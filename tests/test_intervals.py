@@ -49,6 +49,23 @@ def test_each_resample_equals_the_plain_figure(spark, customers):
             assert found[(model, i)] == pytest.approx(want, abs=1e-12)
 
 
+def test_buckets_stay_small_and_change_nothing(spark, customers, monkeypatch):
+    scored = spark.createDataFrame(customers[:300], SCHEMA)
+    monkeypatch.setattr(intervals, "BLOCK", 30)
+    asked, ordered_buckets = [], intervals.ordered_buckets
+
+    def recorded(df, *args, buckets, **kwargs):
+        asked.append(buckets)
+        return ordered_buckets(df, *args, buckets=buckets, **kwargs)
+
+    monkeypatch.setattr(intervals, "ordered_buckets", recorded)
+    found = {r.model: r.auuc for r in intervals.resampled_auucs(scored, resamples=3).where("resample = 0").collect()}
+    assert asked == [40]  # 1200 places for scores
+    for column, model in ((3, "uplift_s_learner"), (4, "uplift_t_learner")):
+        ranked = sorted((row for row in customers[:300] if row[column] is not None), key=lambda row: (-row[column], row[0]))
+        assert found[model] == pytest.approx(plain_auuc([row[1:3] for row in ranked])[0], abs=1e-12)
+
+
 def test_bounds_match_many_resamples(spark, customers):
     scored = spark.createDataFrame(customers, SCHEMA)
     found = {r.model: r for r in intervals.auuc_intervals(scored).collect()}

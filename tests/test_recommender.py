@@ -174,3 +174,10 @@ def test_coverage_equals_brute_force(spark):
     assert set(got) == set(want)
     for key, row in want.items():
         assert got[key] == pytest.approx(row), key
+
+
+def test_products_take_few_blocks(spark, matrix, monkeypatch):
+    settings, als = {}, recommender.ALS
+    monkeypatch.setattr(recommender, "ALS", lambda **given: settings.update(given) or als(**given))
+    recommender.fit_recommender(recommender.interaction_weights(matrix), rank=2, iterations=1, ratings_per_block=20)
+    assert (settings["numUserBlocks"], settings["numItemBlocks"]) == (8, recommender.PRODUCT_BLOCKS)

@@ -141,7 +141,7 @@ def test_every_customer_is_scored_once(spark, folder):
 
 def test_feature_snapshot_is_made_once(spark, folder):
     def snapshots():
-        return sorted(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/basketlift/feature-state-*/attempt-*"))
+        return sorted(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/basketlift/customer-state-*/manifest/v=*/attempt-*"))
 
     first = landing.incremental_customer_features(spark, folder)
     made = snapshots()

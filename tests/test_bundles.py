@@ -6,9 +6,11 @@ from collections import Counter
 from itertools import combinations
 from math import prod
 
+import numpy as np
 import pytest
 
 from basketlift.operators.baskets import product_bundles
+from basketlift.operators.frequent_sets import frequent_sets, larger_sets
 from basketlift.plans import retail
 
 from tables import data_root
@@ -36,3 +38,14 @@ def test_subsets_of_bundles_are_listed(spark):
     for products, invoices in found.items():
         for i in range(len(products) if len(products) > 3 else 0):
             assert found[products[:i] + products[i + 1 :]] >= invoices
+
+
+def test_larger_sets_have_only_parts_that_are_given():
+    pairs = np.array([(0, 1), (0, 2), (0, 3), (1, 2), (2, 3)], dtype=np.int32)
+    assert larger_sets(pairs).tolist() == [[0, 1, 2], [0, 2, 3]]
+
+
+def test_sets_are_counted_in_every_stored_piece(spark):
+    baskets = spark.createDataFrame([([0, 1, 2],)] * 70 + [([1, 2],)] * 7 + [([0, 3],)] * 3, "items array<int>").repartition(5)
+    found = [(sets.tolist(), counts.tolist()) for sets, counts in frequent_sets(baskets, 4, 5)]
+    assert found == [([[0, 1], [0, 2], [1, 2]], [70, 70, 77]), ([[0, 1, 2]], [70])]

@@ -11,7 +11,6 @@ work is one pass over each table, not one for each pair of customers or set of f
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from math import factorial
 from typing import NamedTuple
@@ -21,11 +20,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlift.operators.boosting import BoostedModel
 from basketlift.operators.uplift import UpliftSuite
 
 ROWS_PER_TASK = 5000
-CONDITION = re.compile(r"( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)")
-VALUE = re.compile(r"( *)Predict: (\S+)")
 
 
 class Leaf(NamedTuple):
@@ -42,21 +40,23 @@ class Leaf(NamedTuple):
         return ((own > self.lower) & (own <= self.upper)) @ (1 << np.arange(len(self.features)))
 
 
-def leaves(model, share: float = 1.0) -> list[Leaf]:
+def leaves(model: BoostedModel, share: float = 1.0) -> list[Leaf]:
     """All leaves of a boosted-tree model, whose scores count by ``share``."""
-    found, path, weight = [], [], 1.0
-    for line in model.toDebugString.splitlines():
-        if tree := re.match(r" *Tree \d+ \(weight (\S+)\)", line):
-            path, weight = [], float(tree[1])
-        elif step := CONDITION.match(line):  # a line at depth d follows from the d conditions above it
-            path = [*path[: len(step[1]) - 4], (int(step[2]), step[3], float(step[4]))]
-        elif value := VALUE.match(line):
-            bounds: dict[int, tuple[float, float]] = {}
-            for feature, side, cut in path[: len(value[1]) - 4]:
-                low, high = bounds.get(feature, (-np.inf, np.inf))
-                bounds[feature] = (low, min(high, cut)) if side == "<=" else (max(low, cut), high)
-            limits = np.array(list(bounds.values()), dtype=float).reshape(-1, 2)
-            found.append(Leaf(np.array(list(bounds), dtype=int), limits[:, 0], limits[:, 1], share * weight * float(value[2])))
+    found = []
+    for feature, threshold, value, weight in zip(model.feature, model.threshold, model.value, model.weight):
+        nodes: list[tuple[int, dict[int, tuple[float, float]]]] = [(0, {})]
+        while nodes:
+            node, bounds = nodes.pop()
+            if node >= len(feature):
+                limits = np.array(list(bounds.values()), dtype=float).reshape(-1, 2)
+                found.append(Leaf(np.array(list(bounds), dtype=int), limits[:, 0], limits[:, 1], share * weight * value[node - len(feature)]))
+            elif np.isinf(threshold[node]):  # not split: all rows go left
+                nodes.append((2 * node + 1, bounds))
+            else:
+                own, cut = int(feature[node]), threshold[node]
+                low, high = bounds.get(own, (-np.inf, np.inf))
+                nodes.append((2 * node + 1, bounds | {own: (low, min(high, cut))}))
+                nodes.append((2 * node + 2, bounds | {own: (max(low, cut), high)}))
     return found
 
 

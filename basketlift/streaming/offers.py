@@ -1,8 +1,9 @@
 """Learn from live traffic which products each kind of customer clicks.
 
-An offer is a product shown for a request. Spark's state store keeps, for each offer, when it
-was first shown and the clicks that may still count. So a click that arrives before its offer, or a
-first showing that arrives late, changes the offer's outcome when it comes. Each change is
+An offer is a product shown for a request. Spark's state store keeps the few events of each
+offer with the time of the micro-batch that brought them. So a click that arrives before its offer, or a
+first showing that arrives late, changes the offer's outcome when it comes: the outcome of all its events
+is compared with that of the events from earlier batches. Each change is
 added to the counts of the customer's segment and the product, and every micro-batch writes a new
 version of these counts for the serving side. State and versions go by batch, so a restarted
 query neither loses nor repeats an event.
@@ -12,13 +13,8 @@ The state holds one small row for each offer. For long histories, set Spark's Ro
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import datetime, timedelta
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from basketlift.operators.responses import click_rates
 from basketlift.session import finished_attempt, newest_version, written_once
@@ -26,33 +22,24 @@ from basketlift.session import finished_attempt, newest_version, written_once
 COUNTS = "segment string, stockcode string, offers long, clicked long"
 
 
-def outcome(shown: datetime | None, clicks: list[datetime], window: timedelta) -> tuple[int, int]:
-    """(offers, clicked) that one product of one request adds to the counts."""
-    return (0, 0) if shown is None else (1, int(any(shown <= c < shown + window for c in clicks)))
-
+def outcome(events: Column, window_days: int) -> tuple[Column, Column]:
+    """(offers, clicked) that the events of one product of one request add to the counts."""
+    shown = F.array_min(F.transform(F.filter(events, lambda e: e["event"] == "shown"), lambda e: e["event_at"]))
+    end = shown + F.make_dt_interval(days=F.lit(window_days))
+    clicked = F.exists(events, lambda e: (e["event"] == "click") & (e["event_at"] >= shown) & (e["event_at"] < end))
+    return shown.isNotNull().cast("long"), F.coalesce(clicked, F.lit(False)).cast("long")
 
-def offer_changes(window_days: int):
-    """What new events change in the counts, from the stored state of their offer."""
-    window = timedelta(days=window_days)
 
-    def update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        shown, clicks = state.get if state.exists else (None, [])
-        before = outcome(shown, clicks, window)
-        for part in parts:
-            times = part["event_at"].dt.to_pydatetime() if len(part) else []
-            for event, at in zip(part["event"], times):
-                if event == "shown":
-                    shown = at if shown is None else min(shown, at)
-                elif event == "click":
-                    clicks = [*clicks, at]
-        # the first showing only moves back, so clicks after its window never count again
-        clicks = sorted({c for c in clicks if shown is None or c < shown + window})
-        state.update((shown, clicks))
-        after = outcome(shown, clicks, window)
-        if after != before:
-            yield pd.DataFrame({"request_id": [key[0]], "stockcode": [key[1]], "offers": [after[0] - before[0]], "clicked": [after[1] - before[1]]})
-
-    return update
+def offer_changes(events: DataFrame, window_days: int) -> DataFrame:
+    """What new events of a stream change in the counts, by request and product."""
+    now = F.current_timestamp()  # within a stream, the time of the micro-batch, also when it is retried
+    event = F.struct("event", F.col("event_at").cast("timestamp_ntz").alias("event_at"), "arrived")
+    arrived = events.where(F.col("event").isin("shown", "click")).withColumn("arrived", now)
+    kept = arrived.groupBy("request_id", "stockcode").agg(F.collect_set(event).alias("events")).withColumn("now", now)
+    after = outcome(F.col("events"), window_days)
+    before = outcome(F.filter("events", lambda e: e["arrived"] != F.col("now")), window_days)
+    changes = [(a - b).alias(name) for a, b, name in zip(after, before, ("offers", "clicked"))]
+    return kept.select("request_id", "stockcode", *changes).where("offers != 0 or clicked != 0")
 
 
 def start_offer_stream(
@@ -61,12 +48,6 @@ def start_offer_stream(
     """Start learning from a stream of recommendation events; returns the query.
 
     ``segments``: request_id and segment of each request; others count as ``none``."""
-    keyed = events.where(F.col("event").isin("shown", "click")).select("request_id", "stockcode", "event", F.col("event_at").cast("timestamp_ntz"))
-    changes = keyed.groupBy("request_id", "stockcode").applyInPandasWithState(
-        offer_changes(window_days), "request_id long, stockcode string, offers long, clicked long",
-        "shown timestamp_ntz, clicks array<timestamp_ntz>", "update", GroupStateTimeout.NoTimeout,
-    )
-
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if finished_attempt(spark, f"{sink}/v={batch_id}"):
@@ -77,7 +58,7 @@ def start_offer_stream(
         all_counts = new.unionByName(spark.read.schema(COUNTS).parquet(before)) if before else new
         written_once(spark, f"{sink}/v={batch_id}", lambda: all_counts.groupBy("segment", "stockcode").agg(F.sum("offers").alias("offers"), F.sum("clicked").alias("clicked")))
 
-    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = offer_changes(events, window_days).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -46,3 +46,10 @@ def test_shuffled_events_and_a_restart(spark, scratch):
         assert found == {tuple(r) for r in want.collect()}
     assert found == run()  # nothing new
     assert {row[0] for row in found} == {"0", "1", "2", "none"}
+
+
+def test_offers_are_settled_without_a_python_call_each(spark, scratch, capsys):
+    stream = spark.readStream.schema(SCHEMA).parquet(f"{scratch}/offers/source/*")
+    offers.offer_changes(stream, 7).explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan

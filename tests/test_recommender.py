@@ -181,3 +181,16 @@ def test_products_take_few_blocks(spark, matrix, monkeypatch):
     monkeypatch.setattr(recommender, "ALS", lambda **given: settings.update(given) or als(**given))
     recommender.fit_recommender(recommender.interaction_weights(matrix), rank=2, iterations=1, ratings_per_block=20)
     assert (settings["numUserBlocks"], settings["numItemBlocks"]) == (8, recommender.PRODUCT_BLOCKS)
+
+
+def test_shuffle_partitions_do_not_add_blocks(spark, matrix, monkeypatch):
+    settings, als = {}, recommender.ALS
+    monkeypatch.setattr(recommender, "ALS", lambda **given: settings.update(given) or als(**given))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        recommender.fit_recommender(recommender.interaction_weights(matrix), rank=2, iterations=1, ratings_per_block=2)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert settings["numUserBlocks"] == 2 * spark.sparkContext.defaultParallelism
+    assert recommender.factor_blocks(600_000_000, 12, 50_000) == (60, 12)

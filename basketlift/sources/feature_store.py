@@ -59,10 +59,13 @@ class FeatureStore:
         paths = [path for part, found in folders.items() if parts is None or int(part) in parts for path in found]
         return self.spark.read.schema(SCHEMAS[table]).parquet(*paths) if paths else self.spark.createDataFrame([], SCHEMAS[table])
 
-    def lines(self, parts: set[int] | None = None) -> DataFrame:
-        """The lines that count, with the version that added them."""
+    def lines(self, parts: set[int] | None = None, customers: DataFrame | None = None) -> DataFrame:
+        """The lines that count, with the version that added them. ``customers`` (customerid) limits them to some customers."""
         removed = self.read("removed", parts).groupBy("invoiceno").agg(F.max("removed_in").alias("removed_in"))
-        rows = self.read("lines", parts).join(removed, "invoiceno", "left")
+        rows = self.read("lines", parts)
+        if customers is not None:
+            rows = rows.join(customers, "customerid", "left_semi")
+        rows = rows.join(removed, "invoiceno", "left")
         return rows.where("removed_in is null or version >= removed_in").drop("removed_in")
 
     def state(self, parts: set[int] | None = None) -> DataFrame:
@@ -114,7 +117,8 @@ class FeatureStore:
             self._add("removed", held.select("invoiceno", F.lit(version).alias("removed_in"), "customer_part"), F.col("customer_part"))
         self._add("lines", clean, self.part_of("customerid"))
         self._add("index", clean.select("invoiceno", self.part_of("customerid").alias("customer_part")).distinct(), self.part_of("invoiceno"))
-        fresh = feature_state(self.lines(parts).join(touched, "customerid", "left_semi"))
+        # Stored, as the state would otherwise read all lines of these parts twice.
+        fresh = feature_state(stored(self.lines(parts, touched).select(*LINE_COLUMNS), "touched-lines"))
         fresh = touched.join(fresh, "customerid", "left").withColumn("version", F.lit(version))
         self._add("state", fresh, self.part_of("customerid"))
         self._join_folders()

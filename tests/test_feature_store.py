@@ -74,3 +74,15 @@ def test_correction_without_valid_rows_replaces_nothing(spark, scratch):
     assert streamed_lines(spark, f"{scratch}/invalid-store").collect() == want
     audit = {r.file_name: (r.valid_rows, r.invalid_rows, r.superseded_rows) for r in landed.landed_feed_audit(table).collect()}
     assert audit == {"a": (1, 0, 0), "b": (0, 1, 0)}
+
+
+def test_lines_of_some_customers_leave_out_replaced_invoices(spark):
+    path = work_path(spark, "features")
+    FeatureStore(spark, path, parts=4).begin(clean_transactions(normalize_columns(spark.createDataFrame(made_up_lines(), BASE_SCHEMA))))
+    replaced = spark.createDataFrame([("100001",)], "invoiceno string")
+    FeatureStore(spark, path).refresh(replaced, FeatureStore(spark, path).lines().limit(0), ["made-up-run"])
+    store = FeatureStore(spark, path)
+    some = spark.createDataFrame([(10000,), (10007,), (5,)], "customerid long")
+    found = store.lines(customers=some).select("customerid", "invoiceno").collect()
+    assert sorted(found) == sorted(store.lines().where("customerid in (10000, 10007)").select("customerid", "invoiceno").collect())
+    assert len(found) == 15 and "100001" not in {r.invoiceno for r in found}
